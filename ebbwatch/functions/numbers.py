@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A sketched quantile is off by at most one part in this many of the rows.
+SKETCH_ACCURACY = 10_000
+
 
 def rounded_ratio(numerator: str, denominator: str, places: int, precision: int = 18) -> Column:
     """The quotient of two exact SQL expressions, rounded once, half away from zero; null on division by 0.
@@ -33,6 +36,6 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def clip(value: Column, lower: float, upper: float) -> Column:
-    """The value kept within bounds. Unlike with `least` and `greatest`, null stays null."""
+def clip(value: Column, lower: float | None, upper: float | None) -> Column:
+    """The value kept within whichever bounds are given. Unlike with `least` and `greatest`, null stays null."""
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)

@@ -59,6 +59,13 @@ def churn_labels(sales: DataFrame, snapshot: Column) -> DataFrame:
     return with_recency(latest, snapshot).select(ID, LABEL)
 
 
+def rfm_values(sales: DataFrame, snapshot: Column) -> DataFrame:
+    """Only what the scores and segments rest on: recency, frequency, spend and the label."""
+    totals = sales.groupBy(ID).agg(F.count_distinct("invoice_no").alias("frequency"), *_lifetime_totals())
+    columns = (ID, "recency_days", "frequency", "monetary", LABEL)
+    return conform(with_recency(totals, snapshot), {name: FEATURES[name] for name in columns})
+
+
 def rfm_base(orders: DataFrame, snapshot: Column) -> DataFrame:
     """Recency, distinct invoices, spend, mean order value, lifespan and label, from one row per order."""
     totals = orders.groupBy(ID).agg(

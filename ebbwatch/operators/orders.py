@@ -45,6 +45,16 @@ def order_products(sales: DataFrame) -> DataFrame:
     return sales.where("product IS NOT NULL").select(*ORDER_KEY, "product").dropDuplicates()
 
 
+def unseen_products(sales: DataFrame, stored_products: DataFrame) -> DataFrame:
+    """Those `order_products` of further sales that are not stored yet."""
+    return order_products(sales).subtract(_of_same_orders(stored_products, sales))
+
+
+def changed_orders(summary: DataFrame, sales: DataFrame, new_products: DataFrame) -> DataFrame:
+    """The new summary rows of the orders that further sales open or extend."""
+    return add_up_orders(_of_same_orders(summary, sales).unionByName(order_increments(sales, new_products)))
+
+
 def order_increments(sales: DataFrame, new_products: DataFrame) -> DataFrame:
     """What further sales, and those of their `order_products` not seen before, add to an order summary."""
     lines = sales.selectExpr(
@@ -78,3 +88,8 @@ def order_gaps(sales: DataFrame) -> DataFrame:
     return orders.join(openers, "key", "left").selectExpr(
         "key.*", f"{previous} AS previous_order_date", f"datediff(key.order_date, {previous}) AS gap_days"
     )
+
+
+def _of_same_orders(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    keys = sales.select(F.struct(*ORDER_KEY).alias("key")).distinct()
+    return stored.join(keys, F.struct(*ORDER_KEY) == F.col("key"), "semi")

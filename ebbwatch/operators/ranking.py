@@ -7,7 +7,6 @@ partitioned instead, and only one summary per partition is combined to place eac
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from decimal import Decimal
@@ -17,16 +16,16 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.runtime import cached, materialize
+from ebbwatch.schemas import ID
 
 PART = "_part"
 
 Sizes = Mapping[Hashable, int]
-RankChoice = Callable[[Sizes], Mapping[Hashable, Iterable[int]]]
 
 
-def with_place(report: DataFrame, *order: Column) -> DataFrame:
+def with_place(report: DataFrame, *order: Column, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a short, already aggregated report from 1, as `place`."""
-    return report.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return report.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
 
 
 def with_dense_ids(rows: DataFrame, name: str, first_id: int = 1) -> DataFrame:
@@ -36,82 +35,96 @@ def with_dense_ids(rows: DataFrame, name: str, first_id: int = 1) -> DataFrame:
     shifts = parts.selectExpr(PART, f"sum(_rows) OVER (ORDER BY {PART}) - _rows - _start AS _shift")
     # The broadcast side has one row per partition.
     shifted = marked.join(F.broadcast(shifts), PART)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift") + first_id).drop(PART, "_shift")
+    return shifted.select((F.col(name) + F.col("_shift") + first_id).alias(name), *rows.columns)
 
 
-def rows_at_ranks(keyed: DataFrame, choose: RankChoice) -> tuple[Sizes, dict[tuple[Hashable, int], Row]]:
-    """Pick single rows by their exact rank within a handful of groups.
+def rows_at_ranks(
+    rows: DataFrame, group: Column, value: Column, choose: Callable[[Sizes], Mapping[Hashable, Iterable[int]]]
+) -> tuple[Sizes, dict[tuple[Hashable, int], Row]]:
+    """Pick single distributors by their exact rank within a handful of groups.
 
-    `keyed` has the columns `group`, `value` and `tie`; a unique tie-break spreads equal values over
-    partitions. `choose` turns the group sizes into the wanted ranks, counted from 1. Returns the sizes and
-    the rows by group and rank.
+    The order is by value and then by id, so even one much-repeated value spreads over partitions. `choose`
+    turns the group sizes into the wanted ranks, counted from 1. Returns the sizes and, by group and rank,
+    rows with the `value` and the id.
     """
-    order = ("group", "value", "tie")
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed = rows.select(group.alias("group"), value.alias("value"), ID)
+    ordered = keyed.repartitionByRange(*keyed.columns).sortWithinPartitions(*keyed.columns)
     addressed = ordered.withColumns({PART: F.spark_partition_id(), "address": F.monotonically_increasing_id()})
     with cached(addressed):
-        runs = defaultdict(list)
+        stretches = defaultdict(list)
         summary = addressed.groupBy(PART, "group").agg(F.min("address"), F.count("*"))
-        for _, group, start, length in sorted(summary.collect()):
-            runs[group].append((start, length))
-        ends = {group: list(accumulate(length for _, length in parts)) for group, parts in runs.items()}
-        sizes = {group: run_ends[-1] for group, run_ends in ends.items()}
-
-        wanted = {}
-        for group, ranks in choose(sizes).items():
-            for rank in ranks:
-                run = bisect_left(ends[group], rank)
-                start, length = runs[group][run]
-                wanted[start + length - 1 - (ends[group][run] - rank)] = group, rank
+        for _, name, start, length in sorted(summary.collect()):
+            stretches[name].append(range(start, start + length))
+        sizes = {name: sum(map(len, addresses)) for name, addresses in stretches.items()}
+        wanted = {
+            _address_at(stretches[name], rank): (name, rank) for name, ranks in choose(sizes).items() for rank in ranks
+        }
         picked = addressed.where(F.col("address").isin(*wanted)).collect() if wanted else []
     return sizes, {wanted[row.address]: row for row in picked}
 
 
-def exact_quantiles(keyed: DataFrame, shares: Sequence[Decimal]) -> dict[Hashable, list[Decimal]]:
-    """Linearly interpolated quantiles of each group's non-null values; input as for `rows_at_ranks`."""
+def _address_at(stretches: Iterable[range], rank: int) -> int:
+    for addresses in stretches:
+        if rank <= len(addresses):
+            return addresses[rank - 1]
+        rank -= len(addresses)
+    raise IndexError("rank beyond the end of its group")
+
+
+def exact_quantiles(
+    rows: DataFrame, group: Column, value: Column, shares: Sequence[Decimal]
+) -> dict[Hashable, list[Decimal]]:
+    """Linearly interpolated quantiles of each group's non-null values.
+
+    Spark's own exact `percentile` would hold every distinct value of a group in one task's memory.
+    """
 
     def around(size: int, share: Decimal) -> tuple[int, int]:
         return math.floor((size - 1) * share) + 1, math.ceil((size - 1) * share) + 1
 
     def choose(sizes: Sizes) -> dict[Hashable, list[int]]:
-        return {group: [rank for share in shares for rank in around(n, share)] for group, n in sizes.items()}
+        return {name: [rank for share in shares for rank in around(size, share)] for name, size in sizes.items()}
 
-    sizes, picked = rows_at_ranks(keyed.where("value IS NOT NULL"), choose)
+    sizes, picked = rows_at_ranks(rows.where(value.isNotNull()), group, value, choose)
 
-    def quantile(group: Hashable, share: Decimal) -> Decimal:
-        below, above = (Decimal(picked[group, rank].value) for rank in around(sizes[group], share))
-        return below + (above - below) * ((sizes[group] - 1) * share % 1)
+    def quantile(name: Hashable, share: Decimal) -> Decimal:
+        below, above = (Decimal(picked[name, rank].value) for rank in around(sizes[name], share))
+        return below + (above - below) * ((sizes[name] - 1) * share % 1)
 
-    return {group: [quantile(group, share) for share in shares] for group in sizes}
+    return {name: [quantile(name, share) for share in shares] for name in sizes}
 
 
 class Runs:
-    """Each group's order cut into consecutive runs of exact lengths.
+    """Each group's distributors, in the order of a value and the id, cut into runs of exact lengths.
 
     Only the last row of every run is kept. Comparing against those few rows tells any row its run, so the
     table being scored is neither sorted nor joined.
     """
 
-    def __init__(self, keyed: DataFrame, lengths: Callable[[Sizes], Mapping[Hashable, Sequence[int]]]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: Column,
+        value: Column,
+        lengths: Callable[[Sizes], Mapping[Hashable, Sequence[int]]],
+    ):
         def ends(sizes: Sizes) -> dict[Hashable, list[int]]:
-            return {group: list(accumulate(runs))[:-1] for group, runs in lengths(sizes).items()}
+            return {name: list(accumulate(runs))[:-1] for name, runs in lengths(sizes).items()}
 
         def choose(sizes: Sizes) -> dict[Hashable, list[int]]:
-            return {group: [rank for rank in ranks if rank > 0] for group, ranks in ends(sizes).items()}
+            return {name: [rank for rank in ranks if rank > 0] for name, ranks in ends(sizes).items()}
 
-        sizes, picked = rows_at_ranks(keyed, choose)
-        self._last_rows = {
-            group: [picked.get((group, rank)) for rank in ranks] for group, ranks in ends(sizes).items()
-        }
+        sizes, picked = rows_at_ranks(rows, group, value, choose)
+        self._last_rows = {name: [picked.get((name, rank)) for rank in ranks] for name, ranks in ends(sizes).items()}
 
-    def number(self, group: Hashable, value: Column, tie: Column) -> Column:
+    def number(self, group: Hashable, value: Column) -> Column:
         """The run, counted from 0, in which a row of the group lies."""
-        number = F.lit(0)
+        number, own_id = F.lit(0), F.col(ID)
         for last in self._last_rows.get(group, []):
             if last is None:
                 number += 1
             else:
-                number += ((value > last.value) | ((value == last.value) & (tie > last.tie))).cast("int")
+                number += ((value > last.value) | ((value == last.value) & (own_id > last[ID]))).cast("int")
         return number
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.labels import SCORE_COLUMNS, status_name
 from ebbwatch.functions.numbers import clip, percentage, rounded_ratio
+from ebbwatch.operators.metrics import COMPARED_PLACES, roc_auc
 from ebbwatch.operators.ranking import exact_quantiles, with_place
-from ebbwatch.schemas import FEATURE_STORE, ID, LABEL
+from ebbwatch.schemas import FEATURE_STORE, ID, LABEL, MODEL_FEATURES
 
 HISTOGRAM_FEATURES = ("recency_days", "frequency", "monetary", "order_gap_std", "spend_trend_pct")
 HISTOGRAM_BINS = 40
@@ -21,6 +22,9 @@ PROFILE_FEATURES = ("recency_days", "frequency", "monetary", "order_gap_std", "u
 
 NUMERIC_COLUMNS = tuple(name for name, kind in FEATURE_STORE.items() if kind != "string")
 
+# A column that reaches this AUC on its own more likely restates the label than predicts it.
+SUSPECT_SEPARATION = 0.9
+
 # The checked means: output name, feature and decimal places.
 _CHECKED_MEANS = (
     ("avg_recency", "recency_days", 1),
@@ -125,14 +129,14 @@ def label_correlations(store: DataFrame) -> DataFrame:
 def rank_by_label_correlation(matrix: DataFrame) -> DataFrame:
     """`label_correlations` from a correlation matrix that is already there."""
     with_label = matrix.where(F.col("feature_a") == LABEL).selectExpr("feature_b AS feature", "correlation")
-    return with_place(with_label, F.round("correlation", 9).asc_nulls_last(), F.asc("feature"))
+    return with_place(with_label, F.round("correlation", COMPARED_PLACES).asc_nulls_last(), F.asc("feature"))
 
 
 def status_profile(features: DataFrame) -> DataFrame:
     """Mean and exact median of six features, for active and for churned distributors."""
     values = _values_by_status(features, PROFILE_FEATURES)
     group = F.concat_ws(" ", "status", "feature")
-    quantiles = exact_quantiles(values.select(group.alias("group"), "value", "tie"), [Decimal("0.5")])
+    quantiles = exact_quantiles(values, group, F.col("value"), [Decimal("0.5")])
     medians = _text_map({name: str(median) for name, (median,) in quantiles.items()})
     return values.groupBy("status", "feature").agg(
         F.count("value").alias("value_count"),
@@ -141,14 +145,40 @@ def status_profile(features: DataFrame) -> DataFrame:
     )
 
 
-def _text_map(entries: Mapping[str, str]):
+def churn_forecast(scored: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Expected losses by country and segment, from the store's active distributors with a churn `score`."""
+    located = scored.join(distributors.select(ID, "country"), ID, "left")
+    return located.groupBy("country", "rfm_segment").agg(
+        F.count("*").alias("distributor_count"),
+        F.count("score").alias("scored_count"),
+        F.expr("count_if(score > 0.5) AS at_risk_count"),
+        F.expr("CAST(coalesce(sum(score), 0) AS decimal(18,2)) AS expected_lapses"),
+        F.expr("CAST(sum(spend_last_90d) AS decimal(18,2)) AS spend_last_90d"),
+        F.expr("CAST(coalesce(sum(score * spend_last_90d), 0) AS decimal(18,2)) AS spend_at_risk"),
+    )
+
+
+def leakage_audit(store: DataFrame) -> DataFrame:
+    """How well each numeric column alone separates the churned from the active, in either direction."""
+    columns = [F.col(name).cast("double") for name in NUMERIC_COLUMNS if name != LABEL]
+    areas = roc_auc(store.unpivot(LABEL, columns, "feature", "score"), ["feature"])
+    judged = areas.selectExpr("feature", "roc_auc", "greatest(roc_auc, 1 - roc_auc) AS separation").withColumns(
+        {
+            "is_model_feature": F.col("feature").isin(*MODEL_FEATURES),
+            "is_suspect": F.expr(f"(separation >= {SUSPECT_SEPARATION}) IS TRUE"),
+        }
+    )
+    return with_place(judged, F.round("separation", COMPARED_PLACES).desc_nulls_last(), F.asc("feature"))
+
+
+def _text_map(entries: Mapping[str, str]) -> Column:
     return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry)).cast("map<string,string>")
 
 
 def _values_by_status(features: DataFrame, names: Sequence[str]) -> DataFrame:
     pairs = ", ".join(f"'{name}', CAST({name} AS {_EXACT})" for name in names)
     return features.withColumn("status", status_name(F.col(LABEL))).selectExpr(
-        f"{ID} AS tie", "status", f"stack({len(names)}, {pairs}) AS (feature, value)"
+        ID, "status", f"stack({len(names)}, {pairs}) AS (feature, value)"
     )
 
 
@@ -160,18 +190,17 @@ def _correlations(store: DataFrame, first_a: int) -> DataFrame:
     """
     values = ", ".join(f"double({name})" for name in NUMERIC_COLUMNS)
     later = f"explode(sequence({first_a}, {len(NUMERIC_COLUMNS) - 1})) AS a"
-    pairs = (
-        store.selectExpr(f"array({values}) AS row")
-        .selectExpr("row", later)
-        .selectExpr("a", "row[a] AS x", "posexplode(slice(row, 1, a)) AS (b, y)")
-    )
+    # A row of nulls enters no figure, but lists every pair even for an empty store.
+    blank = store.sparkSession.range(1).selectExpr(f"array_repeat(double(NULL), {len(NUMERIC_COLUMNS)})")
+    rows = store.selectExpr(f"array({values}) AS row").union(blank)
+    pairs = rows.selectExpr("row", later).selectExpr("a", "row[a] AS x", "posexplode(slice(row, 1, a)) AS (b, y)")
     varies = " AND ".join(
         f"min({side}) FILTER (WHERE {other} IS NOT NULL) < max({side}) FILTER (WHERE {other} IS NOT NULL)"
         for side, other in ("xy", "yx")
     )
     moments = pairs.groupBy("a", "b").agg(
         F.expr("regr_count(x, y) AS pair_count"),
-        F.expr(f"IF({varies}, corr(x, y), NULL) AS correlation"),
+        F.expr(f"IF({varies}, regr_sxy(x, y) / sqrt(regr_sxx(x, y) * regr_syy(x, y)), NULL) AS correlation"),
     )
     names = f"array({', '.join(map(repr, NUMERIC_COLUMNS))})"
     return moments.selectExpr(f"{names}[a] AS feature_a", f"{names}[b] AS feature_b", "pair_count", "correlation")

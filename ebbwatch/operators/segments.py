@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.labels import SCORE_COLUMNS, segment_name
-from ebbwatch.functions.numbers import double_sql, percentage
-from ebbwatch.operators.ranking import Runs, even_lengths
+from ebbwatch.functions.numbers import SKETCH_ACCURACY, double_sql, percentage
+from ebbwatch.operators.ranking import Runs, Sizes, even_lengths
 from ebbwatch.schemas import FEATURE_STORE, ID, LABEL
 
 TILES = 5
-SKETCH_ACCURACY = 10_000
 
 # What each score rises with. Recency is at least 1, so an unknown one, taken as 0, ranks above all others.
 _RISES_WITH = dict(zip(SCORE_COLUMNS, ("-coalesce(recency_days, 0)", "frequency", "monetary")))
@@ -22,13 +21,14 @@ def with_scores(features: DataFrame) -> DataFrame:
 
     The features are read several times; pass them stored or materialized.
     """
-    keys = {score: f"CAST({key} AS decimal(18,2))" for score, key in _RISES_WITH.items()}
-    pairs = ", ".join(f"'{score}', {key}" for score, key in keys.items())
-    keyed = features.selectExpr(f"stack({len(keys)}, {pairs}) AS (group, value)", f"{ID} AS tie")
-    runs = Runs(keyed, lambda sizes: {score: even_lengths(size, TILES) for score, size in sizes.items()})
-    return features.withColumns(
-        {score: runs.number(score, F.expr(key), F.col(ID)) + 1 for score, key in keys.items()}
-    )
+    keys = {score: F.expr(key).cast("decimal(18,2)") for score, key in _RISES_WITH.items()}
+    values = features.unpivot(ID, [key.alias(score) for score, key in keys.items()], "score", "value")
+    runs = Runs(values, F.col("score"), F.col("value"), _tile_lengths)
+    return features.withColumns({score: runs.number(score, key) + 1 for score, key in keys.items()})
+
+
+def _tile_lengths(sizes: Sizes) -> dict[str, list[int]]:
+    return {score: even_lengths(size, TILES) for score, size in sizes.items()}
 
 
 def with_estimated_scores(features: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
@@ -14,6 +15,8 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -21,8 +24,6 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Model fitting runs thousands of short Python tasks, and loopback TCP can stall each for 40 ms.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,33 +33,22 @@ _shipped_to: set[str] = set()
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. They also run, only slower, on any other session."""
+    """A session tuned for these jobs. They also run on any other session."""
     builder = SparkSession.builder.appName("ebbwatch")
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so they need not have it installed."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        package = Path(__file__).parent
-        if package.is_dir():
-            archive_path = Path(tempfile.mkdtemp(prefix="ebbwatch-")) / "ebbwatch-modules.zip"
-            with zipfile.ZipFile(archive_path, "w") as archive:
-                for module in package.rglob("*.py"):
-                    archive.write(module, module.relative_to(package.parent))
-            context.addPyFile(str(archive_path))
-        _shipped_to.add(context.applicationId)
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process, as they do under `local[n]`."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a single-machine session may leave it unnamed."""
+    """The folder that all executors reach. Only a single-process session may leave it unnamed."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="ebbwatch-")
     if context.getCheckpointDir() is None:
@@ -71,6 +61,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so they need not have it installed."""
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark)}/ebbwatch-{uuid.uuid4().hex}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.qualified(spark, path))
+        _shipped_to.add(context.applicationId)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -87,14 +94,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work, shuffling only an input of too few partitions."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def in_parallel[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
-    """Submit independent Spark actions at once, so that one's short stages fill the gaps of another's."""
+def in_parallel[V](spark: SparkSession, *actions: Callable[[], V]) -> list[V]:
+    """Submit independent Spark actions at once, so that one's short stages fill the gaps of another's.
+
+    All of them run to their end before the first failure, if any, is raised.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(run)) for key, run in actions.items()}
-        return {key: future.result() for key, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 Schema = Mapping[str, str]
 
 ID = "distributor_id"
 LABEL = "churned"
+SPLIT = "split_name"
+FOLD = "fold_no"
+MODEL = "model_name"
 
 RAW_LINE = {
     "invoice_no": "string",
@@ -116,7 +120,15 @@ MODEL_FEATURES = (
     "m_score",
 )
 
-MODEL_INPUT = {ID: "string", "split_name": "string", **dict.fromkeys(MODEL_FEATURES, "double"), LABEL: "int"}
+MODEL_INPUT = {ID: "string", SPLIT: "string", **dict.fromkeys(MODEL_FEATURES, "double"), LABEL: "int"}
+
+PREPARED_ROW = {
+    ID: "string",
+    **dict.fromkeys(MODEL_FEATURES, "double"),
+    LABEL: "int",
+    "rfm_segment_encoded": "int",
+    SPLIT: "string",
+}
 
 SCORED_ROW = {
     "model_name": "string",
@@ -159,3 +171,9 @@ def ddl(schema: Schema) -> str:
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the declared columns, in their order and types."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A few rows of settings or fitted parameters. Passed as Arrow, they need no Python worker to be read."""
+    rows = list(rows)
+    return spark.createDataFrame(pa.table({name: [row[at] for row in rows] for at, name in enumerate(schema)}), ddl(schema))

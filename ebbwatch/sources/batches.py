@@ -1,8 +1,9 @@
-"""Tables that grow batch by batch and take each batch exactly once.
+"""Tables that change batch by batch and take each batch exactly once.
 
 Every table is Parquet partitioned by `batch_no`. A batch writes its own partition of any number of tables
-and then leaves a marker. Readers see marked batches only, so a stop shows none of a batch, and the next
-attempt writes over what the stopped one left. One writer at a time may use a folder.
+and then leaves a marker that lists the partitions in force. Readers follow the newest marker, so a stop
+shows none of a batch, and the next attempt writes over what the stopped one left. One writer at a time may
+use a folder.
 """
 
 from __future__ import annotations
@@ -11,71 +12,111 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.schemas import ddl
 from ebbwatch.sources import files
-from ebbwatch.sources.tables import Target, table_path
 
 BATCH_NO = "batch_no"
 
+# The name of the batch that stores a job's starting state.
 OPENING = "opening"
 
+# After this many partitions of changes, an upsert writes the table in full, which keeps reads short.
+CHANGES_PER_COPY = 20
+
 
 def fingerprint(rows: DataFrame) -> str:
     """A batch name that follows from the rows' content, whatever their order or files."""
-    digest = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28,0)")
+    digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns)).cast("decimal(28,0)")
     count, total = rows.agg(F.count("*"), F.sum(digest)).first()
     return f"rows-{count}-{int(total or 0) % 2**64:016x}"
 
 
 class BatchTables:
-    """The batch-partitioned tables of one target. Inside `batch`, reads include what it has written."""
+    """The batch-partitioned tables of one folder. Inside `batch`, reads include what it has written."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder.rstrip("/")
+        self._markers = files.list_names(spark, f"{self._folder}/_batches")
+        newest = next(filter(None, map(self._read_marker, reversed(self._markers))), None)
+        self._tables = newest["tables"] if newest else {}
+        self._batch_no = newest[BATCH_NO] + 1 if newest else 0
 
-    def __init__(self, target: Target):
-        self._spark = target.spark
-        self._folder = target.folder
-        markers = files.list_names(self._spark, f"{self._folder}/_batches")
-        self._applied = [unquote(marker.partition("-")[2]) for marker in markers]
-        self._written: set[str] = set()
+    def __contains__(self, table: str) -> bool:
+        return table in self._tables
 
-    def has(self, batch_name: str) -> bool:
-        return batch_name in self._applied
+    def number_of(self, batch_name: str) -> int | None:
+        """The `batch_no` under which a batch was taken; None if it never was."""
+        named = (marker for marker in self._markers if unquote(marker.partition("-")[2]) == batch_name)
+        return next((content[BATCH_NO] for content in map(self._read_marker, named) if content), None)
 
-    def number_of(self, batch_name: str) -> int:
-        return self._applied.index(batch_name)
+    def has_taken(self, batch_name: str) -> bool:
+        return self.number_of(batch_name) is not None
 
     @contextmanager
     def batch(self, batch_name: str) -> Iterator[None]:
-        """Group the writes made inside into one batch, which counts only if all of them succeed."""
+        """Group the writes made inside, one per table, into a batch that counts only if all succeed."""
+        before = dict(self._tables)
+        marker = f"{self._batch_no:010d}-{quote(batch_name, safe='')}"
         try:
             yield
-            marker = f"{self._folder}/_batches/{len(self._applied):010d}-{quote(batch_name, safe='')}"
-            files.write_json(self._spark, marker, sorted(self._written))
-            self._applied.append(batch_name)
-        finally:
-            self._written.clear()
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store the open batch's rows of a table and return them read back."""
-        path = f"{table_path(self._folder, table)}/{BATCH_NO}={len(self._applied)}"
-        rows.write.parquet(path, mode="overwrite")
-        self._written.add(table)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def appended(self, table: str) -> DataFrame:
-        """A table whose batches add rows: all of them, each with its `batch_no`."""
-        stored = self._spark.read.parquet(table_path(self._folder, table))
-        return stored.where(F.col(BATCH_NO) <= self._newest(table))
-
-    def upserted(self, table: str, key: Sequence[str]) -> DataFrame:
-        """A table whose batches hold new and changed rows: the newest row of every key."""
+            files.write_json(self._spark, self._marker_path(marker), {BATCH_NO: self._batch_no, "tables": self._tables})
+        except BaseException:
+            self._tables = before
+            raise
+        self._markers.append(marker)
+        self._batch_no += 1
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        self._write(table, rows, earlier=[])
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self._write(table, rows, self._partitions(table))
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store new and changed rows, one per key. A null in the key is a value like any other."""
+        if len(self._partitions(table)) > CHANGES_PER_COPY:
+            self.replace(table, _overlay(self.read(table), rows, key))
+        else:
+            self._write(table, rows, self._partitions(table), key)
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
+        written, key = self.written(table), self._tables[table]["key"]
+        first, *later = self._partitions(table)
+        if not (key and later):
+            return written.drop(BATCH_NO)
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(BATCH_NO)))
-        return self.appended(table).withColumn("_age", age).where("_age = 1").drop("_age", BATCH_NO)
+        changes = written.where(F.col(BATCH_NO) > first).withColumn("_age", age).where("_age = 1").drop("_age")
+        return _overlay(written.where(F.col(BATCH_NO) == first), changes, key).drop(BATCH_NO)
+
+    def written(self, table: str) -> DataFrame:
+        """The rows of all partitions in force, superseded ones too, each with its `batch_no`."""
+        reader = self._spark.read.schema(f"{self._tables[table]['columns']}, {BATCH_NO} int")
+        paths = (self._partition_path(table, batch_no) for batch_no in self._partitions(table))
+        return reader.option("basePath", files.table_path(self._folder, table)).parquet(*paths)
+
+    def _write(self, table: str, rows: DataFrame, earlier: list[int], key: Sequence[str] = ()) -> None:
+        rows.write.parquet(self._partition_path(table, self._batch_no), mode="overwrite")
+        partitions = [*earlier, self._batch_no]
+        self._tables[table] = {"columns": ddl(dict(rows.dtypes)), "key": list(key), "partitions": partitions}
+
+    def _partitions(self, table: str) -> list[int]:
+        return self._tables[table]["partitions"] if table in self else []
+
+    def _partition_path(self, table: str, batch_no: int) -> str:
+        return f"{files.table_path(self._folder, table)}/{BATCH_NO}={batch_no}"
+
+    def _marker_path(self, marker: str) -> str:
+        return f"{self._folder}/_batches/{marker}"
+
+    def _read_marker(self, marker: str) -> dict | None:
+        return files.read_json(self._spark, self._marker_path(marker))
 
-    def replaced(self, table: str) -> DataFrame:
-        """A table that every batch writes in full: the newest copy."""
-        return self.appended(table).where(F.col(BATCH_NO) == self._newest(table)).drop(BATCH_NO)
 
-    def _newest(self, table: str) -> int:
-        return len(self._applied) if table in self._written else len(self._applied) - 1
+def _overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    changed_keys = changes.select(F.struct(*key).alias("_key"))
+    return base.join(changed_keys, F.struct(*key) == F.col("_key"), "left_anti").unionByName(changes)

@@ -1,23 +1,47 @@
-"""Markers and small JSON documents on whatever file system holds the tables."""
+"""Markers and small documents on whatever file system holds the tables."""
 
 from __future__ import annotations
 
 import json
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in absolute form, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """Text that changes when the file or folder is replaced or added to."""
+    file_system, location = _locate(spark, path)
+    size = file_system.getContentSummary(location).getLength()
+    return f"{qualified(spark, path)}:{size}:{file_system.getFileStatus(location).getModificationTime()}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
@@ -26,16 +50,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create or replace a document. Dates and decimals are written as text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Create or replace a document. Dates and decimals are written as text."""
+    write_bytes(spark, path, json.dumps(document, indent=1, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """The document, or None if it is missing or its writer was stopped halfway."""
     file_system, location = _locate(spark, path)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch import schemas
-from ebbwatch.runtime import scratch_folder
+from ebbwatch.runtime import in_parallel, scratch_folder
 from ebbwatch.sources import files
+from ebbwatch.sources.batches import BatchTables
 
 log = logging.getLogger(__name__)
 
@@ -18,17 +20,14 @@ SHEET_TABLES = ("sheet_year_one", "sheet_year_two")
 _TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table in its declared columns and types.
+    """A table, plain or kept in batches, in its declared columns and types.
 
     The stored columns are checked first, because Spark would silently fill a missing one with nulls.
     """
     declared = schemas.TABLES[name]
-    stored = spark.read.parquet(table_path(folder, name))
+    batched = BatchTables(spark, folder)
+    stored = batched.read(name) if name in batched else spark.read.parquet(files.table_path(folder, name))
     missing = declared.keys() - {column.lower() for column in stored.columns}
     if missing:
         raise ValueError(f"table {name} in {folder} lacks the columns {sorted(missing)}")
@@ -57,7 +56,20 @@ class Target:
         return self._write(name, rows.hint("rebalance", partition_by), partition_by, "dynamic")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, name))
+        return self.spark.read.parquet(files.table_path(self.folder, name))
+
+    def publish_view(self, name: str, view: str) -> None:
+        """Point a view at a stored table: a lasting one if it is named with a schema, else a temporary one."""
+        schema = view.rpartition(".")[0]
+        if not schema:
+            self.read(name).createOrReplaceTempView(view)
+            return
+        path = files.qualified(self.spark, files.table_path(self.folder, name))
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema})
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM parquet.`{path}`", {"view": view})
+
+    def batch_tables(self) -> BatchTables:
+        return BatchTables(self.spark, self.folder)
 
     def export_csv(self, name: str, report: DataFrame, order_by: str) -> None:
         """Write a short report as one sorted CSV file with a header."""
@@ -70,21 +82,28 @@ class Target:
     def load_document(self, name: str) -> Any | None:
         return files.read_json(self.spark, f"{self.folder}/{name}.json")
 
-    def report(self, job: str, **findings: Any) -> None:
-        """Log what a job found and keep it beside the job's tables."""
+    def report(self, job: str, **findings: Any) -> dict[str, Any]:
+        """Log what a job found, keep it beside the job's tables and return it.
+
+        A finding is a plain value or a DataFrame of a few summary rows, which becomes a list of dictionaries.
+        """
+        summaries = {title: finding for title, finding in findings.items() if isinstance(finding, DataFrame)}
+        fetched = in_parallel(self.spark, *(partial(_records, summary) for summary in summaries.values()))
+        findings.update(zip(summaries, fetched))
         for title, finding in findings.items():
             log.info("%s: %s = %s", job, title, finding)
         self.save_document(f"run_reports/{job}", findings)
+        return findings
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> DataFrame:
-        path = table_path(self.folder, name)
+        path = files.table_path(self.folder, name)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(path, mode="overwrite", partitionBy=partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.select(rows.columns) if partition_by else stored
+        return stored.selectExpr(*rows.columns) if partition_by else stored
 
 
-def records(summary: DataFrame) -> list[dict[str, Any]]:
-    """The few rows of a summary as dictionaries, for a run report. Times become text."""
+def _records(summary: DataFrame) -> list[dict[str, Any]]:
+    """Times are fetched as text, which keeps them clear of Python's time zone and year range."""
     as_text = {name: summary[name].cast("string") for name, kind in summary.dtypes if kind in _TIME_TYPES}
     return [row.asDict() for row in summary.withColumns(as_text).collect()]

@@ -14,7 +14,7 @@ from ebbwatch.functions.text import parse_ledger_time
 from ebbwatch.runtime import ship_package, spread
 from ebbwatch.schemas import RAW_LINE
 from ebbwatch.sources import files, xlsx
-from ebbwatch.sources.tables import read_table, table_path
+from ebbwatch.sources.tables import read_table
 
 # The sheets of a ledger, and the headers of its columns in the order of a raw line.
 SHEET_NAMES = ("Year 2009-2010", "Year 2010-2011")
@@ -40,7 +40,7 @@ _UNPACKED = pa.schema(
 
 def read_workbooks(spark: SparkSession, source: str) -> DataFrame:
     """The source's `workbooks` table or, if it has none, all .xlsx files below it."""
-    if files.exists(spark, table_path(source, "workbooks")):
+    if files.exists(spark, files.table_path(source, "workbooks")):
         return read_table(spark, source, "workbooks")
     found = spark.read.load(source, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     return found.selectExpr("xxhash64(path) AS workbook_id", "path AS file_name", "content AS file_bytes")
