@@ -29,9 +29,14 @@ ROWS_PER_BLOCK = 100_000
 # Train rows have folds from 0 on. No model is ever fitted on the rows of this one.
 TEST_FOLD = -1
 
-_MAX_ROWS_PER_TASK = 4_000_000
-_RESULTS_PER_MERGE = 32
-_UPDATES_PER_CHECKPOINT = 10
+MAX_ROWS_PER_TASK = 4_000_000
+RESULTS_PER_MERGE = 32
+UPDATES_PER_CHECKPOINT = 10
+
+# Over TCP, a Python worker waits 40 ms for the end of an input that does not fill one 64 KB segment, which
+# doubles the time of a pass. Tasks with fewer rows than this therefore carry some ballast.
+_ROWS_PER_SEGMENT = 2_000
+_BALLAST = bytes(70_000)
 
 
 @dataclass(frozen=True)
@@ -74,8 +79,8 @@ class Blocks:
         ship_package(self.spark)
         self.row_count = rows.count()
         worthwhile = min(core_count(self.spark), math.ceil(self.row_count / rows_per_task))
-        tasks = max(2, worthwhile, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
-        self._merge_depth = math.ceil(math.log(tasks, _RESULTS_PER_MERGE))
+        tasks = max(2, worthwhile, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
+        self._tasks, self._ballast = tasks, _BALLAST if self.row_count < tasks * _ROWS_PER_SEGMENT else b""
 
         fold = F.col(FOLD) if FOLD in rows.columns else F.lit(0)
         columns = ID, draw("rows", seed).alias("key"), F.col(LABEL).cast("tinyint"), fold.cast("tinyint").alias(FOLD)
@@ -94,7 +99,12 @@ class Blocks:
 
     def total(self, summarize: Callable[[Any], np.ndarray]) -> np.ndarray:
         """The sum of a summary over all blocks, merged in stages on the executors if there are many."""
-        summed = self._cached[-1].map(summarize).treeReduce(operator.add, self._merge_depth)
+        blocks, add_up = self._cached[-1], partial(_add_up, summarize, self._ballast)
+        if self._tasks <= RESULTS_PER_MERGE:
+            summed = sum(blocks.context.runJob(blocks, add_up, range(self._tasks)))
+        else:
+            depth = math.ceil(math.log(self._tasks, RESULTS_PER_MERGE))
+            summed = blocks.mapPartitions(add_up).treeReduce(operator.add, depth)
         self._release(keep=1)
         return summed
 
@@ -132,7 +142,7 @@ class Blocks:
 
     def _cache(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
         self._updates += 1
 
@@ -159,6 +169,10 @@ def summable(values: np.ndarray, bits: int) -> np.ndarray:
     return np.rint(values * 2.0**bits) * 2.0**-bits
 
 
+def _add_up(summarize: Callable[[Any], np.ndarray], _ballast: bytes, blocks: Iterable) -> list[np.ndarray]:
+    return [sum(map(summarize, blocks))]
+
+
 def _read_blocks(features: Sequence[str], encode: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     parts = []
     for batch in batches:

@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.learning import classifiers, ensembles, settings
 from ebbwatch.learning.neighbors import APPROXIMATE_REACH, NEIGHBOR_COUNT, nearest_neighbors
 from ebbwatch.learning.training_data import TrainingData
@@ -17,11 +18,13 @@ from ebbwatch.schemas import ID
 from ebbwatch.sources.tables import Target, read_table
 
 
+@job
 def knn_scores(spark: SparkSession, source: str, k: int = NEIGHBOR_COUNT) -> DataFrame:
     """Score by the churned share of the exact k nearest train rows."""
     return classifiers.nearest_neighbor_vote(training_data(spark, source), k)
 
 
+@job
 def approx_neighbors(spark: SparkSession, source: str, k: int = NEIGHBOR_COUNT, reach: float = APPROXIMATE_REACH) -> DataFrame:
     """List nearly the k nearest train rows of every test row, visiting fewer cells than the exact search."""
     data = training_data(spark, source)
@@ -30,73 +33,87 @@ def approx_neighbors(spark: SparkSession, source: str, k: int = NEIGHBOR_COUNT,
     return pairs.select(ID, neighbor_no.alias("neighbor_no"), "neighbor_id", "neighbor_churned", "distance")
 
 
+@job
 def gaussian_nb(spark: SparkSession, source: str) -> DataFrame:
     """Score by Gaussian naive Bayes."""
     return classifiers.naive_bayes(training_data(spark, source))
 
 
+@job
 def rbf_svm(spark: SparkSession, source: str, c: float = 1.0) -> DataFrame:
     """Score by a support vector classifier with a radial kernel and calibrated probabilities."""
     return classifiers.support_vector_machine(training_data(spark, source), c)
 
 
+@job
 def logistic_regression(spark: SparkSession, source: str, c: float = 1.0) -> DataFrame:
     """Score by penalized logistic regression."""
     return classifiers.logistic_regression(training_data(spark, source), c)
 
 
+@job
 def decision_tree(spark: SparkSession, source: str, max_depth: int = settings.DECISION_TREE.max_depth) -> DataFrame:
     """Score by one entropy decision tree."""
     chosen = replace(settings.DECISION_TREE, max_depth=max_depth)
     return classifiers.forest(training_data(spark, source), chosen).predictions
 
 
+@job
 def bagged_trees(spark: SparkSession, source: str, max_depth: int = settings.BAGGED_TREES.max_depth) -> DataFrame:
     """Score by 50 entropy trees, each on its own sample of the rows."""
     chosen = replace(settings.BAGGED_TREES, max_depth=max_depth)
     return classifiers.forest(training_data(spark, source), chosen).predictions
 
 
+@job
 def random_forest(spark: SparkSession, source: str) -> DataFrame:
     """Score by a random forest of 200 trees."""
     return classifiers.forest(training_data(spark, source), settings.RANDOM_FOREST).predictions
 
 
+@job
 def adaboost(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score by 200 adaptively reweighted stumps, and write the train and test error after each."""
     return run_adaboost(training_data(spark, source), Target(spark, target))
 
 
+@job
 def gradient_boosting(spark: SparkSession, source: str) -> DataFrame:
     """Score by 200 gradient-boosted trees, each fitted on all train rows."""
     return classifiers.gradient_boosting(training_data(spark, source), settings.GRADIENT_BOOSTING)
 
 
+@job
 def stochastic_boosting(spark: SparkSession, source: str) -> DataFrame:
     """Score by the recommended model: gradient boosting with 80% of the rows per tree."""
     return classifiers.gradient_boosting(training_data(spark, source), settings.STOCHASTIC_BOOSTING)
 
 
+@job
 def regularized_boosting(spark: SparkSession, source: str) -> DataFrame:
     """Score by penalized second-order trees grown by level, stopped early on validation AUC."""
     return classifiers.regularized_boosting(training_data(spark, source)).predictions
 
 
+@job
 def leafwise_boosting(spark: SparkSession, source: str) -> DataFrame:
     """Score by penalized second-order trees grown best leaf first, stopped early on validation log loss."""
     return classifiers.leafwise_boosting(training_data(spark, source)).predictions
 
 
+@job
 def stacked_ensemble(spark: SparkSession, source: str) -> DataFrame:
     """Score by a logistic regression on the out-of-fold scores of a forest and two boosters."""
     return ensembles.stack(training_data(spark, source))
 
 
+@job
 def cascade_classifier(spark: SparkSession, source: str) -> DataFrame:
     """Let naive Bayes decide the confident cases and a boosted model the uncertain ones."""
     return ensembles.cascade(training_data(spark, source))
 
 
+@job
 def cascade_routing(spark: SparkSession, source: str) -> DataFrame:
     """Count the test rows that each stage of the cascade has to handle."""
     return ensembles.stage_sizes(gaussian_nb(spark, source))

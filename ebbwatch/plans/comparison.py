@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.learning import classifiers, ensembles, settings, tuning
 from ebbwatch.learning.blocks import TEST_FOLD
 from ebbwatch.learning.explanations import importance_table
@@ -26,6 +27,7 @@ from ebbwatch.sources.tables import Target
 _SEARCHES = ("forest_grid_search", "forest_random_search")
 
 
+@job
 def model_comparison(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Tune and fit 14 classifiers on the train rows, and rank them on the test rows.
 

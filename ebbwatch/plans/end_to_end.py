@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.learning import classifiers, settings
 from ebbwatch.learning.saved_trees import model_table
 from ebbwatch.learning.scoring import probability
@@ -24,6 +25,7 @@ from ebbwatch.sources import files
 from ebbwatch.sources.tables import SHEET_TABLES, Target, read_sheets
 
 
+@job
 def churn_end_to_end(spark: SparkSession, source: str, target: str | None = None, stage: str | None = None) -> DataFrame:
     """Load the sheets, build features and the training set, fit the recommended model and score everyone.
 

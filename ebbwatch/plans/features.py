@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.functions.labels import CHURN_DAYS
 from ebbwatch.operators import features, history, orders, reports, segments
 from ebbwatch.operators.audits import require
@@ -13,58 +14,69 @@ from ebbwatch.schemas import LABEL
 from ebbwatch.sources.tables import Target, read_table
 
 
+@job
 def order_summary(spark: SparkSession, source: str) -> DataFrame:
     """Roll the lines up to one row per distributor, invoice and day."""
     return orders.order_summary(read_sales(spark, source))
 
 
+@job
 def rfm_base(spark: SparkSession, source: str) -> DataFrame:
     """Give each distributor's recency, frequency, spend, lifespan and churn label."""
     sales = read_sales(spark, source)
     return features.rfm_base(orders.order_values(sales), features.snapshot_of(sales))
 
 
+@job
 def order_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Give, for every order, the days since the same distributor's previous one."""
     return orders.order_gaps(read_sales(spark, source))
 
 
+@job
 def order_gap_stats(spark: SparkSession, source: str) -> DataFrame:
     """Measure each distributor's ordering rhythm by the mean and deviation of the days between orders."""
     return features.order_gap_stats(orders.order_values(read_sales(spark, source)))
 
 
+@job
 def product_diversity(spark: SparkSession, source: str) -> DataFrame:
     """Count the different products and product categories that each distributor has bought."""
     return features.product_diversity(read_sales(spark, source))
 
 
+@job
 def approx_distinct_features(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each distributor's distinct invoices, products and categories in a single shuffle."""
     return features.estimated_distinct_features(read_sales(spark, source))
 
 
+@job
 def spend_trend(spark: SparkSession, source: str) -> DataFrame:
     """Compare each distributor's spend in the last 90 days with the 90 days before."""
     sales = read_sales(spark, source)
     return features.spend_trend(sales, features.snapshot_of(sales))
 
 
+@job
 def rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     """Rank all distributors into exact quintiles of recency, frequency and spend."""
     return segments.with_scores(_ranked_values(spark, source))
 
 
+@job
 def approx_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score all distributors into near-quintiles without a sort, keeping equal values together."""
     return segments.with_estimated_scores(_ranked_values(spark, source))
 
 
+@job
 def distributor_features(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the stored order summary and feature table, and return the features."""
     return store_features(read_sales(spark, source), Target(spark, target))
 
 
+@job
 def feature_store(spark: SparkSession, source: str, target: str | None = None, view: str = "feature_store") -> DataFrame:
     """Add quintile scores and a segment to the features, store the result and publish it as a view.
 
@@ -73,12 +85,14 @@ def feature_store(spark: SparkSession, source: str, target: str | None = None, v
     return publish_store(current_features(spark, source), Target(spark, target), view)
 
 
+@job
 def forward_labeled_features(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
     """Compute the features as of a past day, by default 90 days ago, and label who then stopped ordering."""
     sales = read_sales(spark, source)
     return features.forward_labeled_features(sales, past_day(sales, as_of))
 
 
+@job
 def monthly_rfm_backfill(
     spark: SparkSession, source: str, target: str | None = None, snapshot_date: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.operators import cleaning, dimension, features, history, orders
 from ebbwatch.operators.ranking import with_dense_ids
 from ebbwatch.plans.loading import distributor_dimension
@@ -24,6 +25,7 @@ from ebbwatch.sources.tables import Target, read_table
 LEDGER_CLOSE = datetime(2011, 12, 1, tzinfo=UTC)
 
 
+@job
 def append_feed_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the feed's clean lines to the line table, continuing its ids and adding unknown distributors.
 
@@ -44,6 +46,7 @@ def append_feed_lines(spark: SparkSession, source: str, target: str | None = Non
     return tables.written("order_lines").withColumn("is_new", is_new).drop(BATCH_NO)
 
 
+@job
 def distributor_upsert(
     spark: SparkSession, source: str, target: str | None = None, load_time: datetime = LEDGER_CLOSE
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def distributor_upsert(
     return tables.read("distributors")
 
 
+@job
 def incremental_feature_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the stored order summary and features up to date with the feed, without reading old lines again.
 

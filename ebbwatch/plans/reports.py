@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.operators import cleaning, features, orders, reports, segments
 from ebbwatch.plans.features import current_features, current_store, past_day, read_sales
 from ebbwatch.runtime import cached, in_parallel, materialize
@@ -27,6 +28,7 @@ _CHARTED = {
 }
 
 
+@job
 def sheets_to_segment_report(spark: SparkSession, source: str) -> DataFrame:
     """Go from the raw sheets straight to which segments churn most and what they are worth."""
     with cached(orders.as_sales(cleaning.loadable_lines(read_sheets(spark, source)))) as sales:
@@ -34,48 +36,57 @@ def sheets_to_segment_report(spark: SparkSession, source: str) -> DataFrame:
     return reports.segment_report(segments.feature_store(feature_table))
 
 
+@job
 def churn_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Count active and churned distributors, with their shares."""
     sales = read_sales(spark, source)
     return reports.churn_distribution(features.churn_labels(sales, features.snapshot_of(sales)))
 
 
+@job
 def feature_checks(spark: SparkSession, source: str) -> DataFrame:
     """Check the feature table by its size, six feature means and four null counts."""
     sales = read_sales(spark, source)
     return reports.feature_checks(features.distributor_features(sales, features.snapshot_of(sales)))
 
 
+@job
 def segment_report(spark: SparkSession, source: str) -> DataFrame:
     """Show each segment's size, mean spend and churn rate, highest churn first."""
     return reports.segment_report(_segmented(read_sales(spark, source)))
 
 
+@job
 def density_histograms(spark: SparkSession, source: str, bins: int = reports.HISTOGRAM_BINS) -> DataFrame:
     """Give density histograms of five features, separately for active and churned distributors."""
     return reports.density_histograms(current_features(spark, source), bins)
 
 
+@job
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Give the Pearson correlation of every pair of the store's numeric columns."""
     return reports.correlation_matrix(current_store(spark, source))
 
 
+@job
 def label_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Rank the store's numeric columns by their signed correlation with churn."""
     return reports.label_correlations(current_store(spark, source))
 
 
+@job
 def leakage_audit(spark: SparkSession, source: str) -> DataFrame:
     """Rank the store's numeric columns by the AUC that each reaches alone, to catch any that give the label away."""
     return reports.leakage_audit(current_store(spark, source))
 
 
+@job
 def status_profile(spark: SparkSession, source: str) -> DataFrame:
     """Compare active and churned distributors by the mean and exact median of six features."""
     return reports.status_profile(current_features(spark, source))
 
 
+@job
 def segment_migration(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
     """Show how distributors and their spend moved between segments since a past day, by default 90 days ago."""
     sales = read_sales(spark, source)
@@ -86,12 +97,14 @@ def segment_migration(spark: SparkSession, source: str, as_of: str | None = None
     return segments.segment_migration(earlier, current)
 
 
+@job
 def win_back_list(spark: SparkSession, source: str, per_country: int = 20) -> DataFrame:
     """List each country's highest-spending 'At Risk' distributors, for recovery visits."""
     store = _segmented(read_sales(spark, source))
     return segments.win_back_list(store, read_table(spark, source, "distributors"), per_country)
 
 
+@job
 def exploration_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the six descriptive reports from one state of the store, and return the figures to chart."""
     output, store = Target(spark, target), current_store(spark, source)

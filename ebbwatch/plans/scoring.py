@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.functions.labels import CHURN_DAYS
 from ebbwatch.learning import classifiers, settings
 from ebbwatch.learning.risk_model import RiskModel
@@ -20,6 +21,7 @@ from ebbwatch.schemas import ID, LABEL, MODEL_INPUT, SPLIT, conform
 from ebbwatch.sources.tables import Target, read_table
 
 
+@job
 def saved_model_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score every row of `model_inputs` with the stored model, replacing the previous run's scores."""
     rows, model = rows_and_saved_model(spark, source)
@@ -28,12 +30,14 @@ def saved_model_scores(spark: SparkSession, source: str, target: str | None = No
     return Target(spark, target).replace("model_scores", scored)
 
 
+@job
 def staged_error(spark: SparkSession, source: str) -> DataFrame:
     """Trace the stored model's train and test error as its trees are added one by one."""
     rows, model = rows_and_saved_model(spark, source)
     return model.staged_errors(rows)
 
 
+@job
 def daily_risk_scoring(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn by naive Bayes who lapsed in the past 90 days, and flag today's active distributors at risk.
 
@@ -45,12 +49,13 @@ def daily_risk_scoring(spark: SparkSession, source: str, target: str | None = No
     output.save_document(f"risk_models/{today}", RiskModel.fit(past, Caps.fit(past)).to_document())
 
     model = RiskModel.from_document(output.load_document(f"risk_models/{today}"))
-    scored = model.with_score(active).withColumn("snapshot_date", features.day(today))
+    scored = model.with_score(active).where("score IS NOT NULL").withColumn("snapshot_date", features.day(today))
     flags = scored.selectExpr(ID, "snapshot_date", "recency_days", "rfm_segment", "score", "score > 0.5 AS at_risk")
     history = output.replace_partitions("risk_scores", flags, "snapshot_date")
     return history.where(F.col("snapshot_date") == features.day(today))
 
 
+@job
 def weekly_churn_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Forecast by random forest how many active distributors, and how much spend, each market stands to lose.
 

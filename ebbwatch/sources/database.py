@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.runtime import is_single_process
+from ebbwatch.schemas import Schema, conform
 
 # Session settings under this prefix, such as `url`, `user` and `password`, become JDBC options.
 SETTINGS_PREFIX = "spark.ebbwatch.jdbc."
@@ -46,13 +47,11 @@ class Database:
         writer = rows.write.format("jdbc").options(**self.options, dbtable=table)
         writer.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections).save(mode=mode)
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+    def read(self, table: str, columns: Schema, split_by: str | None = None) -> DataFrame:
         """A whole table or view; over all connections if a whole-number column is named to split it by."""
         reader = self.spark.read.format("jdbc").options(**self.options, dbtable=table, fetchsize=ROWS_PER_INSERT)
-        whole = reader.option("preferTimestampNTZ", True).load()
-        if split_by is None:
-            return whole
-        low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
-        if low is None:
-            return whole
-        return reader.load(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+        reader = reader.option("preferTimestampNTZ", True)
+        low, high = reader.load().agg(F.min(split_by), F.max(split_by)).first() if split_by else (None, None)
+        if low is not None:
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        return conform(reader.load(numPartitions=self.connections), columns)

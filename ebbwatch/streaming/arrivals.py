@@ -59,12 +59,12 @@ def run_stream(
     """
 
     def take(rows: DataFrame, batch_id: int) -> None:
-        tables = target.batch_tables()
-        if tables.has_taken(f"{name}-{batch_id}"):
+        tables, batch_name = target.batch_tables(), f"{name}-batch-{batch_id}"
+        if tables.has_taken(batch_name):
             # A stop came between storing the batch and Spark's own commit. The state still has to see it.
             rows.write.format("noop").save(mode="overwrite")
             return
-        with cached(rows), tables.batch(f"{name}-{batch_id}"):
+        with cached(rows), tables.batch(batch_name):
             store(rows, tables)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(take)

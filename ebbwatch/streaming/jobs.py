@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.catalog import job
 from ebbwatch.learning.risk_model import RiskModel
 from ebbwatch.learning.settings import CONFIDENT_ACTIVE, CONFIDENT_CHURN
 from ebbwatch.operators import cleaning, dimension, orders
@@ -24,6 +25,7 @@ from ebbwatch.streaming import lapses
 from ebbwatch.streaming.arrivals import read_arrivals, run_stream
 
 
+@job
 def stream_feed_load(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
     """Parse, clean and deduplicate the arriving feed into a line table, quarantining what does not fit."""
     output = Target(spark, target)
@@ -33,6 +35,7 @@ def stream_feed_load(spark: SparkSession, source: str, target: str | None = None
     return run_stream("feed_load", records, output, _store_feed, every).read("feed_lines")
 
 
+@job
 def stream_order_summary(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
     """Keep the order summary current as lines arrive, late ones included."""
     output = Target(spark, target)
@@ -41,6 +44,7 @@ def stream_order_summary(spark: SparkSession, source: str, target: str | None =
     return run_stream("order_summary", summary, output, _store_orders, every).read("order_summary")
 
 
+@job
 def stream_distributor_upsert(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -59,6 +63,7 @@ def stream_distributor_upsert(
     return run_stream("distributors", trade, output, _store_trade, every).read("distributors").select(*DISTRIBUTOR_TRADE)
 
 
+@job
 def stream_lapse_alerts(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
     """Keep an alert for every 90 days that a distributor passed without an order, and log each change."""
     output = Target(spark, target)
@@ -66,6 +71,7 @@ def stream_lapse_alerts(spark: SparkSession, source: str, target: str | None = N
     return run_stream("lapse_alerts", histories, output, _store_alerts, every).read("lapse_alerts")
 
 
+@job
 def stream_risk_flags(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
     """Flag each arriving distributor profile by a naive Bayes model that is fitted once and then reloaded."""
     output = Target(spark, target)
