@@ -6,12 +6,14 @@ DataFrame would take longer than the pass itself.
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any, Self
 
 import numpy as np
@@ -33,6 +35,8 @@ MAX_ROWS_PER_TASK = 4_000_000
 RESULTS_PER_MERGE = 32
 UPDATES_PER_CHECKPOINT = 10
 
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Over TCP, a Python worker waits 40 ms for the end of an input that does not fill one 64 KB segment, which
 # doubles the time of a pass. Tasks with fewer rows than this therefore carry some ballast.
 _ROWS_PER_SEGMENT = 2_000
@@ -64,7 +68,7 @@ class Block:
 
 
 class Blocks:
-    """The blocks of a table, cached until the `with` statement ends. Lost ones are rebuilt from a checkpoint."""
+    """The blocks of a table, cached until the `with` statement ends. Lost ones are rebuilt from their lineage."""
 
     def __init__(
         self,
@@ -91,7 +95,7 @@ class Blocks:
 
     def __enter__(self) -> Self:
         packed = self.map(lambda block: [{"block": [pickle.dumps(block)]}], "block binary")
-        self._cache(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        self._cached.append(packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_STORAGE))
         return self
 
     def __exit__(self, *failure: object) -> None:
@@ -109,8 +113,14 @@ class Blocks:
         return summed
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every cached block by what later summaries need of it. The next pass does the work."""
-        self._cache(self._cached[-1].map(change))
+        """Replace every cached block by what later summaries need of it. The next pass does the work.
+
+        Regular checkpoints keep the lineage short, however many updates there are.
+        """
+        self._cached.append(self._cached[-1].map(change).persist(_STORAGE))
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
+            self._cached[-1].checkpoint()
+        self._updates += 1
 
     def map(self, derive: Callable[[Block], Iterable[dict]], schema: str) -> DataFrame:
         """The table of the rows derived from each original block, which are given as mappings of columns."""
@@ -140,12 +150,6 @@ class Blocks:
         parts = self.map(send, "group_no int, part binary").repartitionById(tasks, "group_no")
         return parts.groupBy("group_no").applyInArrow(receive, schema)
 
-    def _cache(self, blocks: RDD) -> None:
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
-        self._updates += 1
-
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
@@ -170,9 +174,17 @@ def summable(values: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _add_up(summarize: Callable[[Any], np.ndarray], _ballast: bytes, blocks: Iterable) -> list[np.ndarray]:
+    _freeze_imports(len(sys.modules))
     return [sum(map(summarize, blocks))]
 
 
+@cache
+def _freeze_imports(_module_count: int) -> None:
+    """A worker collects garbage after every task, and tracing its modules costs three times a small pass."""
+    gc.collect()
+    gc.freeze()
+
+
 def _read_blocks(features: Sequence[str], encode: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     parts = []
     for batch in batches:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,18 @@ from ebbwatch.operators.scaling import Scaler, complete_rows
 from ebbwatch.schemas import FOLD
 
 
+class _shared_property(cached_property):
+    """A cached property that is computed only once, however many threads ask for it together."""
+
+    def __init__(self, compute: Callable):
+        super().__init__(compute)
+        self._computing = threading.Lock()
+
+    def __get__(self, instance: object, owner: type | None = None):
+        with self._computing:
+            return super().__get__(instance, owner)
+
+
 class TrainingData:
     """Prepared rows without those that miss a feature. Whatever is fitted here sees only the train rows."""
 
@@ -23,20 +37,20 @@ class TrainingData:
         self.train = splits.train_rows(self.rows).withColumn(FOLD, F.lit(0))
         self.test = splits.test_rows(self.rows).withColumn(FOLD, F.lit(TEST_FOLD))
 
-    @cached_property
+    @_shared_property
     def scaler(self) -> Scaler:
         return Scaler.fit(self.train)
 
-    @cached_property
+    @_shared_property
     def bins(self) -> Bins:
         return Bins.fit(self.train)
 
-    @cached_property
+    @_shared_property
     def folded(self) -> DataFrame:
         """The train rows in their cross-validation folds."""
         return splits.with_folds(self.train, seed=self.seed)
 
-    @cached_property
+    @_shared_property
     def with_roles(self) -> DataFrame:
         """The train rows, divided into 'fit' and 'validation' rows for early stopping."""
         return splits.with_validation_role(self.train, self.seed)

@@ -41,12 +41,12 @@ def order_values(sales: DataFrame) -> DataFrame:
 
 
 def order_products(sales: DataFrame) -> DataFrame:
-    """Each product of each order once; on a stream, when it is first seen."""
-    return sales.where("product IS NOT NULL").select(*ORDER_KEY, "product").dropDuplicates()
+    """The products of each order, a product as often as it has lines."""
+    return sales.where("product IS NOT NULL").select(*ORDER_KEY, "product")
 
 
 def unseen_products(sales: DataFrame, stored_products: DataFrame) -> DataFrame:
-    """Those `order_products` of further sales that are not stored yet."""
+    """Those `order_products` of further sales that are not stored yet, each once."""
     return order_products(sales).subtract(_of_same_orders(stored_products, sales))
 
 
@@ -76,20 +76,23 @@ def order_gaps(sales: DataFrame) -> DataFrame:
     Only the first order of a day looks back to another day. The window therefore runs over days, which the
     calendar bounds, and never over all orders of a dominant buyer.
     """
-    # As a struct, the key matches on nulls too and sorts a null invoice first.
-    orders = sales.select(F.struct(*ORDER_KEY).alias("key")).distinct()
-    days = sales.where("order_date IS NOT NULL").groupBy(ID, "order_date")
+    orders = sales.select(*ORDER_KEY).distinct()
+    days = orders.groupBy(ID, "order_date")
     openers = days.agg(F.expr("IF(any(invoice_no IS NULL), NULL, min(invoice_no)) AS invoice_no")).select(
-        F.struct(*ORDER_KEY).alias("key"),
-        F.lit(True).alias("opens_day"),
+        _whole_key().alias("opener"),
         F.lag("order_date").over(Window.partitionBy(ID).orderBy("order_date")).alias("day_before"),
     )
-    previous = "IF(opens_day, day_before, key.order_date)"
-    return orders.join(openers, "key", "left").selectExpr(
-        "key.*", f"{previous} AS previous_order_date", f"datediff(key.order_date, {previous}) AS gap_days"
+    previous = "IF(opener IS NULL, order_date, day_before)"
+    return orders.join(openers, _whole_key() == F.col("opener"), "left").selectExpr(
+        *ORDER_KEY, f"{previous} AS previous_order_date", f"datediff(order_date, {previous}) AS gap_days"
     )
 
 
+def _whole_key() -> Column:
+    """As a struct, the key matches on nulls too."""
+    return F.struct(*ORDER_KEY)
+
+
 def _of_same_orders(stored: DataFrame, sales: DataFrame) -> DataFrame:
-    keys = sales.select(F.struct(*ORDER_KEY).alias("key")).distinct()
-    return stored.join(keys, F.struct(*ORDER_KEY) == F.col("key"), "semi")
+    keys = sales.select(_whole_key().alias("key")).distinct()
+    return stored.join(keys, _whole_key() == F.col("key"), "semi")

@@ -13,6 +13,9 @@ from ebbwatch.schemas import MODEL_FEATURES, SPLIT
 
 SCALED_FEATURES = tuple(f"z_{name}" for name in MODEL_FEATURES)
 
+# Models keep standardized features within this many deviations, so that their squares stay finite.
+FARTHEST = 1e100
+
 
 def is_complete() -> Column:
     """Whether every model feature of a row is an ordinary number."""

@@ -78,7 +78,9 @@ def incremental_feature_refresh(spark: SparkSession, source: str, target: str |
     if not tables.has_taken(delivery):
         raw = feed.well_formed_lines(feed.parse_feed(spread(records)))
         with tables.batch(delivery):
-            _refresh_features(materialize(orders.as_sales(cleaning.loadable_lines(raw))), tables)
+            # Once stored, the delivery has a known size, so Spark joins a small one without shuffling the rest.
+            tables.replace("delivered_sales", orders.as_sales(cleaning.loadable_lines(raw)))
+            _refresh_features(tables.read("delivered_sales"), tables)
     return tables.read("distributor_features")
 
 

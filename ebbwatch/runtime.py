@@ -24,6 +24,12 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "3min",
+    # The streams keep state for every line ever seen, which does not belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Boosting runs thousands of short Python tasks, and loopback TCP can stall each for 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building it.

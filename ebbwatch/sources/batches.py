@@ -15,6 +15,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.runtime import materialize
 from ebbwatch.schemas import ddl
 from ebbwatch.sources import files
 
@@ -79,7 +80,7 @@ class BatchTables:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Store new and changed rows, one per key. A null in the key is a value like any other."""
         if len(self._partitions(table)) > CHANGES_PER_COPY:
-            self.replace(table, _overlay(self.read(table), rows, key))
+            self.replace(table, _overlay(self.read(table), materialize(rows), key))
         else:
             self._write(table, rows, self._partitions(table), key)
 
@@ -99,6 +100,10 @@ class BatchTables:
         paths = (self._partition_path(table, batch_no) for batch_no in self._partitions(table))
         return reader.option("basePath", files.table_path(self._folder, table)).parquet(*paths)
 
+    def latest(self, table: str) -> DataFrame:
+        """The rows that the last batch to write a table put there."""
+        return self.written(table).where(F.col(BATCH_NO) == self._partitions(table)[-1]).drop(BATCH_NO)
+
     def _write(self, table: str, rows: DataFrame, earlier: list[int], key: Sequence[str] = ()) -> None:
         rows.write.parquet(self._partition_path(table, self._batch_no), mode="overwrite")
         partitions = [*earlier, self._batch_no]

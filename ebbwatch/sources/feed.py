@@ -17,24 +17,14 @@ _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
 def parse_feed(records: DataFrame) -> DataFrame:
     """Add `status` and the eight line columns to records with a `payload`; works on streams too.
 
     The status is 'bad_record' unless the payload is eight well-quoted fields, 'bad_value' if a number or
     the time is misspelt, and otherwise 'ok'. Only 'ok' records have values in the line columns.
     """
-    matched = F.regexp_extract_all(F.concat("payload", F.lit(",")), F.lit(_FIELD), 1)
-    # A generator stops later filters from being rewritten into one more match of the payload per column.
-    split = records.select("*", F.explode(F.array(matched)).alias("_fields"))
-    is_whole = F.expr(
-        f"size(_fields) = {len(RAW_LINE)} AND octet_length(array_join(_fields, ',')) = octet_length(payload)"
-    )
-    texts = split.withColumns({name: _unquoted(F.get("_fields", at)) for at, name in enumerate(RAW_LINE)})
+    split = _computed_once(records, "fields", F.regexp_extract_all(F.concat("payload", F.lit(",")), F.lit(_FIELD), 1))
+    texts = split.withColumns({name: _unquoted(F.get("fields", at)) for at, name in enumerate(RAW_LINE)})
 
     quantity, price = F.col("quantity"), F.col("unit_price")
     typed = {
@@ -42,14 +32,13 @@ def parse_feed(records: DataFrame) -> DataFrame:
         "invoice_date": parse_ledger_time(F.col("invoice_date")),
         "unit_price": F.when(price.rlike(_NUMBER), price.try_cast("double")),
     }
-    line = F.struct(*(typed.get(name, F.col(name)).alias(name) for name in RAW_LINE))
-    converted = texts.select("*", F.explode(F.array(line)).alias("_line"))
+    converted = _computed_once(texts, "line", F.struct(*(typed.get(name, F.col(name)).alias(name) for name in RAW_LINE)))
 
-    misspelt = F.expr(" OR ".join(f"({name} IS NOT NULL AND _line.{name} IS NULL)" for name in typed))
-    status = F.when(is_whole, F.when(misspelt, "bad_value").otherwise("ok")).otherwise("bad_record")
-    return converted.withColumn("status", status).selectExpr(
-        *records.columns, "status", *(f"IF(status = 'ok', _line.{name}, NULL) AS {name}" for name in RAW_LINE)
-    )
+    is_whole = F.expr(f"size(fields) = {len(RAW_LINE)} AND array_join(fields, ',') = payload")
+    is_misspelt = F.expr(" OR ".join(f"({name} IS NOT NULL AND line.{name} IS NULL)" for name in typed))
+    status = F.when(is_whole, F.when(is_misspelt, "bad_value").otherwise("ok")).otherwise("bad_record")
+    values = (f"IF(status = 'ok', line.{name}, NULL) AS {name}" for name in RAW_LINE)
+    return _computed_once(converted, "status", status).selectExpr(*records.columns, "status", *values)
 
 
 def well_formed_lines(parsed: DataFrame) -> DataFrame:
@@ -60,3 +49,13 @@ def well_formed_lines(parsed: DataFrame) -> DataFrame:
 def malformed_records(parsed: DataFrame) -> DataFrame:
     """The records to quarantine, with their payload and status."""
     return parsed.where("status != 'ok'").drop(*RAW_LINE)
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, which stops Spark from copying its expression into later filters."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs, which keep tables current as files arrive.
 
 No result depends on batch boundaries, arrival order or restarts. A line counts however late it comes, so
-there are no watermarks, and the state, which grows with the data, is kept in RocksDB.
+there are no watermarks, and the state grows with the data; `start_session` therefore keeps it in RocksDB.
 """

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ebbwatch.runtime import cached, core_count
+from ebbwatch.runtime import core_count
 from ebbwatch.schemas import TABLES, ddl
 from ebbwatch.sources import files
 from ebbwatch.sources.batches import BatchTables
@@ -18,15 +17,6 @@ from ebbwatch.sources.tables import Target, read_table
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_CORE = 4
 
-# Used for the streams unless the session says otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_arrivals(source: str, table: str, target: Target) -> DataFrame:
     """A table's folder as a stream in the declared schema, with files added later included.
@@ -56,6 +46,7 @@ def run_stream(
     """Store the new and changed rows of each micro-batch, and return the tables once the stream ends.
 
     It ends when all files are taken, unless `every` names an interval, like '1 minute', to keep looking.
+    `store` must compute the rows just once, since each further time would go through the state again.
     """
 
     def take(rows: DataFrame, batch_id: int) -> None:
@@ -64,28 +55,14 @@ def run_stream(
             # A stop came between storing the batch and Spark's own commit. The state still has to see it.
             rows.write.format("noop").save(mode="overwrite")
             return
-        with cached(rows), tables.batch(batch_name):
+        with tables.batch(batch_name):
             store(rows, tables)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(target.spark):
-        query = writer.start(checkpointLocation=f"{target.folder}/checkpoints/{name}")
+    query = writer.start(checkpointLocation=f"{target.folder}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return target.batch_tables()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, after which they can be put back."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -16,7 +16,7 @@ from ebbwatch.learning.settings import CONFIDENT_ACTIVE, CONFIDENT_CHURN
 from ebbwatch.operators import cleaning, dimension, orders
 from ebbwatch.operators.features import snapshot_of
 from ebbwatch.operators.splits import train_rows
-from ebbwatch.runtime import in_parallel
+from ebbwatch.runtime import cached
 from ebbwatch.schemas import DISTRIBUTOR, DISTRIBUTOR_TRADE, ID
 from ebbwatch.sources import feed
 from ebbwatch.sources.batches import OPENING, BatchTables
@@ -40,7 +40,7 @@ def stream_order_summary(spark: SparkSession, source: str, target: str | None =
     """Keep the order summary current as lines arrive, late ones included."""
     output = Target(spark, target)
     sales = orders.as_sales(read_arrivals(source, "order_lines", output))
-    summary = orders.add_up_orders(orders.order_increments(sales, orders.order_products(sales)))
+    summary = orders.add_up_orders(orders.order_increments(sales, orders.order_products(sales).dropDuplicates()))
     return run_stream("order_summary", summary, output, _store_orders, every).read("order_summary")
 
 
@@ -89,12 +89,10 @@ def stream_risk_flags(spark: SparkSession, source: str, target: str | None = Non
 
 def _store_feed(records: DataFrame, tables: BatchTables) -> None:
     clean = feed.well_formed_lines(records)
-    tables.append("feed_lines", cleaning.priced_lines(cleaning.fitting_lines(clean)))
-    in_parallel(
-        records.sparkSession,
-        lambda: tables.append("misfit_lines", cleaning.misfit_lines(clean)),
-        lambda: tables.append("malformed_records", feed.malformed_records(records)),
-    )
+    with cached(records):
+        tables.append("feed_lines", cleaning.priced_lines(cleaning.fitting_lines(clean)))
+        tables.append("misfit_lines", cleaning.misfit_lines(clean))
+        tables.append("malformed_records", feed.malformed_records(records))
 
 
 def _store_orders(changed: DataFrame, tables: BatchTables) -> None:
@@ -104,7 +102,7 @@ def _store_orders(changed: DataFrame, tables: BatchTables) -> None:
 def _store_trade(changed: DataFrame, tables: BatchTables) -> None:
     """A changed distributor is rebuilt from their opening balance and all their trade, which rounds only once."""
     tables.upsert("trade_by_country", changed, [ID, "country"])
-    buyers = changed.select(ID)
+    buyers = tables.latest("trade_by_country").select(ID)
     trade = dimension.roll_up_trade(tables.read("trade_by_country").join(buyers, ID, "semi"))
     merged = dimension.merge_trade(tables.read("opening_balances").join(buyers, ID, "semi"), trade, datetime.now(UTC))
     tables.upsert("distributors", merged.select(*DISTRIBUTOR), [ID])
