@@ -53,6 +53,9 @@ class Block:
     folds: np.ndarray
     values: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.keys)
+
     def is_fitted(self, held_out: int) -> np.ndarray:
         return (self.folds != held_out) & (self.folds != TEST_FOLD)
 
@@ -94,7 +97,7 @@ class Blocks:
         self._updates = 0
 
     def __enter__(self) -> Self:
-        packed = self.map(lambda block: [{"block": [pickle.dumps(block)]}], "block binary")
+        packed = self.map(lambda block: [pa.table({"block": [pickle.dumps(block)]})], "block binary")
         self._cached.append(packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_STORAGE))
         return self
 
@@ -122,30 +125,33 @@ class Blocks:
             self._cached[-1].checkpoint()
         self._updates += 1
 
-    def map(self, derive: Callable[[Block], Iterable[dict]], schema: str) -> DataFrame:
-        """The table of the rows derived from each original block, which are given as mappings of columns."""
+    def map(self, derive: Callable[[Block], Iterable[pa.Table]], schema: str) -> DataFrame:
+        """The rows derived from each original block, as one table."""
         read = self._read
 
         def derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(columns) for block in read(batches) for columns in derive(block))
+            for block in read(batches):
+                for table in derive(block):
+                    yield from table.to_batches()
 
         return self._rows.mapInArrow(derive_all, schema)
 
     def map_groups(
         self,
         route: Callable[[Block], Iterable[tuple[int, Block]]],
-        derive: Callable[[int, Block], dict],
+        derive: Callable[[int, Block], pa.Table],
         schema: str,
         tasks: int,
     ) -> DataFrame:
         """Shuffle parts of blocks to numbered groups, and derive rows from each group's parts joined."""
 
-        def send(block: Block) -> Iterator[dict]:
-            return ({"group_no": np.int32([number]), "part": [pickle.dumps(part)]} for number, part in route(block))
+        def send(block: Block) -> Iterator[pa.Table]:
+            for group_no, part in route(block):
+                yield pa.table({"group_no": np.int32([group_no]), "part": [pickle.dumps(part)]})
 
         def receive(group: pa.Table) -> pa.Table:
             block = Block.concatenate([pickle.loads(part.as_buffer()) for part in group["part"]])
-            return pa.table(derive(group["group_no"][0].as_py(), block))
+            return derive(group["group_no"][0].as_py(), block)
 
         parts = self.map(send, "group_no int, part binary").repartitionById(tasks, "group_no")
         return parts.groupBy("group_no").applyInArrow(receive, schema)
@@ -191,7 +197,7 @@ def _read_blocks(features: Sequence[str], encode: Callable, batches: Iterator[pa
         keys, labels, folds = (batch[name].to_numpy() for name in ("key", LABEL, FOLD))
         values = encode(matrix(batch[name] for name in features))
         parts.append(Block(batch[ID], keys.view(np.uint64), labels, folds, values))
-        if sum(len(part.keys) for part in parts) >= ROWS_PER_BLOCK:
+        if sum(map(len, parts)) >= ROWS_PER_BLOCK:
             yield Block.concatenate(parts)
             parts = []
     if parts:

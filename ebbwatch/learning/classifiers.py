@@ -101,7 +101,8 @@ def leafwise_boosting(data: TrainingData) -> TreeFit:
 
 
 def _stopped_fit(data: TrainingData, model: BoostedTrees, importance: Importance) -> TreeFit:
-    return TreeFit(boosted_predictions(data, model).withColumn("tree_count", F.lit(len(model.trees))), lambda: importance)
+    counted = boosted_predictions(data, model).withColumn("tree_count", F.lit(len(model.trees)))
+    return TreeFit(counted, lambda: importance)
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:

@@ -20,7 +20,8 @@ RANDOM_FOREST = ForestSettings(tree_count=200, max_depth=10, features_per_split=
 ADABOOST_STUMPS = 200
 ADABOOST_RATE = 0.1
 
-GRADIENT_BOOSTING = BoostSettings(TreeSettings(max_depth=4, max_leaves=16, second_order=False), tree_count=200, rate=0.05)
+_RESIDUAL_TREE = TreeSettings(max_depth=4, max_leaves=16, second_order=False)
+GRADIENT_BOOSTING = BoostSettings(_RESIDUAL_TREE, tree_count=200, rate=0.05)
 STOCHASTIC_BOOSTING = replace(GRADIENT_BOOSTING, row_share=0.8)
 
 # The second-order boosters as the stack and the cascade use them: 200 trees on all features.

@@ -1,4 +1,4 @@
-"""The rows that the models are fitted and judged on, with what several models need of them."""
+"""The rows that the models are fitted and tested on, with what several models need of them."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, islice
@@ -9,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,23 +72,12 @@ class BoostedTrees:
 
     def staged_errors(self, rows: DataFrame) -> DataFrame:
         """Each split's error after every round. Tasks send counts, never a margin per row and round."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                splits = batch[SPLIT].dictionary_encode()
-                members = splits.indices.to_numpy() == np.arange(len(splits.dictionary))[:, None]
-                margins = self.staged_margins(matrix(batch[name] for name in MODEL_FEATURES))
-                is_wrong = np.array([margin > 0 for margin in margins]) != batch[LABEL].to_numpy().astype(bool)
-                for name, is_member in zip(splits.dictionary.to_pylist(), members):
-                    wrong = np.count_nonzero(is_wrong & is_member, axis=1)
-                    yield pa.record_batch({SPLIT: [name], "row_count": [is_member.sum()], "wrong_rows": [wrong]})
-
         ship_package(rows.sparkSession)
-        counted = rows.where(F.lit(bool(self.trees))).select(SPLIT, LABEL, *MODEL_FEATURES)
-        counts = counted.mapInArrow(count, f"{SPLIT} string, row_count bigint, wrong_rows array<bigint>")
-        numbers = F.from_json(F.lit(str([tree.number for tree in self.trees])), "array<bigint>")
-        by_round = counts.select(SPLIT, "row_count", F.inline(F.arrays_zip(numbers.alias("tree_no"), "wrong_rows")))
-        totals = by_round.groupBy(SPLIT, "tree_no").agg(*(F.sum(name).alias(name) for name in ("row_count", "wrong_rows")))
+        schema = f"{SPLIT} string, tree_no bigint, row_count bigint, wrong_rows bigint"
+        counts = rows.select(SPLIT, LABEL, *MODEL_FEATURES).mapInArrow(self._count_errors, schema)
+        totals = counts.groupBy(SPLIT, "tree_no").agg(
+            F.sum("row_count").alias("row_count"), F.sum("wrong_rows").alias("wrong_rows")
+        )
         return totals.withColumn("error_rate", F.col("wrong_rows") / F.col("row_count"))
 
     def split_totals(self) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +88,19 @@ class BoostedTrees:
             gains[split.feature] += split.gain
         return counts, gains
 
+    def _count_errors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, wrong = Counter(), Counter()
+        for batch in batches:
+            for split_name in batch[SPLIT].unique().to_pylist():
+                part = batch.filter(pc.equal(batch[SPLIT], split_name))
+                features, labels = matrix(part[name] for name in MODEL_FEATURES), part[LABEL].to_numpy()
+                for tree, margins in zip(self.trees, self.staged_margins(features)):
+                    rows[split_name, tree.number] += len(part)
+                    wrong[split_name, tree.number] += np.count_nonzero((margins > 0) != labels)
+        if rows:
+            columns = zip(*((*key, rows[key], wrong[key]) for key in rows))
+            yield pa.record_batch(list(map(list, columns)), names=[SPLIT, "tree_no", "row_count", "wrong_rows"])
+
 
 def held_out_margin(models: Mapping[int, BoostedTrees]) -> Column:
     """Each row's margin under the model that was fitted without the row's fold."""

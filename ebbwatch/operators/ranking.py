@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.runtime import cached, materialize
+from ebbwatch.runtime import materialize
 from ebbwatch.schemas import ID
 
 PART = "_part"
@@ -49,17 +49,19 @@ def rows_at_ranks(
     """
     keyed = rows.select(group.alias("group"), value.alias("value"), ID)
     ordered = keyed.repartitionByRange(*keyed.columns).sortWithinPartitions(*keyed.columns)
-    addressed = ordered.withColumns({PART: F.spark_partition_id(), "address": F.monotonically_increasing_id()})
-    with cached(addressed):
-        stretches = defaultdict(list)
-        summary = addressed.groupBy(PART, "group").agg(F.min("address"), F.count("*"))
-        for _, name, start, length in sorted(summary.collect()):
-            stretches[name].append(range(start, start + length))
-        sizes = {name: sum(map(len, addresses)) for name, addresses in stretches.items()}
-        wanted = {
-            _address_at(stretches[name], rank): (name, rank) for name, ranks in choose(sizes).items() for rank in ranks
-        }
-        picked = addressed.where(F.col("address").isin(*wanted)).collect() if wanted else []
+    # Range bounds are sampled anew at every evaluation, so addresses hold only for rows that are kept.
+    addressed = materialize(
+        ordered.withColumns({PART: F.spark_partition_id(), "address": F.monotonically_increasing_id()})
+    )
+
+    stretches = defaultdict(list)
+    summary = addressed.groupBy(PART, "group").agg(F.min("address"), F.count("*"))
+    for _, name, start, length in sorted(summary.collect()):
+        stretches[name].append(range(start, start + length))
+    sizes = {name: sum(map(len, addresses)) for name, addresses in stretches.items()}
+    asked = [(name, rank) for name, ranks in choose(sizes).items() for rank in ranks]
+    wanted = {_address_at(stretches[name], rank): (name, rank) for name, rank in asked}
+    picked = addressed.where(F.col("address").isin(*wanted)).collect() if wanted else []
     return sizes, {wanted[row.address]: row for row in picked}
 
 

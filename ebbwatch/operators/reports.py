@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.labels import SCORE_COLUMNS, status_name
@@ -137,11 +137,11 @@ def status_profile(features: DataFrame) -> DataFrame:
     values = _values_by_status(features, PROFILE_FEATURES)
     group = F.concat_ws(" ", "status", "feature")
     quantiles = exact_quantiles(values, group, F.col("value"), [Decimal("0.5")])
-    medians = _text_map({name: str(median) for name, (median,) in quantiles.items()})
+    median = F.coalesce(*(F.when(group == name, middle) for name, (middle,) in quantiles.items()), F.lit(None))
     return values.groupBy("status", "feature").agg(
         F.count("value").alias("value_count"),
         rounded_ratio("sum(value)", "count(value)", 2).alias("mean_value"),
-        F.try_element_at(medians, group).cast("decimal(18,2)").alias("median_value"),
+        median.cast("decimal(18,2)").alias("median_value"),
     )
 
 
@@ -171,10 +171,6 @@ def leakage_audit(store: DataFrame) -> DataFrame:
     return with_place(judged, F.round("separation", COMPARED_PLACES).desc_nulls_last(), F.asc("feature"))
 
 
-def _text_map(entries: Mapping[str, str]) -> Column:
-    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry)).cast("map<string,string>")
-
-
 def _values_by_status(features: DataFrame, names: Sequence[str]) -> DataFrame:
     pairs = ", ".join(f"'{name}', CAST({name} AS {_EXACT})" for name in names)
     return features.withColumn("status", status_name(F.col(LABEL))).selectExpr(

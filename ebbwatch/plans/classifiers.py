@@ -25,7 +25,9 @@ def knn_scores(spark: SparkSession, source: str, k: int = NEIGHBOR_COUNT) -> Dat
 
 
 @job
-def approx_neighbors(spark: SparkSession, source: str, k: int = NEIGHBOR_COUNT, reach: float = APPROXIMATE_REACH) -> DataFrame:
+def approx_neighbors(
+    spark: SparkSession, source: str, k: int = NEIGHBOR_COUNT, reach: float = APPROXIMATE_REACH
+) -> DataFrame:
     """List nearly the k nearest train rows of every test row, visiting fewer cells than the exact search."""
     data = training_data(spark, source)
     pairs = nearest_neighbors(data.scaler.apply(data.train), data.scaler.apply(data.test), k, reach)

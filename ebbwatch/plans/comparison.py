@@ -1,10 +1,10 @@
-"""The whole modelling job: tune, fit and judge all 14 classifiers."""
+"""The whole modelling job: tune, fit and evaluate all 14 classifiers."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbwatch.catalog import job
 from ebbwatch.learning import classifiers, ensembles, settings, tuning
 from ebbwatch.learning.blocks import TEST_FOLD
+from ebbwatch.learning.classifiers import TreeFit
 from ebbwatch.learning.explanations import importance_table
 from ebbwatch.learning.groves import ForestSettings
 from ebbwatch.learning.training_data import TrainingData
@@ -24,7 +25,12 @@ from ebbwatch.schemas import FOLD, MODEL, SCORED_ROW, conform
 from ebbwatch.sources import files
 from ebbwatch.sources.tables import Target
 
+# What a stage comes up with: a sweep's results or test predictions, a fitted tree model, or a forest search.
+Outcome = DataFrame | TreeFit | tuning.Search
+Chain = dict[str, Callable[[TrainingData], Outcome]]
+
 _SEARCHES = ("forest_grid_search", "forest_random_search")
+_ALWAYS_EXPLAINED = ("decision_tree", "regularized_boosting", "leafwise_boosting")
 
 
 @job
@@ -34,91 +40,83 @@ def model_comparison(spark: SparkSession, source: str, target: str | None = None
     The target gets each model's predictions and tuning results, the evaluation tables and the leaderboard.
     Run again with the same target and input, the job fits only the models that had not finished.
     """
-    output = Target(spark, target)
-    comparison = _Comparison(training_data(spark, source), output)
-    ensure = partial(Stages(output).ensure, input_version=files.version(spark, files.table_path(source, "model_inputs")))
-
-    def run_chain(chain: dict[str, Callable[[str], None]]) -> None:
-        for name, stage in chain.items():
-            ensure(name, action=partial(stage, name))
-
-    in_parallel(spark, *(partial(run_chain, chain) for chain in comparison.chains()))
-    return comparison.judge()
-
-
-class _Comparison:
-    """The stages of the job. Each stores its outcome under its own name, and later ones read it from there."""
-
-    def __init__(self, data: TrainingData, target: Target):
-        self._data, self._target = data, target
-
-    def chains(self) -> list[dict[str, Callable[[str], None]]]:
-        """Stages by name, in chains that are independent of one another."""
-
-        def predict(classify: Callable[..., DataFrame], *arguments: object) -> Callable[[str], None]:
-            return lambda name: self._keep_predictions(name, classify(self._data, *arguments))
-
-        def tune(sweep: Callable[[TrainingData], DataFrame]) -> Callable[[str], None]:
-            return lambda name: self._target.replace(f"tuning/{name}", sweep(self._data))
-
-        def boost(fit: Callable[[TrainingData], classifiers.TreeFit]) -> Callable[[str], None]:
-            return lambda name: self._keep_tree_fit(name, fit(self._data))
-
-        return [
-            {"stacked_ensemble": predict(ensembles.stack)},
-            {"cascade_classifier": predict(ensembles.cascade)},
-            {"leafwise_boosting": boost(classifiers.leafwise_boosting)},
-            {"regularized_boosting": boost(classifiers.regularized_boosting)},
-            {"gradient_boosting": predict(classifiers.gradient_boosting, settings.GRADIENT_BOOSTING)},
-            {"stochastic_boosting": predict(classifiers.gradient_boosting, settings.STOCHASTIC_BOOSTING)},
-            {"adaboost": predict(run_adaboost, self._target), "gaussian_nb": predict(classifiers.naive_bayes)},
-            {"svm_c_sweep": tune(tuning.sweep_svm_penalty), "rbf_svm": predict(classifiers.support_vector_machine)},
-            {"knn_k_sweep": tune(tuning.sweep_neighbor_count), "knn_scores": self._vote_with_best_k},
-            {
-                "tree_depth_sweep": tune(tuning.sweep_tree_depth),
-                "decision_tree": partial(self._grow_to_best_depth, settings.DECISION_TREE),
-                "bagged_trees": partial(self._grow_to_best_depth, settings.BAGGED_TREES),
-            },
-            {
-                "forest_grid_search": partial(self._search, tuning.search_forest_grid),
-                "forest_random_search": partial(self._search, tuning.search_forests_at_random),
-            },
-        ]
-
-    def judge(self) -> DataFrame:
-        """Write the evaluation tables from the stored predictions, and return the leaderboard."""
-        target = self._target
-        scored = target.replace("scored_rows", target.read("predictions/*"))
-        reports = metrics.confusion_counts, metrics.per_class_report, metrics.roc_points
-        board, *_ = in_parallel(
-            target.spark,
-            lambda: publish_leaderboard(metrics.leaderboard(scored), target),
-            *(partial(target.replace, report.__name__, report(scored)) for report in reports),
-        )
-        searched = board.where(F.col(MODEL).isin(*_SEARCHES)).orderBy(F.desc("roc_auc"), F.desc(MODEL)).first()[MODEL]
-        explained = "decision_tree", "regularized_boosting", "leafwise_boosting", searched
-        target.replace("feature_importance", reduce(DataFrame.union, (target.read(f"importance/{name}") for name in explained)))
-        return board
-
-    def _vote_with_best_k(self, name: str) -> None:
-        self._keep_predictions(name, classifiers.nearest_neighbor_vote(self._data, self._winner("knn_k_sweep").k))
-
-    def _grow_to_best_depth(self, chosen: ForestSettings, name: str) -> None:
-        tuned = replace(chosen, max_depth=self._winner("tree_depth_sweep").max_depth)
-        self._keep_tree_fit(name, classifiers.forest(self._data, tuned))
-
-    def _search(self, search: Callable[[TrainingData], tuning.Search], name: str) -> None:
-        results, winner = search(self._data)
-        self._target.replace(f"tuning/{name}", results)
-        self._keep_tree_fit(name, winner)
-
-    def _winner(self, sweep: str) -> Row:
-        return self._target.read(f"tuning/{sweep}").where("is_best").first()
-
-    def _keep_tree_fit(self, name: str, fit: classifiers.TreeFit) -> None:
-        self._keep_predictions(name, fit.predictions)
-        self._target.replace(f"importance/{name}", importance_table(self._target.spark, {name: fit.importance()}))
-
-    def _keep_predictions(self, name: str, rows: DataFrame) -> None:
-        added = {MODEL: F.lit(name), FOLD: F.lit(TEST_FOLD)} | ({} if "score" in rows.columns else {"score": F.lit(None)})
-        self._target.replace(f"predictions/{name}", conform(rows.withColumns(added), SCORED_ROW))
+    output, data = Target(spark, target), training_data(spark, source)
+    stages, input_version = Stages(output), files.version(spark, files.table_path(source, "model_inputs"))
+
+    def run_stage(name: str, fit: Callable[[TrainingData], Outcome]) -> None:
+        stages.ensure(name, input_version, lambda: _store(name, fit(data), output))
+
+    def run_chain(chain: Chain) -> None:
+        for name, fit in chain.items():
+            run_stage(name, fit)
+
+    in_parallel(spark, *(partial(run_chain, chain) for chain in _chains(output)))
+    return _evaluate(output)
+
+
+def _chains(target: Target) -> list[Chain]:
+    """The stages by name, in chains that are independent of one another."""
+
+    def winner(sweep: str) -> Row:
+        return target.read(f"tuning/{sweep}").where("is_best").first()
+
+    def with_best_k(data: TrainingData) -> DataFrame:
+        return classifiers.nearest_neighbor_vote(data, winner("knn_k_sweep").k)
+
+    def with_best_depth(chosen: ForestSettings, data: TrainingData) -> TreeFit:
+        return classifiers.forest(data, replace(chosen, max_depth=winner("tree_depth_sweep").max_depth))
+
+    return [
+        {"stacked_ensemble": ensembles.stack},
+        {"gaussian_nb": classifiers.naive_bayes, "cascade_classifier": ensembles.cascade},
+        {"leafwise_boosting": classifiers.leafwise_boosting},
+        {"regularized_boosting": classifiers.regularized_boosting, "adaboost": partial(run_adaboost, target=target)},
+        {
+            "gradient_boosting": partial(classifiers.gradient_boosting, chosen=settings.GRADIENT_BOOSTING),
+            "stochastic_boosting": partial(classifiers.gradient_boosting, chosen=settings.STOCHASTIC_BOOSTING),
+        },
+        {"svm_c_sweep": tuning.sweep_svm_penalty, "rbf_svm": classifiers.support_vector_machine},
+        {"knn_k_sweep": tuning.sweep_neighbor_count, "knn_scores": with_best_k},
+        {
+            "tree_depth_sweep": tuning.sweep_tree_depth,
+            "decision_tree": partial(with_best_depth, settings.DECISION_TREE),
+            "bagged_trees": partial(with_best_depth, settings.BAGGED_TREES),
+        },
+        {"forest_grid_search": tuning.search_forest_grid, "forest_random_search": tuning.search_forests_at_random},
+    ]
+
+
+def _store(name: str, outcome: Outcome, target: Target) -> None:
+    match outcome:
+        case tuning.Search(results, winner):
+            _store(name, results, target)
+            _store(name, winner, target)
+        case TreeFit(predictions, importance):
+            _store(name, predictions, target)
+            target.replace(f"importance/{name}", importance_table(target.spark, {name: importance()}))
+        case results if "cv_auc" in results.columns:
+            target.replace(f"tuning/{name}", results)
+        case predictions:
+            score = F.col("score") if "score" in predictions.columns else F.lit(None)
+            logged = predictions.withColumns({MODEL: F.lit(name), FOLD: F.lit(TEST_FOLD), "score": score})
+            target.replace(f"predictions/{name}", conform(logged, SCORED_ROW))
+
+
+def _evaluate(target: Target) -> DataFrame:
+    """Write the evaluation tables from the stored predictions, and return the leaderboard."""
+    scored = target.replace("scored_rows", _read_all(target, "predictions"))
+    reports = metrics.confusion_counts, metrics.per_class_report, metrics.roc_points
+    board, *_ = in_parallel(
+        target.spark,
+        partial(publish_leaderboard, metrics.leaderboard(scored), target),
+        *(partial(target.replace, report.__name__, report(scored)) for report in reports),
+    )
+    better_search = board.where(F.col(MODEL).isin(*_SEARCHES)).orderBy(F.desc("roc_auc"), F.desc(MODEL)).first()
+    is_explained = F.col(MODEL).isin(*_ALWAYS_EXPLAINED, better_search[MODEL])
+    target.replace("feature_importance", _read_all(target, "importance").where(is_explained))
+    return board
+
+
+def _read_all(target: Target, folder: str) -> DataFrame:
+    names = files.list_names(target.spark, f"{target.folder}/{folder}")
+    return target.spark.read.parquet(*(f"{target.folder}/{folder}/{name}" for name in names))

@@ -26,7 +26,9 @@ from ebbwatch.sources.tables import SHEET_TABLES, Target, read_sheets
 
 
 @job
-def churn_end_to_end(spark: SparkSession, source: str, target: str | None = None, stage: str | None = None) -> DataFrame:
+def churn_end_to_end(
+    spark: SparkSession, source: str, target: str | None = None, stage: str | None = None
+) -> DataFrame:
     """Load the sheets, build features and the training set, fit the recommended model and score everyone.
 
     Each stage works on the stored output of the one before. A rerun with the same target resumes at the
@@ -67,10 +69,10 @@ def _score(target: Target) -> None:
     store = target.read("feature_store").select(ID, "monetary", "rfm_segment", LABEL)
     stored = target.replace("churn_scores", store.join(scored, ID).selectExpr("*", "int(score > 0.5) AS prediction"))
 
-    judged = splits.test_rows(stored).where("score IS NOT NULL").withColumn(MODEL, F.lit("stochastic_boosting"))
+    tested = splits.test_rows(stored).where("score IS NOT NULL").withColumn(MODEL, F.lit("stochastic_boosting"))
     found = target.report(
         "churn_scores",
-        test_metrics=target.replace("test_metrics", metrics.leaderboard(judged).drop("place")),
+        test_metrics=target.replace("test_metrics", metrics.leaderboard(tested).drop("place")),
         scored_rows=stored.groupBy().count(),
         store_rows=store.groupBy().count(),
     )

@@ -77,7 +77,9 @@ def distributor_features(spark: SparkSession, source: str, target: str | None =
 
 
 @job
-def feature_store(spark: SparkSession, source: str, target: str | None = None, view: str = "feature_store") -> DataFrame:
+def feature_store(
+    spark: SparkSession, source: str, target: str | None = None, view: str = "feature_store"
+) -> DataFrame:
     """Add quintile scores and a segment to the features, store the result and publish it as a view.
 
     A plain view name lasts for the session; one like `churn.feature_store` goes into the catalog.

@@ -63,9 +63,8 @@ def weekly_churn_forecast(spark: SparkSession, source: str) -> DataFrame:
     """
     sales = read_sales(spark, source)
     past, active = _past_and_active(sales, features.snapshot_of(sales))
-    train, test = (
-        conform(rows.withColumn(SPLIT, F.lit(split)), MODEL_INPUT) for rows, split in ((past, "train"), (active, "test"))
-    )
+    train = conform(past.withColumn(SPLIT, F.lit("train")), MODEL_INPUT)
+    test = conform(active.withColumn(SPLIT, F.lit("test")), MODEL_INPUT)
     scores = classifiers.forest(TrainingData(train.union(test)), settings.RANDOM_FOREST).predictions
     scored = active.join(scores.select(ID, "score"), ID, "left")
     return reports.churn_forecast(scored, read_table(spark, source, "distributors"))

@@ -13,5 +13,6 @@ WITH ranked AS (
     FROM (SELECT DISTINCT model_name FROM scored_rows) LEFT JOIN folds USING (model_name)
     GROUP BY model_name
 )
-SELECT *, cv_auc IS NOT NULL AND row_number() OVER (ORDER BY round(cv_auc, 9) DESC NULLS LAST, model_name) = 1 AS is_best
+SELECT *,
+       cv_auc IS NOT NULL AND row_number() OVER (ORDER BY round(cv_auc, 9) DESC NULLS LAST, model_name) = 1 AS is_best
 FROM models

@@ -5,7 +5,8 @@ WITH judged AS (
         WHEN coalesce(quantity, 0) <= 0 THEN 3
         WHEN coalesce(unit_price, 0) <= 0 OR NOT isfinite(unit_price) THEN 4
         WHEN row_number() OVER (
-            PARTITION BY invoice_no, stock_code, description, quantity, invoice_date, unit_price, distributor_id, country
+            PARTITION BY invoice_no, stock_code, description, quantity, invoice_date, unit_price,
+                         distributor_id, country
         ) > 1 THEN 5
         ELSE 6
     END AS removed_at

@@ -9,4 +9,5 @@ WITH plain AS (
     WHERE split_name = 'train'
     GROUP BY feature
 )
-SELECT distributor_id, split_name, churned, feature, (value - mean) / deviation AS z FROM plain JOIN scaler USING (feature)
+SELECT distributor_id, split_name, churned, feature, (value - mean) / deviation AS z
+FROM plain JOIN scaler USING (feature)

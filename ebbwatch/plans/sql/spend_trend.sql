@@ -2,7 +2,8 @@ WITH periods AS (
     SELECT distributor_id,
            coalesce(sum(order_value) FILTER (age <= 90), 0)::DECIMAL(18, 2) AS spend_last_90d,
            coalesce(sum(order_value) FILTER (age BETWEEN 91 AND 180), 0)::DECIMAL(18, 2) AS spend_prev_90d,
-           ((spend_last_90d - spend_prev_90d) * 100)::HUGEINT AS change, nullif(spend_prev_90d * 100, 0)::HUGEINT AS base
+           ((spend_last_90d - spend_prev_90d) * 100)::HUGEINT AS change,
+           nullif(spend_prev_90d * 100, 0)::HUGEINT AS base
     FROM aged_orders
     GROUP BY distributor_id
 )

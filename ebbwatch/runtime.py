@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import tempfile
 import threading
@@ -102,6 +103,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Spark frees a shuffle's disk space only once its plan has been garbage collected on both sides."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

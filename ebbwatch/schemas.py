@@ -176,4 +176,5 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows of settings or fitted parameters. Passed as Arrow, they need no Python worker to be read."""
     rows = list(rows)
-    return spark.createDataFrame(pa.table({name: [row[at] for row in rows] for at, name in enumerate(schema)}), ddl(schema))
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(schema)}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))

@@ -96,6 +96,8 @@ class BatchTables:
 
     def written(self, table: str) -> DataFrame:
         """The rows of all partitions in force, superseded ones too, each with its `batch_no`."""
+        if table not in self:
+            raise LookupError(f"no batch has written {table} in {self._folder} yet")
         reader = self._spark.read.schema(f"{self._tables[table]['columns']}, {BATCH_NO} int")
         paths = (self._partition_path(table, batch_no) for batch_no in self._partitions(table))
         return reader.option("basePath", files.table_path(self._folder, table)).parquet(*paths)

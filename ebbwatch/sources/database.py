@@ -32,8 +32,11 @@ class Database:
 
         A single-process session that names none gets a new in-memory one, which is enough for a trial run.
         """
-        settings = spark.conf.getAll.items()
-        options = {name.removeprefix(SETTINGS_PREFIX): text for name, text in settings if name.startswith(SETTINGS_PREFIX)}
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
         if url:
             options["url"] = url
         if "url" not in options:

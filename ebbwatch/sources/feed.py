@@ -32,7 +32,8 @@ def parse_feed(records: DataFrame) -> DataFrame:
         "invoice_date": parse_ledger_time(F.col("invoice_date")),
         "unit_price": F.when(price.rlike(_NUMBER), price.try_cast("double")),
     }
-    converted = _computed_once(texts, "line", F.struct(*(typed.get(name, F.col(name)).alias(name) for name in RAW_LINE)))
+    line = F.struct(*(typed.get(name, F.col(name)).alias(name) for name in RAW_LINE))
+    converted = _computed_once(texts, "line", line)
 
     is_whole = F.expr(f"size(fields) = {len(RAW_LINE)} AND array_join(fields, ',') = payload")
     is_misspelt = F.expr(" OR ".join(f"({name} IS NOT NULL AND line.{name} IS NULL)" for name in typed))

@@ -96,6 +96,8 @@ class Target:
         return findings
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> DataFrame:
+        if name in self.batch_tables():
+            raise ValueError(f"{self.folder} keeps {name} in batches; replace it in a target of its own")
         path = files.table_path(self.folder, name)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -26,7 +26,9 @@ from ebbwatch.streaming.arrivals import read_arrivals, run_stream
 
 
 @job
-def stream_feed_load(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_feed_load(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Parse, clean and deduplicate the arriving feed into a line table, quarantining what does not fit."""
     output = Target(spark, target)
     parsed = feed.parse_feed(read_arrivals(source, "line_feed", output))
@@ -36,7 +38,9 @@ def stream_feed_load(spark: SparkSession, source: str, target: str | None = None
 
 
 @job
-def stream_order_summary(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_order_summary(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the order summary current as lines arrive, late ones included."""
     output = Target(spark, target)
     sales = orders.as_sales(read_arrivals(source, "order_lines", output))
@@ -60,11 +64,14 @@ def stream_distributor_upsert(
     # Repeated lines cannot change which invoices there are, so those need no second state of all lines.
     invoices = cleaning.fitting_lines(cleaning.tidy_text(cleaning.keep_sales(raw)))
     trade = dimension.trade_by_country(cleaning.fitting_lines(cleaning.clean_lines(raw)), invoices)
-    return run_stream("distributors", trade, output, _store_trade, every).read("distributors").select(*DISTRIBUTOR_TRADE)
+    tables = run_stream("distributors", trade, output, _store_trade, every)
+    return tables.read("distributors").select(*DISTRIBUTOR_TRADE)
 
 
 @job
-def stream_lapse_alerts(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_lapse_alerts(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep an alert for every 90 days that a distributor passed without an order, and log each change."""
     output = Target(spark, target)
     histories = lapses.order_histories(orders.as_sales(read_arrivals(source, "order_lines", output)))
@@ -72,7 +79,9 @@ def stream_lapse_alerts(spark: SparkSession, source: str, target: str | None = N
 
 
 @job
-def stream_risk_flags(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_risk_flags(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Flag each arriving distributor profile by a naive Bayes model that is fitted once and then reloaded."""
     output = Target(spark, target)
     if output.load_document("risk_model") is None:

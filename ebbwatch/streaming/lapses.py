@@ -16,7 +16,8 @@ def order_histories(sales: DataFrame) -> DataFrame:
 
     The state is a distributor's distinct days, which the calendar bounds however many lines they have.
     """
-    days = sales.where("order_date IS NOT NULL").groupBy(ID).agg(F.sort_array(F.collect_set("order_date")).alias("days"))
+    dated = sales.where("order_date IS NOT NULL")
+    days = dated.groupBy(ID).agg(F.sort_array(F.collect_set("order_date")).alias("days"))
     pauses = "transform(days, (day, at) -> named_struct('last_order_date', day, 'returned_on', get(days, at + 1)))"
     lapses = f"filter({pauses}, pause -> datediff(pause.returned_on, pause.last_order_date) > {CHURN_DAYS})"
     return days.selectExpr(ID, "element_at(days, -1) AS order_date", f"{lapses} AS lapses")

@@ -48,7 +48,8 @@ def test_features_at_the_edges_of_periods_and_days(spark, source, target):
 def test_segments_divide_all_score_triples(spark):
     triples = spark.createDataFrame(list(product(range(1, 6), repeat=3)), "r_score int, f_score int, m_score int")
     sizes = Counter(name for (name,) in triples.select(segment_name()).collect())
-    assert sizes == {"Champions": 8, "Loyal": 37, "New Distributor": 20, "At Risk": 30, "Lost": 8, "Needs Attention": 22}
+    expected = {"Champions": 8, "Loyal": 37, "New Distributor": 20, "At Risk": 30, "Lost": 8, "Needs Attention": 22}
+    assert sizes == expected
 
 
 @pytest.mark.parametrize("view", ["store_view", "churn.store_view"])
@@ -106,8 +107,8 @@ def test_estimated_scores_keep_ties_together_and_stay_near_the_exact_ones(spark,
 
 
 def test_estimated_distinct_counts_are_exact_when_small_and_close_when_large(spark, odd, source):
-    exact = defined("distributor_features", odd).select(["distributor_id", "frequency", "unique_skus", "product_categories"])
-    assert_same_rows(features.approx_distinct_features(spark, odd).drop("line_count"), exact)
+    estimated = features.approx_distinct_features(spark, odd).drop("line_count")
+    assert_same_rows(estimated, defined("distributor_features", odd).select(estimated.columns))
 
     write_sales(source, [("A", str(number), f"x{number // 2}", "2011-01-01", 1) for number in range(40_000)])
     [(_, lines, invoices, products, categories)] = tuples(features.approx_distinct_features(spark, source))

@@ -51,10 +51,10 @@ def test_a_missing_column_fails_the_load(spark, source, target):
 
 
 def test_revenue_is_summed_from_prices_as_they_print(spark, source):
-    prices = {"below": 0.004999999999999999, "tie": 0.005, "large": 1234567890123456.0, "too large": 1e16, "tiny": 5e-324}
+    prices = {"below": 0.004999999999999999, "tie": 0.005, "large": 1234567890123456.0, "huge": 1e16, "tiny": 5e-324}
     write_sheets(source, [("1", "P", "Pen", 1, NOON, price, buyer, None) for buyer, price in prices.items()])
     revenue = dict(tuples(loading.distributor_dimension(spark, source).select("distributor_id", "total_revenue")))
-    assert revenue == {"below": 0, "tie": Decimal("0.01"), "large": 1234567890123456, "too large": None, "tiny": 0}
+    assert revenue == {"below": 0, "tie": Decimal("0.01"), "large": 1234567890123456, "huge": None, "tiny": 0}
 
 
 @pytest.mark.parametrize("tables", ["small", "odd"])

@@ -37,7 +37,8 @@ def test_the_comparison_resumes_and_writes_every_table(spark, odd, target, few_t
         model_comparison(spark, odd, target)
     finished = stage_records(target)
     board = model_comparison(spark, odd, target)
-    assert {name for name, _ in stage_records(target).items() - finished.items()} == {"cascade_classifier", "knn_scores"}
+    rerun = {name for name, _ in stage_records(target).items() - finished.items()}
+    assert rerun == {"cascade_classifier", "knn_scores"}
 
     assert_same_rows(board.drop("test_rows"), defined("model_leaderboard", scored_rows=read(target, "scored_rows")))
     [export] = Path(target, "leaderboard.csv").glob("part-*.csv")
@@ -101,8 +102,9 @@ def test_a_resumed_pipeline_equals_an_unbroken_one(spark, odd, target, few_trees
 def test_daily_scores_come_from_the_past_and_replace_only_their_day(spark, small, source, target):
     [(today,)] = tuples(defined("load_audit", small).select(["snapshot_date"]))
     earlier = sql(f"SELECT * FROM order_lines WHERE invoice_date < DATE '{today}' - 90", small)
+    as_doubles = dict.fromkeys(MODEL_FEATURES, float)
     past, store = (
-        defined("feature_store", order_lines=lines).to_pandas().set_index(ID).astype(dict.fromkeys(MODEL_FEATURES, float))
+        defined("feature_store", order_lines=lines).to_pandas().set_index(ID).astype(as_doubles)
         for lines in (earlier, read(small, "order_lines"))
     )
     past = past.assign(split_name="train", churned=store.churned)

@@ -7,11 +7,11 @@ from ebbwatch.plans.classifiers import training_data
 from ebbwatch.schemas import MODEL_FEATURES
 from tests.helpers import by_id, pairwise_auc
 
+FORESTS = ("decision_tree", "bagged_trees", "random_forest")
+BOOSTERS = ("adaboost", "stochastic_boosting", "regularized_boosting", "leafwise_boosting")
 
-@pytest.mark.parametrize(
-    "name",
-    ["rbf_svm", "decision_tree", "bagged_trees", "random_forest", "adaboost", "stochastic_boosting", "regularized_boosting"],
-)
+
+@pytest.mark.parametrize("name", ["rbf_svm", *FORESTS, *BOOSTERS])
 def test_the_model_beats_every_single_feature(spark, medium, name):
     test, scored = by_id(training_data(spark, medium).test), by_id(all_jobs()[name](spark, medium))
     single = max(abs(pairwise_auc(test.churned, test[feature]) - 0.5) + 0.5 for feature in MODEL_FEATURES)

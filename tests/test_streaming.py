@@ -58,9 +58,8 @@ def test_alerts_are_raised_closed_corrected_and_withdrawn(spark, source, target)
         rows = [(0, "1", buyer, "P", "", 1, datetime.fromisoformat(day), Decimal(1), None) for buyer, day in sales]
         alerts = jobs.stream_lapse_alerts(spark, write(source, "order_lines", rows, sales[0][1]), target)
         assert_same_rows(alerts, defined("stream_lapse_alerts", order_lines=read(source, "order_lines")))
-        events = BatchTables(spark, target).written("alert_events").collect()
-        newest = max(event.batch_no for event in events)
-        return sorted((row.distributor_id, str(row.last_order_date), row.event) for row in events if row.batch_no == newest)
+        events = BatchTables(spark, target).latest("alert_events").collect()
+        return sorted((row.distributor_id, str(row.last_order_date), row.event) for row in events)
 
     assert events_after(("A", "2011-01-01"), ("B", "2011-05-01")) == [("A", "2011-01-01", "raised")]
     assert events_after(("A", "2011-06-01")) == [("A", "2011-01-01", "closed")]
