@@ -38,9 +38,9 @@ UPDATES_PER_CHECKPOINT = 10
 _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # Over TCP, a Python worker waits 40 ms for the end of an input that does not fill one 64 KB segment, which
-# doubles the time of a pass. Tasks with fewer rows than this therefore carry some ballast.
-_ROWS_PER_SEGMENT = 2_000
-_BALLAST = bytes(70_000)
+# doubles the time of a pass. The input of very small tasks is therefore topped up with ballast.
+_MIN_INPUT_BYTES = 90_000
+_BYTES_PER_ROW = 34
 
 
 @dataclass(frozen=True)
@@ -77,17 +77,21 @@ class Blocks:
         self,
         rows: DataFrame,
         features: Sequence[str],
-        rows_per_task: int,
+        overhead_rows: float,
         encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
         seed: int = SEED,
     ):
-        """`rows_per_task` rows make a further task worth its overhead. `encode` turns features into `values`."""
+        """`encode` turns the features into `values`.
+
+        A pass spends as long on `overhead_rows` rows as on starting a task. With fewer rows per task the work
+        shrinks but the overhead grows, and their sum is least at the square root below.
+        """
         self.spark = rows.sparkSession
         ship_package(self.spark)
         self.row_count = rows.count()
-        worthwhile = min(core_count(self.spark), math.ceil(self.row_count / rows_per_task))
-        tasks = max(2, worthwhile, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
-        self._tasks, self._ballast = tasks, _BALLAST if self.row_count < tasks * _ROWS_PER_SEGMENT else b""
+        worthwhile = min(core_count(self.spark), math.ceil(math.sqrt(self.row_count / overhead_rows)))
+        self._tasks = tasks = max(2, worthwhile, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
+        self._ballast = bytes(max(_MIN_INPUT_BYTES - self.row_count // tasks * _BYTES_PER_ROW, 0))
 
         fold = F.col(FOLD) if FOLD in rows.columns else F.lit(0)
         columns = ID, draw("rows", seed).alias("key"), F.col(LABEL).cast("tinyint"), fold.cast("tinyint").alias(FOLD)
@@ -108,10 +112,10 @@ class Blocks:
         """The sum of a summary over all blocks, merged in stages on the executors if there are many."""
         blocks, add_up = self._cached[-1], partial(_add_up, summarize, self._ballast)
         if self._tasks <= RESULTS_PER_MERGE:
-            summed = sum(blocks.context.runJob(blocks, add_up, range(self._tasks)))
+            summed = sum(map(_unpacked, blocks.context.runJob(blocks, add_up, range(self._tasks))))
         else:
             depth = math.ceil(math.log(self._tasks, RESULTS_PER_MERGE))
-            summed = blocks.mapPartitions(add_up).treeReduce(operator.add, depth)
+            summed = blocks.mapPartitions(add_up).map(_unpacked).treeReduce(operator.add, depth)
         self._release(keep=1)
         return summed
 
@@ -179,9 +183,15 @@ def summable(values: np.ndarray, bits: int) -> np.ndarray:
     return np.rint(values * 2.0**bits) * 2.0**-bits
 
 
-def _add_up(summarize: Callable[[Any], np.ndarray], _ballast: bytes, blocks: Iterable) -> list[np.ndarray]:
+def _add_up(summarize: Callable, _ballast: bytes, blocks: Iterable) -> Iterator[tuple[bytes, int]]:
+    """One task's sum, compressed: most cells of a histogram are empty."""
     _freeze_imports(len(sys.modules))
-    return [sum(map(summarize, blocks))]
+    summed = pickle.dumps(sum(map(summarize, blocks)))
+    yield pa.compress(summed, "zstd", asbytes=True), len(summed)
+
+
+def _unpacked(compressed: tuple[bytes, int]) -> np.ndarray:
+    return pickle.loads(pa.decompress(*compressed, codec="zstd"))
 
 
 @cache
@@ -196,7 +206,7 @@ def _read_blocks(features: Sequence[str], encode: Callable, batches: Iterator[pa
     for batch in batches:
         keys, labels, folds = (batch[name].to_numpy() for name in ("key", LABEL, FOLD))
         values = encode(matrix(batch[name] for name in features))
-        parts.append(Block(batch[ID], keys.view(np.uint64), labels, folds, values))
+        parts.append(Block(batch[ID], keys.astype(np.uint32), labels, folds, values))
         if sum(map(len, parts)) >= ROWS_PER_BLOCK:
             yield Block.concatenate(parts)
             parts = []

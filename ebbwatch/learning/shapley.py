@@ -7,7 +7,6 @@ on which of its path's features a row satisfies, so it is tabulated once and loo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -19,66 +18,70 @@ from ebbwatch.learning.trees import BoostedTrees, Tree
 from ebbwatch.schemas import MODEL_FEATURES
 
 
-class _Turn(NamedTuple):
-    """One step of a path: the split by its position, the side taken, and the share of rows that took it."""
+class _Demand(NamedTuple):
+    """What a path asks of one feature: its splits and their answers, as bits, and the share of rows that comply."""
 
-    split_no: int
-    goes_left: bool
-    share: float
+    asked: int = 0
+    expected: int = 0
+    share: float = 1.0
 
 
-class _Leaf(NamedTuple):
-    """A leaf's turns by feature. `table` has a line per such feature and a column per subset satisfied."""
+class _Leaf:
+    """`table` has a line per feature on the leaf's path and a column per subset of them that a row satisfies."""
 
-    turns: dict[int, list[_Turn]]
-    table: np.ndarray
+    def __init__(self, value: float, demands: dict[int, _Demand]):
+        self.features = list(demands)
+        self.asked = np.array([demand.asked for demand in demands.values()], np.intp)
+        self.expected = np.array([demand.expected for demand in demands.values()], np.intp)
+        shares = np.array([demand.share for demand in demands.values()])
+        self.mean_output = float(value * shares.prod())
+        self.table = value * _unit_table(shares)
 
 
 class Explainer:
     """`base_value` plus a row's contributions is the row's margin."""
 
     def __init__(self, model: BoostedTrees):
-        self.base_value = 0.0
-        self._trees: list[tuple[Tree, list[_Leaf]]] = []
-        for tree in model.trees:
-            leaves = []
-            for value, turns in _paths(tree):
-                shares = np.array([math.prod(turn.share for turn in same) for same in turns.values()])
-                self.base_value += float(value * shares.prod())
-                leaves.append(_Leaf(turns, value * _unit_table(shares)))
-            self._trees.append((tree, leaves))
+        self._trees = [(tree, _leaves(tree)) for tree in model.trees]
+        self.base_value = math.fsum(leaf.mean_output for _, leaves in self._trees for leaf in leaves)
 
     def contributions(self) -> Column:
         """An array with each feature's contribution in log-odds, in the order of the model features."""
         return matrix_udf(self.explain, MODEL_FEATURES, "array<double>")
 
     def explain(self, features: np.ndarray) -> np.ndarray:
-        totals = np.zeros(features.shape)
+        """Rows that answer all of a tree's splits alike get the same from it, so it explains one of each kind."""
+        totals = np.zeros(features.shape[::-1])
         for tree, leaves in self._trees:
-            goes_left = [features[split.feature] <= split.threshold for split in tree.splits]
-            sides = [(~left, left) for left in goes_left]
-            for leaf in leaves:
-                subset = np.zeros(features.shape[1], np.min_scalar_type(leaf.table.shape[1]))
-                for turns in reversed(leaf.turns.values()):
-                    subset += subset + math.prod((sides[no][side] for no, side, _ in turns), start=np.True_)
-                subset = subset.astype(np.intp)
-                for feature, line in zip(leaf.turns, leaf.table):
-                    totals[feature] += line.take(subset)
-        return totals
-
-
-def _paths(tree: Tree) -> Iterator[tuple[float, dict[int, list[_Turn]]]]:
-    """Every leaf's value and the turns that lead to it, by feature."""
+            answers = np.zeros(len(totals), np.min_scalar_type(2 ** len(tree.splits) - 1))
+            for split in reversed(tree.splits):
+                answers += answers + (features[split.feature] <= split.threshold)
+            kinds, _, kind_of_row = np.unique(answers, return_index=True, return_inverse=True)
+            totals += _look_up(leaves, kinds.astype(np.intp)).take(kind_of_row, axis=0)
+        return totals.T
+
+
+def _look_up(leaves: list[_Leaf], answers: np.ndarray) -> np.ndarray:
+    """A line of contributions for each set of answers, in which bit `k` says that split `k` leads left."""
+    contributions = np.zeros((len(MODEL_FEATURES), len(answers)))
+    for leaf in leaves:
+        is_satisfied = answers & leaf.asked[:, None] == leaf.expected[:, None]
+        contributions[leaf.features] += leaf.table[:, 2 ** np.arange(len(leaf.features)) @ is_satisfied]
+    return contributions.T.copy()
+
+
+def _leaves(tree: Tree) -> list[_Leaf]:
     rows = np.array(tree.rows, float)
     for no, split in reversed(list(enumerate(tree.splits))):
         rows[split.node] = rows[2 * no + 1] + rows[2 * no + 2]
     ends = {0: {}}
     for no, split in enumerate(tree.splits):
-        before = ends.pop(split.node)
-        for child, goes_left in ((2 * no + 1, True), (2 * no + 2, False)):
-            turn = _Turn(no, goes_left, float(rows[child] / rows[split.node]))
-            ends[child] = before | {split.feature: [*before.get(split.feature, []), turn]}
-    return ((tree.values[leaf], turns) for leaf, turns in ends.items())
+        demands = ends.pop(split.node)
+        asked, expected, share = demands.get(split.feature, _Demand())
+        for child, answer in ((2 * no + 1, 1), (2 * no + 2, 0)):
+            demand = _Demand(asked | 1 << no, expected | answer << no, share * rows[child] / rows[split.node])
+            ends[child] = demands | {split.feature: demand}
+    return [_Leaf(tree.values[leaf], demands) for leaf, demands in ends.items()]
 
 
 def _unit_table(shares: np.ndarray) -> np.ndarray:

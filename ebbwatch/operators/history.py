@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.features import PERIOD_DAYS, SPEND_COLUMNS, spend_trend, with_recency
+from ebbwatch.operators.features import (
+    PERIOD_DAYS,
+    SPEND_COLUMNS,
+    combine_features,
+    snapshot_of,
+    spend_trend,
+    with_recency,
+)
 from ebbwatch.schemas import FEATURES, ID, LABEL, conform
 
+# The most distributor ids that are broadcast.
+MAX_BROADCAST_BUYERS = 2_000_000
+
 
 def monthly_rfm(sales: DataFrame) -> DataFrame:
     """Recency, frequency, spend and label of every distributor on the first day after each trading month.
@@ -45,7 +55,21 @@ def monthly_rfm(sales: DataFrame) -> DataFrame:
     return history.select("snapshot_date", ID, "recency_days", "frequency", "monetary", LABEL)
 
 
-def advance_features(features: DataFrame, orders: DataFrame, snapshot: Column) -> DataFrame:
+def refresh_features(features: DataFrame, orders: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The features after the orders and products of some buyers have changed.
+
+    Only those buyers are rebuilt, if they are few enough to be picked out by a broadcast. Otherwise everyone
+    is, because a shuffled join by id would put all of a dominant buyer's rows in one task.
+    """
+    snapshot = snapshot_of(orders)
+    if buyers.count() > MAX_BROADCAST_BUYERS:
+        return combine_features(orders, products, snapshot)
+    buyers = F.broadcast(buyers)
+    rebuilt = combine_features(orders.join(buyers, ID, "semi"), products.join(buyers, ID, "semi"), snapshot)
+    return rebuilt.unionByName(_advance_features(features.join(buyers, ID, "anti"), orders, snapshot))
+
+
+def _advance_features(features: DataFrame, orders: DataFrame, snapshot: Column) -> DataFrame:
     """Move the features of distributors without new lines to a later snapshot.
 
     Only recency, the label and the spend periods depend on the day, and those need just the recent orders.

@@ -60,7 +60,8 @@ def churn_end_to_end(
 
 def _train(target: Target) -> None:
     model = classifiers.boosted_model(training_data(target.spark, target.folder), settings.STOCHASTIC_BOOSTING)
-    target.replace("saved_trees", model_table(target.spark, model))
+    saved = target.replace("saved_trees", model_table(target.spark, model))
+    require(saved.count() == settings.STOCHASTIC_BOOSTING.tree_count, "the saved model lacks some of its trees")
 
 
 def _score(target: Target) -> None:

@@ -117,7 +117,6 @@ def _start_features(sales: DataFrame, tables: BatchTables) -> None:
 
 
 def _refresh_features(sales: DataFrame, tables: BatchTables) -> None:
-    """Rebuild the features of the delivery's buyers from stored orders; only move the others to the new day."""
     new_products = materialize(orders.unseen_products(sales, tables.read("order_products")))
     changed = orders.changed_orders(tables.read("order_summary"), sales, new_products)
     in_parallel(
@@ -126,9 +125,7 @@ def _refresh_features(sales: DataFrame, tables: BatchTables) -> None:
         lambda: tables.upsert("order_summary", changed, orders.ORDER_KEY),
     )
 
-    summary, products, before = map(tables.read, ("order_summary", "order_products", "distributor_features"))
-    snapshot, buyers = features.snapshot_of(summary), sales.select(ID).distinct()
-    rebuilt = features.combine_features(summary.join(buyers, ID, "semi"), products.join(buyers, ID, "semi"), snapshot)
-    advanced = history.advance_features(before.join(buyers, ID, "anti"), summary, snapshot)
+    before, summary, products = map(tables.read, ("distributor_features", "order_summary", "order_products"))
+    refreshed = history.refresh_features(before, summary, products, buyers=sales.select(ID).distinct())
     labels = before.select(ID, F.col(LABEL).alias("previous_churned"))
-    tables.replace("distributor_features", rebuilt.unionByName(advanced).join(labels, ID, "left"))
+    tables.replace("distributor_features", refreshed.join(labels, ID, "left"))

@@ -9,13 +9,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.runtime import is_single_process
+from ebbwatch.runtime import is_single_process, spread
 from ebbwatch.schemas import Schema, conform
 
 # Session settings under this prefix, such as `url`, `user` and `password`, become JDBC options.
 SETTINGS_PREFIX = "spark.ebbwatch.jdbc."
 
 ROWS_PER_INSERT = 10_000
+COPY_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,18 @@ class Database:
         writer = rows.write.format("jdbc").options(**self.options, dbtable=table)
         writer.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections).save(mode=mode)
 
+    def copy(self, table: str, rows: DataFrame, split_by: str) -> DataFrame:
+        """Replace a table and return it read back.
+
+        A task that is lost just after its commit inserts its rows twice, so a wrong count means starting over.
+        """
+        for _ in range(COPY_ATTEMPTS):
+            self.write(table, spread(rows))
+            stored = self.read(table, dict(rows.dtypes), split_by)
+            if stored.count() == rows.count():
+                return stored
+        raise RuntimeError(f"after {COPY_ATTEMPTS} attempts, table {table} still does not hold every row once")
+
     def read(self, table: str, columns: Schema, split_by: str | None = None) -> DataFrame:
         """A whole table or view; over all connections if a whole-number column is named to split it by."""
         reader = self.spark.read.format("jdbc").options(**self.options, dbtable=table, fetchsize=ROWS_PER_INSERT)

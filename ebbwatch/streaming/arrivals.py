@@ -28,7 +28,8 @@ def read_arrivals(source: str, table: str, target: Target) -> DataFrame:
         folder = files.table_path(target.folder, f"deliveries/{table}")
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             rows = read_table(spark, source, table)
-            target.replace(f"deliveries/{table}", rows.repartitionByRange(BACKLOG_BATCHES * core_count(spark), rows[0]))
+            per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * core_count(spark)))
+            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
 
     waiting = sum(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))
     limit = MAX_FILES_PER_CORE * core_count(spark)

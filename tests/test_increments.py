@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pytest
 
+from ebbwatch.operators import history
 from ebbwatch.plans.increments import append_feed_lines, distributor_upsert, incremental_feature_refresh
 from ebbwatch.plans.loading import load_audit
 from ebbwatch.sources.batches import BatchTables
@@ -60,11 +61,12 @@ def test_refresh_equals_a_full_rebuild_after_a_stop_and_a_repeat(spark, request,
     assert_same_rows(incremental_feature_refresh(spark, source, target), expected)
 
 
-def test_later_deliveries_need_no_old_lines(spark, odd, tmp_path, target):
+def test_later_deliveries_of_any_size_need_no_old_lines(spark, odd, tmp_path, target, monkeypatch):
     records = odd_tables.feed_rows()
     first, second = ([row for row in records if len(row[2] or "") % 2 == half] for half in (0, 1))
     write(tmp_path / "first", "order_lines", odd_tables.line_rows())
     incremental_feature_refresh(spark, write(tmp_path / "first", "line_feed", first), target)
+    monkeypatch.setattr(history, "MAX_BROADCAST_BUYERS", 1)
     refreshed = incremental_feature_refresh(spark, write(tmp_path / "second", "line_feed", second), target)
 
     lines = all_lines(odd)

@@ -71,3 +71,15 @@ def test_a_database_table_is_replaced_appended_to_and_read_in_parts(spark, odd):
     stored = database.read("distributors", DISTRIBUTOR, split_by="total_orders")
     assert stored.rdd.getNumPartitions() == 3
     assert_same_rows(stored, rows.union(rows))
+
+
+def test_a_copy_starts_over_if_rows_were_inserted_twice(spark, odd, monkeypatch):
+    write_once, repeats = Database.write, [2, 1]
+
+    def write_repeatedly(database, name, rows):
+        for mode in ("overwrite", "append")[: repeats.pop(0)]:
+            write_once(database, name, rows, mode)
+
+    monkeypatch.setattr(Database, "write", write_repeatedly)
+    rows = read_table(spark, odd, "distributors")
+    assert_same_rows(Database.configured(spark).copy("distributors", rows, split_by="total_orders"), rows)
