@@ -162,13 +162,13 @@ def leakage_audit(store: DataFrame) -> DataFrame:
     """How well each numeric column alone separates the churned from the active, in either direction."""
     columns = [F.col(name).cast("double") for name in NUMERIC_COLUMNS if name != LABEL]
     areas = roc_auc(store.unpivot(LABEL, columns, "feature", "score"), ["feature"])
-    judged = areas.selectExpr("feature", "roc_auc", "greatest(roc_auc, 1 - roc_auc) AS separation").withColumns(
+    rated = areas.selectExpr("feature", "roc_auc", "greatest(roc_auc, 1 - roc_auc) AS separation").withColumns(
         {
             "is_model_feature": F.col("feature").isin(*MODEL_FEATURES),
             "is_suspect": F.expr(f"(separation >= {SUSPECT_SEPARATION}) IS TRUE"),
         }
     )
-    return with_place(judged, F.round("separation", COMPARED_PLACES).desc_nulls_last(), F.asc("feature"))
+    return with_place(rated, F.round("separation", COMPARED_PLACES).desc_nulls_last(), F.asc("feature"))
 
 
 def _values_by_status(features: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT CASE
         WHEN distributor_id IS NULL THEN 1
         WHEN invoice_no LIKE 'C%' THEN 2
@@ -16,5 +16,5 @@ SELECT step_no, step_name, count(removed_at) AS rows_in,
        count(*) FILTER (removed_at = step_no) AS rows_removed, count(*) FILTER (removed_at > step_no) AS rows_out
 FROM (VALUES (1, 'anonymous'), (2, 'cancelled'), (3, 'bad_quantity'), (4, 'bad_price'), (5, 'repeated'))
     AS steps(step_no, step_name)
-LEFT JOIN judged ON removed_at >= step_no
+LEFT JOIN marked ON removed_at >= step_no
 GROUP BY ALL

@@ -57,7 +57,7 @@ def test_the_grid_search_refits_its_first_best_candidate(spark, odd, target):
     assert tuple(rows.loc[17, :"tree_count"]) == (20, "sqrt", 5, 200)
     assert list(rows.cv_auc[rows.feature_rule == "sqrt"]) == list(rows.cv_auc[rows.feature_rule == "log2"])
 
-    written = read(target, "predictions/forest_grid_search").to_pandas()
+    written = read(target, "grid_winner_predictions").to_pandas()
     assert list(rows.index[rows.is_best]) == list(rows.test_auc.dropna().index) == [rows.cv_auc.idxmax()]
     assert rows.test_auc.max() == pytest.approx(pairwise_auc(written.churned, written.score))
 
