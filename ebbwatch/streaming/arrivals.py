@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.runtime import core_count
 from ebbwatch.schemas import TABLES, ddl
@@ -17,6 +18,16 @@ from ebbwatch.sources.tables import Target, read_table
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_CORE = 4
 
+# For checkpoints on a `file:` path. There Spark's default way to commit a file starts some twenty shell
+# processes unless Hadoop's native library is installed, while a plain rename is atomic and files have
+# checksums already.
+POSIX_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def read_arrivals(source: str, table: str, target: Target) -> DataFrame:
     """A table's folder as a stream in the declared schema, with files added later included.
@@ -61,9 +72,25 @@ def run_stream(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{target.folder}/checkpoints/{name}")
+    checkpoints = files.qualified(target.spark, f"{target.folder}/checkpoints/{name}")
+    with _defaults(target.spark, POSIX_CHECKPOINT_SETTINGS if checkpoints.startswith("file:") else {}):
+        query = writer.start(checkpointLocation=checkpoints)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return target.batch_tables()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
+    chosen = spark.conf.getAll
+    open_settings = {name: value for name, value in settings.items() if name not in chosen}
+    for name, value in open_settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
