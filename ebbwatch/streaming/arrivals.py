@@ -18,7 +18,7 @@ from ebbwatch.sources.tables import Target, read_table
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_CORE = 4
 
-# For checkpoints on a `file:` path. There Spark's default way to commit a file starts some twenty shell
+# For checkpoints on a `file:` path. There Spark's default way to commit a file starts a string of shell
 # processes unless Hadoop's native library is installed, while a plain rename is atomic and files have
 # checksums already.
 POSIX_CHECKPOINT_SETTINGS = {
