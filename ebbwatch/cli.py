@@ -10,7 +10,7 @@ from datetime import datetime
 from typing import get_args, get_type_hints
 
 from ebbwatch.catalog import Job, all_jobs
-from ebbwatch.runtime import start_session
+from ebbwatch.runtime import size_shuffles, start_session
 
 _PARSERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
@@ -27,7 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ebbwatch").setLevel(logging.INFO)
-    result = jobs[name](start_session(), **settings)
+    spark = start_session()
+    size_shuffles(spark, settings["source"])
+    result = jobs[name](spark, **settings)
     if output:
         result.write.parquet(output)
     else:
@@ -42,6 +44,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         hint = get_type_hints(job)[parameter.name]
         kind, *_ = get_args(hint) or [hint]
         option = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(option, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s")
+        reading = {"action": "store_true"} if kind is bool else {"type": _PARSERS[kind]}
+        command.add_argument(option, **reading, default=parameter.default, help="default: %(default)s")
     command.add_argument("--output", help="new path to write the result to as Parquet, instead of showing it")
     command.add_argument("--show", type=int, default=20, help="rows of the result to show; default: %(default)s")

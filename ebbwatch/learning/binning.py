@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.ranking import with_running_totals
+from ebbwatch.operators.ranking import in_bands
 from ebbwatch.schemas import MODEL_FEATURES
 
 BIN_COUNT = 64
@@ -23,19 +23,15 @@ class Bins:
 
     @classmethod
     def fit(cls, train: DataFrame) -> Bins:
-        """Bins of about equal size, from the exact ranks of all rows and so the same for any partitioning.
-
-        A value goes by the middle of its ranks, which gives a heavily tied one a bin of its own.
-        """
+        """Bins of about equal size, from the exact ranks of all rows and so the same for any partitioning."""
         values = train.select(F.posexplode(F.array(*MODEL_FEATURES)).alias("feature", "value"))
-        ranked = with_running_totals(values.groupBy("feature", "value").count(), ["feature"], F.col("value"), ["count"])
-        bin_no = F.expr(f"(2 * count_so_far - count) * {BIN_COUNT} div (2 * count_total)")
-        ranges = sorted(ranked.groupBy("feature", bin_no).agg(F.min("value"), F.max("value")).collect())
+        bands = in_bands(values, ["feature"], "value", BIN_COUNT)
+        ranges = sorted(bands.select("feature", "lowest", "highest").collect())
         if not ranges:
             raise ValueError("there are no train rows to fit on")
 
         thresholds = [[] for _ in MODEL_FEATURES]
-        for (feature, _, _, below), (next_feature, _, above, _) in zip(ranges, ranges[1:]):
+        for (feature, _, below), (next_feature, above, _) in zip(ranges, ranges[1:]):
             if feature == next_feature:
                 thresholds[feature].append(_between(below, above))
         return cls(thresholds)

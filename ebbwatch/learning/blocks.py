@@ -12,7 +12,7 @@ import operator
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from typing import Any, Self
 
@@ -40,7 +40,7 @@ _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 # Over TCP, a Python worker waits 40 ms for the end of an input that does not fill one 64 KB segment, which
 # doubles the time of a pass. The input of very small tasks is therefore topped up with ballast.
 _MIN_INPUT_BYTES = 90_000
-_BYTES_PER_ROW = 34
+_BYTES_PER_ROW = 25
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,10 @@ class Block:
     def is_fitted(self, held_out: int) -> np.ndarray:
         return (self.folds != held_out) & (self.folds != TEST_FOLD)
 
+    def without_ids(self) -> Block:
+        """The same rows, a third smaller, for passes that only add them up."""
+        return replace(self, ids=pa.nulls(len(self)))
+
     def take(self, rows: np.ndarray) -> Block:
         columns = self.keys, self.labels, self.folds, self.values
         return Block(self.ids.take(rows), *(column.take(rows, axis=-1) for column in columns))
@@ -173,8 +177,9 @@ def matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
 def mix(keys: np.ndarray, salt: int) -> np.ndarray:
     """New random 64-bit numbers from old ones (SplitMix64), so that draws follow rows and not partitions."""
     mixed = keys + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
     return mixed ^ (mixed >> 31)
 
 

@@ -11,23 +11,28 @@ from ebbwatch.schemas import DISTRIBUTOR, DISTRIBUTOR_TRADE, ID, conform
 
 # Wide enough for all 17 digits of a double from a millionth up to the largest total that can be stored.
 _EXACT_PRICE = "try_cast(unit_price AS decimal(38,22))"
+# Nearly all prices are whole cents. Those are added up as integers, without the slow cast above.
+_CENTS = "rint(unit_price * 100)"
+_IS_IN_CENTS = f"unit_price < 1e7 AND {_CENTS} / 100 = unit_price"
 
 
 def trade_by_country(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Running totals per distributor and country, of fixed size each; works on streams too.
 
     `invoices` are any rows that carry the distributors' invoice numbers. They are counted once each, under
-    the null country, because one invoice may go to several. Whole and fractional parts of the revenue are
+    the null country, because one invoice may go to several. The revenue's cents and finer fractions are
     summed apart: together they need more digits than a Spark decimal has.
     """
+    whole_cents = f"try_cast(quantity * floor({_EXACT_PRICE}) * 100 AS bigint)"
+    overflowed = "count(line) > 0 AND (try_sum(cents) IS NULL OR try_sum(fraction) IS NULL)"
     sales = lines.selectExpr(
         ID,
         "country",
         "1 AS line",
         "to_date(invoice_date) AS day",
-        f"quantity * floor({_EXACT_PRICE}) AS whole",
-        f"quantity * ({_EXACT_PRICE} % 1) AS fraction",
-        f"{_EXACT_PRICE} IS NULL AS too_large",
+        f"IF({_IS_IN_CENTS}, quantity * bigint({_CENTS}), {whole_cents}) AS cents",
+        f"IF({_IS_IN_CENTS}, 0, quantity * ({_EXACT_PRICE} % 1)) AS fraction",
+        "cents IS NULL AS too_large",
     )
     orders = invoices.where("invoice_no IS NOT NULL").select(ID, "invoice_no").dropDuplicates()
     events = sales.unionByName(orders.selectExpr(ID, "1 AS invoice"), allowMissingColumns=True)
@@ -36,15 +41,15 @@ def trade_by_country(lines: DataFrame, invoices: DataFrame) -> DataFrame:
         F.count("invoice").alias("invoices"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.sum("whole").alias("whole"),
+        F.try_sum("cents").alias("cents"),
         F.try_sum("fraction").alias("fraction"),
-        F.expr("any(too_large) OR (count(line) > 0 AND try_sum(fraction) IS NULL)").alias("too_large"),
+        F.expr(f"any(too_large) OR ({overflowed})").alias("too_large"),
     )
 
 
 def roll_up_trade(by_country: DataFrame) -> DataFrame:
     """One dimension row per distributor from `trade_by_country`."""
-    revenue = "try_cast(sum(whole) AS decimal(18,0)) + try_cast(try_sum(fraction) AS decimal(18,2))"
+    revenue = "try_sum(cents) * 0.01BD + try_cast(try_sum(fraction) AS decimal(18,2))"
     return by_country.groupBy(ID).agg(
         F.expr("min_by(country, (-lines, country)) FILTER (WHERE country IS NOT NULL)").alias("country"),
         F.min("first_day").alias("first_seen_date"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.labels import CHURN_DAYS, churn_label
 from ebbwatch.functions.numbers import rounded_ratio
 from ebbwatch.operators.orders import order_values
+from ebbwatch.runtime import materialize
 from ebbwatch.schemas import FEATURES, ID, LABEL, conform
 
 PERIOD_DAYS = 90
@@ -33,9 +34,9 @@ RFM_COLUMNS = (
 )
 
 
-def snapshot_text(sales: DataFrame) -> str | None:
+def snapshot_text(sales: DataFrame, dates: str = "order_date") -> str | None:
     """The day after the latest sale or order, in ISO form; None if none is dated."""
-    return sales.selectExpr("CAST(date_add(max(order_date), 1) AS string)").first()[0]
+    return sales.selectExpr(f"CAST(date_add(max({dates}), 1) AS string)").first()[0]
 
 
 def day(text: str | None) -> Column:
@@ -43,8 +44,8 @@ def day(text: str | None) -> Column:
     return F.lit(text).cast("date")
 
 
-def snapshot_of(sales: DataFrame) -> Column:
-    return day(snapshot_text(sales))
+def snapshot_of(sales: DataFrame, dates: str = "order_date") -> Column:
+    return day(snapshot_text(sales, dates))
 
 
 def with_recency(rows: DataFrame, snapshot: Column) -> DataFrame:
@@ -53,17 +54,19 @@ def with_recency(rows: DataFrame, snapshot: Column) -> DataFrame:
     return rows.withColumns({"recency_days": recency, LABEL: churn_label(recency)})
 
 
-def churn_labels(sales: DataFrame, snapshot: Column) -> DataFrame:
-    """Only the label of every distributor."""
-    latest = sales.groupBy(ID).agg(F.max("order_date").alias("last_order_date"))
-    return with_recency(latest, snapshot).select(ID, LABEL)
+def churn_labels(sales: DataFrame) -> DataFrame:
+    """Only the current label of every distributor, computed once for any number of readers."""
+    return _at_snapshot(sales.groupBy(ID).agg(F.max("order_date").alias("last_order_date"))).select(ID, LABEL)
 
 
-def rfm_values(sales: DataFrame, snapshot: Column) -> DataFrame:
-    """Only what the scores and segments rest on: recency, frequency, spend and the label."""
+def rfm_values(sales: DataFrame, snapshot: Column | None = None) -> DataFrame:
+    """Only what the scores and segments rest on: recency, frequency, spend and the label.
+
+    They are computed once for any number of readers, by default as of the day after the latest sale.
+    """
     totals = sales.groupBy(ID).agg(F.count_distinct("invoice_no").alias("frequency"), *_lifetime_totals())
     columns = (ID, "recency_days", "frequency", "monetary", LABEL)
-    return conform(with_recency(totals, snapshot), {name: FEATURES[name] for name in columns})
+    return conform(_at_snapshot(totals, snapshot), {name: FEATURES[name] for name in columns})
 
 
 def rfm_base(orders: DataFrame, snapshot: Column) -> DataFrame:
@@ -141,6 +144,12 @@ def forward_labeled_features(sales: DataFrame, as_of: Column) -> DataFrame:
     return labeled.select(*FEATURES, as_of.alias("as_of"), lapsed.alias("churned_next_90d"))
 
 
+def _at_snapshot(totals: DataFrame, snapshot: Column | None = None) -> DataFrame:
+    """The current snapshot follows from the distributors' totals, which spares the sales a second scan."""
+    totals = materialize(totals)
+    return with_recency(totals, snapshot_of(totals, "last_order_date") if snapshot is None else snapshot)
+
+
 def _category() -> Column:
     return F.substring("product", 1, CATEGORY_WIDTH)
 

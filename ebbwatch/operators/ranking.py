@@ -162,3 +162,16 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Column, count
         totals.append((F.sum(name).over(so_far) + F.zeroifnull(f"_{name}_before")).alias(f"{name}_so_far"))
         totals.append((F.sum(name).over(local) + F.zeroifnull(f"_{name}_outside")).alias(f"{name}_total"))
     return carried.select(*rows.columns, *totals)
+
+
+def in_bands(rows: DataFrame, by: Sequence[str], value: str, bands: int, summed: Sequence[str] = ()) -> DataFrame:
+    """Each group's values in bands of about equal size, from their exact ranks. Equal values stay together.
+
+    A value goes by the middle of its ranks, so a heavily tied one gets a band of its own and leaves others
+    unused. A band has a `band_no` from 1, its `lowest` and `highest` value, a `row_count` and the sums asked for.
+    """
+    sums = [F.sum(name).alias(name) for name in summed]
+    counts = rows.groupBy(*by, value).agg(F.count("*").alias("row_count"), *sums)
+    band_no = F.expr(f"int((2 * row_count_so_far - row_count) * {bands} div (2 * row_count_total)) + 1 AS band_no")
+    figures = F.min(value).alias("lowest"), F.max(value).alias("highest"), F.sum("row_count").alias("row_count")
+    return with_running_totals(counts, by, F.col(value), ["row_count"]).groupBy(*by, band_no).agg(*figures, *sums)

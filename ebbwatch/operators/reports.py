@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.labels import SCORE_COLUMNS, status_name
 from ebbwatch.functions.numbers import clip, percentage, rounded_ratio
 from ebbwatch.operators.metrics import COMPARED_PLACES, roc_auc
-from ebbwatch.operators.ranking import exact_quantiles, with_place
-from ebbwatch.schemas import FEATURE_STORE, ID, LABEL, MODEL_FEATURES
+from ebbwatch.operators.ranking import exact_quantiles, in_bands, with_place
+from ebbwatch.schemas import FEATURE_STORE, FEATURES, ID, LABEL, MODEL_FEATURES
 
 HISTOGRAM_FEATURES = ("recency_days", "frequency", "monetary", "order_gap_std", "spend_trend_pct")
 HISTOGRAM_BINS = 40
@@ -21,6 +21,7 @@ CHARTED_TREND_RANGE = (-2, 5)
 PROFILE_FEATURES = ("recency_days", "frequency", "monetary", "order_gap_std", "unique_skus", "spend_trend_pct")
 
 NUMERIC_COLUMNS = tuple(name for name, kind in FEATURE_STORE.items() if kind != "string")
+SIGNAL_FEATURES = tuple(name for name in NUMERIC_COLUMNS if name in FEATURES and name != LABEL)
 
 # A column that reaches this AUC on its own more likely restates the label than predicts it.
 SUSPECT_SEPARATION = 0.9
@@ -158,6 +159,40 @@ def churn_forecast(scored: DataFrame, distributors: DataFrame) -> DataFrame:
     )
 
 
+def warning_signals(forward_labeled: DataFrame, bands: int) -> DataFrame:
+    """How often the then active distributors went on to lapse, in each band of every feature.
+
+    `lift` is a band's lapse rate over that of all of them, so a band well above 1 is a warning sign.
+    """
+    active = forward_labeled.where(f"{LABEL} = 0").withColumnRenamed("churned_next_90d", "lapsed_count")
+    columns = [F.col(name).cast("double") for name in SIGNAL_FEATURES]
+    values = active.unpivot("lapsed_count", columns, "feature", "value")
+    rate = F.col("lapsed_count") / F.col("row_count")
+    overall_rate = F.expr("sum(lapsed_count) OVER (PARTITION BY feature) / sum(row_count) OVER (PARTITION BY feature)")
+    rated = in_bands(values, ["feature"], "value", bands, ["lapsed_count"]).withColumns(
+        {"lapse_rate_pct": percentage("lapsed_count", "row_count"), "lift": F.try_divide(rate, overall_rate)}
+    )
+    return rated.withColumnRenamed("row_count", "distributor_count")
+
+
+def forecast_review(predictions: DataFrame, bands: int) -> DataFrame:
+    """Expected against actual lapses in each band of scores.
+
+    `caught_pct` is the share of all lapses that visiting this band and the riskier ones would have reached.
+    """
+    outcomes = predictions.selectExpr("score", "score AS expected", f"{LABEL} AS actual_lapses")
+    caught = percentage("sum(actual_lapses) OVER (ORDER BY band_no DESC)", "sum(actual_lapses) OVER ()")
+    return in_bands(outcomes, [], "score", bands, ["expected", "actual_lapses"]).select(
+        "band_no",
+        F.col("lowest").alias("lowest_score"),
+        F.col("highest").alias("highest_score"),
+        F.col("row_count").alias("distributor_count"),
+        F.col("expected").cast("decimal(18,2)").alias("expected_lapses"),
+        "actual_lapses",
+        caught.alias("caught_pct"),
+    )
+
+
 def leakage_audit(store: DataFrame) -> DataFrame:
     """How well each numeric column alone separates the churned from the active, in either direction."""
     columns = [F.col(name).cast("double") for name in NUMERIC_COLUMNS if name != LABEL]

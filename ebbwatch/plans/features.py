@@ -159,5 +159,4 @@ def publish_store(feature_table: DataFrame, target: Target, view: str = "feature
 
 
 def _ranked_values(spark: SparkSession, source: str) -> DataFrame:
-    sales = read_sales(spark, source)
-    return materialize(features.rfm_values(sales, features.snapshot_of(sales)).drop(LABEL))
+    return features.rfm_values(read_sales(spark, source)).drop(LABEL)

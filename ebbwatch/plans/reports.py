@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.catalog import job
 from ebbwatch.operators import cleaning, features, orders, reports, segments
-from ebbwatch.plans.features import current_features, current_store, past_day, read_sales
-from ebbwatch.runtime import cached, in_parallel, materialize
+from ebbwatch.plans.features import current_features, current_store, forward_labeled_features, past_day, read_sales
+from ebbwatch.runtime import in_parallel
 from ebbwatch.sources.tables import Target, read_sheets, read_table
 
 # The item, detail and figure that each report's chart shows.
@@ -30,17 +30,14 @@ _CHARTED = {
 
 @job
 def sheets_to_segment_report(spark: SparkSession, source: str) -> DataFrame:
-    """Go from the raw sheets straight to which segments churn most and what they are worth."""
-    with cached(orders.as_sales(cleaning.loadable_lines(read_sheets(spark, source)))) as sales:
-        feature_table = materialize(features.distributor_features(sales, features.snapshot_of(sales)))
-    return reports.segment_report(segments.feature_store(feature_table))
+    """Go from the raw sheets straight to which segments churn most and what they are worth, in one scan."""
+    return reports.segment_report(_segmented(orders.as_sales(cleaning.loadable_lines(read_sheets(spark, source)))))
 
 
 @job
 def churn_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Count active and churned distributors, with their shares."""
-    sales = read_sales(spark, source)
-    return reports.churn_distribution(features.churn_labels(sales, features.snapshot_of(sales)))
+    return reports.churn_distribution(features.churn_labels(read_sales(spark, source)))
 
 
 @job
@@ -80,6 +77,12 @@ def leakage_audit(spark: SparkSession, source: str) -> DataFrame:
     return reports.leakage_audit(current_store(spark, source))
 
 
+@job
+def early_warning_signals(spark: SparkSession, source: str, as_of: str | None = None, bands: int = 5) -> DataFrame:
+    """Show which ranges of each feature came before a lapse, among those active on a day 90 days ago."""
+    return reports.warning_signals(forward_labeled_features(spark, source, as_of), bands)
+
+
 @job
 def status_profile(spark: SparkSession, source: str) -> DataFrame:
     """Compare active and churned distributors by the mean and exact median of six features."""
@@ -127,8 +130,7 @@ def exploration_report(spark: SparkSession, source: str, target: str | None = No
 
 def _segmented(sales: DataFrame, snapshot: Column | None = None) -> DataFrame:
     """The part of the store that segments need, which spares the gaps and the product counts."""
-    snapshot = features.snapshot_of(sales) if snapshot is None else snapshot
-    return segments.with_segments(materialize(features.rfm_values(sales, snapshot)))
+    return segments.with_segments(features.rfm_values(sales, snapshot))
 
 
 def _charted_figures(name: str, report: DataFrame) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.catalog import job
 from ebbwatch.functions.labels import CHURN_DAYS
 from ebbwatch.learning import classifiers, settings
+from ebbwatch.learning.explanations import with_main_reasons
 from ebbwatch.learning.risk_model import RiskModel
 from ebbwatch.learning.saved_trees import load_model
 from ebbwatch.learning.scoring import probability
 from ebbwatch.learning.training_data import TrainingData
 from ebbwatch.learning.trees import BoostedTrees
-from ebbwatch.operators import features, reports, segments
+from ebbwatch.operators import features, metrics, reports, segments
 from ebbwatch.operators.capping import Caps
-from ebbwatch.plans.features import read_sales
+from ebbwatch.plans.features import current_store, past_day, read_sales
 from ebbwatch.runtime import in_parallel, materialize, spread
-from ebbwatch.schemas import ID, LABEL, MODEL_INPUT, SPLIT, conform
+from ebbwatch.schemas import ID, LABEL, MODEL, MODEL_FEATURES, MODEL_INPUT, SPLIT, conform
 from ebbwatch.sources.tables import Target, read_table
 
 
@@ -63,13 +66,43 @@ def weekly_churn_forecast(spark: SparkSession, source: str) -> DataFrame:
     """
     sales = read_sales(spark, source)
     past, active = _past_and_active(sales, features.snapshot_of(sales))
-    train = conform(past.withColumn(SPLIT, F.lit("train")), MODEL_INPUT)
-    test = conform(active.withColumn(SPLIT, F.lit("test")), MODEL_INPUT)
-    scores = classifiers.forest(TrainingData(train.union(test)), settings.RANDOM_FOREST).predictions
+    scores = classifiers.forest(_across_time(past, active), settings.RANDOM_FOREST).predictions
     scored = active.join(scores.select(ID, "score"), ID, "left")
     return reports.churn_forecast(scored, read_table(spark, source, "distributors"))
 
 
+@job
+def monthly_model_review(spark: SparkSession, source: str, target: str | None = None, bands: int = 10) -> DataFrame:
+    """Test the recommended model as a forecast: fit it on what was known 90 days ago, and see who lapsed since.
+
+    Gives expected against actual lapses by band of scores, and stores the predictions and their metrics.
+    """
+    output, sales = Target(spark, target), read_sales(spark, source)
+    then = past_day(sales, None)
+    known, followed = in_parallel(
+        spark, partial(_labeled_since, sales, F.date_sub(then, CHURN_DAYS)), partial(_labeled_since, sales, then)
+    )
+    forecast = classifiers.gradient_boosting(_across_time(known, followed), settings.STOCHASTIC_BOOSTING)
+    stored = output.replace("review_predictions", forecast.withColumn(MODEL, F.lit("stochastic_boosting")))
+    output.report("monthly_model_review", metrics=metrics.leaderboard(stored).drop("place"))
+    return reports.forecast_review(stored, bands)
+
+
+@job
+def account_risk_briefs(spark: SparkSession, source: str) -> DataFrame:
+    """Brief the sales teams on every active distributor: the stored model's score today, and its main reasons.
+
+    The features come from the latest lines, so nothing has to be prepared or fitted first.
+    """
+    active = current_store(spark, source).where(f"{LABEL} = 0")
+    rows = spread(active.withColumns({name: F.col(name).cast("double") for name in MODEL_FEATURES}))
+    explained = with_main_reasons(rows, load_model(read_table(spark, source, "saved_trees")))
+    located = explained.join(read_table(spark, source, "distributors").select(ID, "country"), ID, "left")
+    return located.select(
+        ID, "country", "rfm_segment", "recency_days", "spend_last_90d", "score", "main_risk", "main_strength"
+    )
+
+
 def rows_and_saved_model(spark: SparkSession, source: str) -> tuple[DataFrame, BoostedTrees]:
     return spread(read_table(spark, source, "model_inputs")), load_model(read_table(spark, source, "saved_trees"))
 
@@ -77,11 +110,25 @@ def rows_and_saved_model(spark: SparkSession, source: str) -> tuple[DataFrame, B
 def _past_and_active(sales: DataFrame, snapshot: Column) -> list[DataFrame]:
     """The features of 90 days ago labelled by what followed, and the store's rows of those active today."""
 
-    def past() -> DataFrame:
-        labeled = materialize(features.forward_labeled_features(sales, F.date_sub(snapshot, CHURN_DAYS)))
-        return segments.with_scores(labeled).withColumn(LABEL, F.col("churned_next_90d"))
-
     def active() -> DataFrame:
         return segments.feature_store(materialize(features.distributor_features(sales, snapshot))).where(f"{LABEL} = 0")
 
-    return in_parallel(sales.sparkSession, past, active)
+    return in_parallel(sales.sparkSession, partial(_labeled_since, sales, F.date_sub(snapshot, CHURN_DAYS)), active)
+
+
+def _labeled_since(sales: DataFrame, as_of: Column) -> DataFrame:
+    """The model features as they stood on a past day, labelled by the 90 days that followed."""
+    labeled = materialize(features.forward_labeled_features(sales, as_of))
+    return segments.with_scores(labeled).withColumn(LABEL, F.col("churned_next_90d"))
+
+
+def _across_time(earlier: DataFrame, later: DataFrame) -> TrainingData:
+    """The earlier active distributors to train on, and the later active ones to score.
+
+    The models do not see recency. Trained on those who had left already, they would expect too many lapses.
+    """
+    train, test = (
+        conform(rows.where(F.col("recency_days") <= CHURN_DAYS).withColumn(SPLIT, F.lit(split_name)), MODEL_INPUT)
+        for rows, split_name in ((earlier, "train"), (later, "test"))
+    )
+    return TrainingData(train.union(test))

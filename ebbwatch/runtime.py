@@ -19,6 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Lines take about six times as much room in a shuffle as in Parquet, so a partition gets some 200 MB.
+SOURCE_BYTES_PER_PARTITION = 32 * 2**20
+# Beyond this, keeping track of a shuffle's blocks costs more than spilling larger partitions does.
+MAX_PARTITIONS = 200_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,6 +52,16 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, source: str) -> None:
+    """Fit the number of shuffle partitions to the source's size, unless the session names a number.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of an aggregation.
+    """
+    if PARTITIONS_SETTING not in spark.conf.getAll:
+        needed = min(files.size(spark, source) // SOURCE_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        spark.conf.set(PARTITIONS_SETTING, max(needed, core_count(spark)))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process, as they do under `local[n]`."""
     return spark.sparkContext.master.partition("[")[0] == "local"

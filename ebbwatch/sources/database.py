@@ -6,8 +6,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from ebbwatch.runtime import is_single_process, spread
 from ebbwatch.schemas import Schema, conform
@@ -56,18 +55,31 @@ class Database:
 
         A task that is lost just after its commit inserts its rows twice, so a wrong count means starting over.
         """
+        row_count = rows.count()
         for _ in range(COPY_ATTEMPTS):
             self.write(table, spread(rows))
-            stored = self.read(table, dict(rows.dtypes), split_by)
-            if stored.count() == rows.count():
-                return stored
+            if self._summary(table, "COUNT(*)") == [row_count]:
+                return self.read(table, dict(rows.dtypes), split_by)
         raise RuntimeError(f"after {COPY_ATTEMPTS} attempts, table {table} still does not hold every row once")
 
     def read(self, table: str, columns: Schema, split_by: str | None = None) -> DataFrame:
         """A whole table or view; over all connections if a whole-number column is named to split it by."""
-        reader = self.spark.read.format("jdbc").options(**self.options, dbtable=table, fetchsize=ROWS_PER_INSERT)
-        reader = reader.option("preferTimestampNTZ", True)
-        low, high = reader.load().agg(F.min(split_by), F.max(split_by)).first() if split_by else (None, None)
-        if low is not None:
-            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        reader = self._reader().options(dbtable=table, fetchsize=ROWS_PER_INSERT, preferTimestampNTZ=True)
+        if split_by:
+            spellings = {name.lower(): name for name in reader.load().columns}
+            column = self._quoted(spellings[split_by.lower()])
+            low, high = self._summary(table, f"MIN({column})", f"MAX({column})")
+            reader = reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
         return conform(reader.load(numPartitions=self.connections), columns)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self.options)
+
+    def _summary(self, table: str, *aggregates: str) -> list:
+        """Computed by the database. Spark would first fetch every row, over a single connection."""
+        figures = ", ".join(f"{aggregate} AS figure_{no}" for no, aggregate in enumerate(aggregates))
+        return list(self._reader().load(query=f"SELECT {figures} FROM {table}").first())
+
+    def _quoted(self, column: str) -> str:
+        quote = "`" if self.options["url"].startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return f"{quote}{column}{quote}"

@@ -35,11 +35,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def version(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is replaced or added to."""
     file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    return f"{qualified(spark, path)}:{size}:{file_system.getFileStatus(location).getModificationTime()}"
+    return f"{qualified(spark, path)}:{size(spark, path)}:{file_system.getFileStatus(location).getModificationTime()}"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -114,7 +114,10 @@ def _store_trade(changed: DataFrame, tables: BatchTables) -> None:
     buyers = tables.latest("trade_by_country").select(ID)
     trade = dimension.roll_up_trade(tables.read("trade_by_country").join(buyers, ID, "semi"))
     merged = dimension.merge_trade(tables.read("opening_balances").join(buyers, ID, "semi"), trade, datetime.now(UTC))
-    tables.upsert("distributors", merged.select(*DISTRIBUTOR), [ID])
+    # A newcomer has no opening balance, but keeps the time of the batch that inserted them.
+    inserted = tables.read("distributors").join(buyers, ID, "semi").selectExpr(ID, "created_at AS inserted_at")
+    dated = merged.join(inserted, ID, "left").withColumn("created_at", F.coalesce("inserted_at", "created_at"))
+    tables.upsert("distributors", dated.select(*DISTRIBUTOR), [ID])
 
 
 def _store_alerts(changed: DataFrame, tables: BatchTables) -> None:

@@ -39,6 +39,11 @@ def medium() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from ebbwatch.operators.audits import load_verification
 from ebbwatch.plans import loading
 from ebbwatch.plans.reports import sheets_to_segment_report
 from ebbwatch.schemas import DISTRIBUTOR
@@ -57,6 +58,26 @@ def test_revenue_is_summed_from_prices_as_they_print(spark, source):
     assert revenue == {"below": 0, "tie": Decimal("0.01"), "large": 1234567890123456, "huge": None, "tiny": 0}
 
 
+def test_revenue_beyond_any_integer_is_null_and_spares_other_buyers(spark, source):
+    most, price = 2**31 - 1, 9_999_999.99
+    lines = [(str(no), "P", "Pen", most, NOON, price, "one country", "X") for no in range(9)]
+    lines += [(str(no), "P", "Pen", most, NOON, price, "many countries", str(no)) for no in range(9)]
+    lines += [("1", "P", "Pen", 3, NOON, price, "mixed", "X") for price in (0.07, 1.005, 12_345_678.9)]
+    dimension = loading.distributor_dimension(spark, write_sheets(source, lines))
+
+    revenue = dict(tuples(dimension.select("distributor_id", "total_revenue")))
+    assert revenue == {"one country": None, "many countries": None, "mixed": Decimal("37037039.93")}
+
+
+def test_verification_counts_ids_that_only_one_table_has(spark, odd, target):
+    loading.load_sheets(spark, odd, target)
+    distributors, lines = (read_table(spark, target, name) for name in ("distributors", "order_lines"))
+    first, second = (f"distributor_id != '{row.distributor_id}'" for row in distributors.take(2))
+
+    assert load_verification(distributors, lines).first().unmatched_ids == 0
+    assert load_verification(distributors.where(first), lines.where(second)).first().unmatched_ids == 2
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_the_sheets_give_the_segment_report_of_their_loaded_lines(spark, request, tables):
     source = request.getfixturevalue(tables)
@@ -83,3 +104,8 @@ def test_a_copy_starts_over_if_rows_were_inserted_twice(spark, odd, monkeypatch)
     monkeypatch.setattr(Database, "write", write_repeatedly)
     rows = read_table(spark, odd, "distributors")
     assert_same_rows(Database.configured(spark).copy("distributors", rows, split_by="total_orders"), rows)
+
+
+def test_an_empty_table_is_copied_and_read_back(spark, odd):
+    rows = read_table(spark, odd, "distributors").limit(0)
+    assert Database.configured(spark).copy("distributors", rows, split_by="total_orders").isEmpty()

@@ -8,7 +8,9 @@ from ebbwatch.operators import splits
 from ebbwatch.operators.capping import CAPPED_FEATURES, Caps
 from ebbwatch.operators.scaling import SCALED_FEATURES, Scaler
 from ebbwatch.plans import preparation
+from ebbwatch.plans.features import current_store
 from ebbwatch.schemas import ID, LABEL, MODEL_FEATURES, small_table
+from ebbwatch.sources.tables import Target
 from tests.helpers import assert_same_rows, by_id, defined, document, tuples
 
 
@@ -52,6 +54,9 @@ def test_capping_keeps_nulls_and_flattens_a_feature_without_spread(spark):
     _, spread, flat, empty = zip(*tuples(Caps.fit(rows, rows.columns[1:]).apply(rows)))
     assert (spread, set(flat), set(empty)) == ((1, 2, 3, 65.5, None), {0}, {None})
 
+    _, spread, flat, _ = zip(*tuples(Caps.fit(rows, rows.columns[1:]).sparing_flat().apply(rows)))
+    assert (spread, flat) == ((1, 2, 3, 65.5, None), (0, 0, 0, 0, 9))
+
 
 @pytest.mark.parametrize("tables", ["medium", "odd"])
 def test_estimated_bounds_are_close_and_their_counts_exact(spark, request, tables):
@@ -81,3 +86,13 @@ def test_training_set_is_capped_encoded_and_scaled_by_its_train_rows(spark, odd,
     expected = (plain - train.mean()) / train.std(ddof=0).replace(0, 1)
     np.testing.assert_allclose(rows[list(SCALED_FEATURES)], expected, atol=1e-9)
     assert_same_rows(Scaler(**document(target, "scaler")).apply(prepared.drop(*SCALED_FEATURES)), prepared)
+
+
+def test_the_reloaded_preparation_treats_later_rows_alike(spark, odd, target):
+    with pytest.raises(ValueError, match="no preparation"):
+        preparation.Preparation.load(Target(spark, target))
+
+    prepared = preparation.prepare_training_set(spark, odd, target, spare_flat=True)
+    reloaded = preparation.Preparation.load(Target(spark, target))
+    later = reloaded.apply(current_store(spark, odd).where("churned = 0"))
+    assert_same_rows(later, prepared.where("churned = 0").drop("split_name"))

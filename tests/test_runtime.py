@@ -31,3 +31,19 @@ def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(Stop):
         runtime.in_parallel(spark, stop, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
+
+
+def test_shuffles_are_sized_by_the_source_unless_a_number_is_set(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines").write_bytes(bytes(5000))
+    monkeypatch.setattr(runtime, "SOURCE_BYTES_PER_PARTITION", 10)
+    chosen = spark.conf.get(runtime.PARTITIONS_SETTING)
+
+    runtime.size_shuffles(spark, str(tmp_path))
+    assert spark.conf.get(runtime.PARTITIONS_SETTING) == chosen
+
+    spark.conf.unset(runtime.PARTITIONS_SETTING)
+    try:
+        runtime.size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(runtime.PARTITIONS_SETTING) == "500"
+    finally:
+        spark.conf.set(runtime.PARTITIONS_SETTING, chosen)

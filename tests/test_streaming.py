@@ -53,6 +53,18 @@ def test_dimension_equals_one_merge_of_all_loaded_lines(spark, odd, source, targ
     assert_same_rows(merged, expected.drop(["created_at", "change_kind"]))
 
 
+def test_a_newcomer_keeps_their_creation_time_when_they_buy_again(spark, source, target):
+    def stored_after(invoice_no: int):
+        sale = f"{invoice_no},P,Pen,1,2011-12-31 14:05:00,2.5,newcomer,X"
+        write(source, "line_feed", [(invoice_no, datetime(2012, 1, 1), sale)], f"part-{invoice_no}")
+        jobs.stream_distributor_upsert(spark, source, target)
+        return BatchTables(spark, target).read("distributors").where("distributor_id = 'newcomer'").first()
+
+    write(source, "distributors", odd_tables.distributor_rows())
+    first, second = stored_after(1), stored_after(2)
+    assert (second.total_orders, second.created_at) == (2, first.created_at)
+
+
 def test_alerts_are_raised_closed_corrected_and_withdrawn(spark, source, target):
     def events_after(*sales: tuple[str, str]) -> list[tuple]:
         rows = [(0, "1", buyer, "P", "", 1, datetime.fromisoformat(day), Decimal(1), None) for buyer, day in sales]
