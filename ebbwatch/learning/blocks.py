@@ -84,6 +84,7 @@ class Blocks:
         overhead_rows: float,
         encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
         seed: int = SEED,
+        block_rows: int = ROWS_PER_BLOCK,
     ):
         """`encode` turns the features into `values`.
 
@@ -100,7 +101,7 @@ class Blocks:
         fold = F.col(FOLD) if FOLD in rows.columns else F.lit(0)
         columns = ID, draw("rows", seed).alias("key"), F.col(LABEL).cast("tinyint"), fold.cast("tinyint").alias(FOLD)
         self._rows = rows.select(*columns, *features).repartition(tasks, "key")
-        self._read = partial(_read_blocks, features, encode)
+        self._read = partial(_read_blocks, features, encode, block_rows)
         self._cached: list[RDD] = []
         self._updates = 0
 
@@ -206,13 +207,15 @@ def _freeze_imports(_module_count: int) -> None:
     gc.freeze()
 
 
-def _read_blocks(features: Sequence[str], encode: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _read_blocks(
+    features: Sequence[str], encode: Callable, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Block]:
     parts = []
     for batch in batches:
         keys, labels, folds = (batch[name].to_numpy() for name in ("key", LABEL, FOLD))
         values = encode(matrix(batch[name] for name in features))
         parts.append(Block(batch[ID], keys.astype(np.uint32), labels, folds, values))
-        if sum(map(len, parts)) >= ROWS_PER_BLOCK:
+        if sum(map(len, parts)) >= block_rows:
             yield Block.concatenate(parts)
             parts = []
     if parts:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.repeats import without_repeats
 from ebbwatch.schemas import DISTRIBUTOR, DISTRIBUTOR_TRADE, ID, conform
 
 # Wide enough for all 17 digits of a double from a millionth up to the largest total that can be stored.
@@ -34,7 +35,7 @@ def trade_by_country(lines: DataFrame, invoices: DataFrame) -> DataFrame:
         f"IF({_IS_IN_CENTS}, 0, quantity * ({_EXACT_PRICE} % 1)) AS fraction",
         "cents IS NULL AS too_large",
     )
-    orders = invoices.where("invoice_no IS NOT NULL").select(ID, "invoice_no").dropDuplicates()
+    orders = without_repeats(invoices.where("invoice_no IS NOT NULL").select(ID, "invoice_no"))
     events = sales.unionByName(orders.selectExpr(ID, "1 AS invoice"), allowMissingColumns=True)
     return events.groupBy(ID, "country").agg(
         F.count("line").alias("lines"),

@@ -71,10 +71,7 @@ def rfm_values(sales: DataFrame, snapshot: Column | None = None) -> DataFrame:
 
 def rfm_base(orders: DataFrame, snapshot: Column) -> DataFrame:
     """Recency, distinct invoices, spend, mean order value, lifespan and label, from one row per order."""
-    totals = orders.groupBy(ID).agg(
-        F.count("*").alias("orders"), F.count_distinct("invoice_no").alias("frequency"), *_lifetime_totals()
-    )
-    return conform(_with_lifetime(totals, snapshot), {name: FEATURES[name] for name in RFM_COLUMNS})
+    return conform(_with_lifetime(_order_totals(orders), snapshot), {name: FEATURES[name] for name in RFM_COLUMNS})
 
 
 def order_gap_stats(orders: DataFrame) -> DataFrame:
@@ -111,12 +108,12 @@ def estimated_distinct_features(sales: DataFrame) -> DataFrame:
 
 
 def combine_features(orders: DataFrame, products: DataFrame, snapshot: Column) -> DataFrame:
-    """The full feature table, from one row per order and any rows that name the products bought."""
-    totals = _order_days(orders).groupBy(ID).agg(
-        F.sum("orders").alias("orders"), *_lifetime_totals(), *_gap_totals(), *_period_totals(snapshot)
-    )
-    invoices = orders.groupBy(ID).agg(F.count_distinct("invoice_no").alias("frequency"))
-    joined = totals.join(invoices, ID, "left").join(product_diversity(products), ID, "left")
+    """The full feature table, from one row per order and any rows that name the products bought.
+
+    Both sides of the inner join need the same columns of the orders, so Spark computes and shuffles those once.
+    """
+    over_time = _order_days(orders).groupBy(ID).agg(*_gap_totals(), *_period_totals(snapshot))
+    joined = _order_totals(orders).join(over_time, ID).join(product_diversity(products), ID, "left")
     filled = joined.fillna(0, ["unique_skus", "product_categories"])
     return conform(_with_trend(_with_rhythm(_with_lifetime(filled, snapshot))), FEATURES)
 
@@ -154,6 +151,11 @@ def _category() -> Column:
     return F.substring("product", 1, CATEGORY_WIDTH)
 
 
+def _order_totals(orders: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("orders"), F.count_distinct("invoice_no").alias("frequency")
+    return orders.groupBy(ID).agg(*counts, *_lifetime_totals())
+
+
 def _order_days(orders: DataFrame) -> DataFrame:
     """Orders and their value per distributor and day, with the days since the previous such day."""
     days = orders.groupBy(ID, "order_date").agg(

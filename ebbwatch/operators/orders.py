@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.repeats import without_repeats
 from ebbwatch.schemas import ID, ORDER_SUMMARY, conform
 
 ORDER_KEY = (ID, "invoice_no", "order_date")
 
-_TOTALS = ("line_items", "total_qty", "order_value", "unique_products")
+_LINE_TOTALS = ("line_items", "total_qty", "order_value")
 
 
 def as_sales(lines: DataFrame) -> DataFrame:
@@ -40,34 +41,27 @@ def order_values(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*ORDER_KEY).agg(F.sum("order_value").alias("order_value"))
 
 
-def order_products(sales: DataFrame) -> DataFrame:
-    """The products of each order, a product as often as it has lines."""
-    return sales.where("product IS NOT NULL").select(*ORDER_KEY, "product")
+def order_items(sales: DataFrame) -> DataFrame:
+    """Lines, units and value per order and product. Kept, they let later lines extend an order exactly."""
+    return _merge_items(_as_items(sales))
 
 
-def unseen_products(sales: DataFrame, stored_products: DataFrame) -> DataFrame:
-    """Those `order_products` of further sales that are not stored yet, each once."""
-    return order_products(sales).subtract(_of_same_orders(stored_products, sales))
+def summarize_items(items: DataFrame) -> DataFrame:
+    """The order summary, from one row per order and product."""
+    return _add_up_orders(items.withColumn("unique_products", F.isnotnull("product").cast("int")))
 
 
-def changed_orders(summary: DataFrame, sales: DataFrame, new_products: DataFrame) -> DataFrame:
-    """The new summary rows of the orders that further sales open or extend."""
-    return add_up_orders(_of_same_orders(summary, sales).unionByName(order_increments(sales, new_products)))
+def changed_orders(all_items: DataFrame, new_items: DataFrame) -> DataFrame:
+    """The summary rows of the orders that new items open or extend, from the items of all deliveries."""
+    keys = new_items.select(_whole_key().alias("key")).distinct()
+    return summarize_items(_merge_items(all_items.join(keys, _whole_key() == F.col("key"), "semi")))
 
 
-def order_increments(sales: DataFrame, new_products: DataFrame) -> DataFrame:
-    """What further sales, and those of their `order_products` not seen before, add to an order summary."""
-    lines = sales.selectExpr(
-        *ORDER_KEY, "1 AS line_items", "quantity AS total_qty", "order_value", "0 AS unique_products"
-    )
-    products = new_products.selectExpr(*ORDER_KEY, "1 AS unique_products")
-    return lines.unionByName(products, allowMissingColumns=True)
-
-
-def add_up_orders(parts: DataFrame) -> DataFrame:
-    """The order summary that results from increments and earlier summary rows; works on streams too."""
-    summary = parts.groupBy(*ORDER_KEY).agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    return conform(summary, ORDER_SUMMARY)
+def running_summary(sales: DataFrame) -> DataFrame:
+    """The order summary of a stream. A product counts when first seen, so no state holds a set per order."""
+    products = without_repeats(sales.where("product IS NOT NULL").select(*ORDER_KEY, "product"))
+    lines = _as_items(sales).withColumn("unique_products", F.lit(0))
+    return _add_up_orders(lines.unionByName(products.withColumn("unique_products", F.lit(1)), allowMissingColumns=True))
 
 
 def order_gaps(sales: DataFrame) -> DataFrame:
@@ -93,6 +87,17 @@ def _whole_key() -> Column:
     return F.struct(*ORDER_KEY)
 
 
-def _of_same_orders(stored: DataFrame, sales: DataFrame) -> DataFrame:
-    keys = sales.select(_whole_key().alias("key")).distinct()
-    return stored.join(keys, _whole_key() == F.col("key"), "semi")
+def _as_items(sales: DataFrame) -> DataFrame:
+    return sales.selectExpr(*ORDER_KEY, "product", "1 AS line_items", "quantity AS total_qty", "order_value")
+
+
+def _merge_items(items: DataFrame) -> DataFrame:
+    return items.groupBy(*ORDER_KEY, "product").agg(*map(_total, _LINE_TOTALS))
+
+
+def _add_up_orders(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*ORDER_KEY).agg(*map(_total, (*_LINE_TOTALS, "unique_products")))
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).cast(ORDER_SUMMARY[name]).alias(name)

@@ -78,9 +78,7 @@ def incremental_feature_refresh(spark: SparkSession, source: str, target: str |
     if not tables.has_taken(delivery):
         raw = feed.well_formed_lines(feed.parse_feed(spread(records)))
         with tables.batch(delivery):
-            # Once stored, the delivery has a known size, so Spark joins a small one without shuffling the rest.
-            tables.replace("delivered_sales", orders.as_sales(cleaning.loadable_lines(raw)))
-            _refresh_features(tables.read("delivered_sales"), tables)
+            _refresh_features(orders.as_sales(cleaning.loadable_lines(raw)), tables)
     return tables.read("distributor_features")
 
 
@@ -106,26 +104,20 @@ def _append_lines(records: DataFrame, tables: BatchTables) -> None:
 
 
 def _start_features(sales: DataFrame, tables: BatchTables) -> None:
-    in_parallel(
-        sales.sparkSession,
-        lambda: tables.replace("order_summary", orders.order_summary(sales)),
-        lambda: tables.replace("order_products", orders.order_products(sales)),
-    )
+    tables.replace("order_items", orders.order_items(sales))
+    items = tables.read("order_items")
+    tables.replace("order_summary", orders.summarize_items(items))
     summary = tables.read("order_summary")
-    opening = features.combine_features(summary, tables.read("order_products"), features.snapshot_of(summary))
-    tables.replace("distributor_features", opening)
+    tables.replace("distributor_features", features.combine_features(summary, items, features.snapshot_of(summary)))
 
 
 def _refresh_features(sales: DataFrame, tables: BatchTables) -> None:
-    new_products = materialize(orders.unseen_products(sales, tables.read("order_products")))
-    changed = orders.changed_orders(tables.read("order_summary"), sales, new_products)
-    in_parallel(
-        sales.sparkSession,
-        lambda: tables.append("order_products", new_products),
-        lambda: tables.upsert("order_summary", changed, orders.ORDER_KEY),
-    )
+    # Once stored, the delivery has a known size, so Spark joins a small one without shuffling the rest.
+    tables.append("order_items", orders.order_items(sales))
+    items, delivered = tables.read("order_items"), tables.latest("order_items")
+    tables.upsert("order_summary", orders.changed_orders(items, delivered), orders.ORDER_KEY)
 
-    before, summary, products = map(tables.read, ("distributor_features", "order_summary", "order_products"))
-    refreshed = history.refresh_features(before, summary, products, buyers=sales.select(ID).distinct())
+    before, summary = tables.read("distributor_features"), tables.read("order_summary")
+    refreshed = history.refresh_features(before, summary, items, buyers=delivered.select(ID).distinct())
     labels = before.select(ID, F.col(LABEL).alias("previous_churned"))
     tables.replace("distributor_features", refreshed.join(labels, ID, "left"))

@@ -96,16 +96,19 @@ class BatchTables:
 
     def written(self, table: str) -> DataFrame:
         """The rows of all partitions in force, superseded ones too, each with its `batch_no`."""
+        return self._read_partitions(table, self._partitions(table))
+
+    def latest(self, table: str) -> DataFrame:
+        """The rows that the last batch to write a table put there."""
+        return self._read_partitions(table, self._partitions(table)[-1:]).drop(BATCH_NO)
+
+    def _read_partitions(self, table: str, batch_nos: Sequence[int]) -> DataFrame:
         if table not in self:
             raise LookupError(f"no batch has written {table} in {self._folder} yet")
         reader = self._spark.read.schema(f"{self._tables[table]['columns']}, {BATCH_NO} int")
-        paths = (self._partition_path(table, batch_no) for batch_no in self._partitions(table))
+        paths = (self._partition_path(table, batch_no) for batch_no in batch_nos)
         return reader.option("basePath", files.table_path(self._folder, table)).parquet(*paths)
 
-    def latest(self, table: str) -> DataFrame:
-        """The rows that the last batch to write a table put there."""
-        return self.written(table).where(F.col(BATCH_NO) == self._partitions(table)[-1]).drop(BATCH_NO)
-
     def _write(self, table: str, rows: DataFrame, earlier: list[int], key: Sequence[str] = ()) -> None:
         rows.write.parquet(self._partition_path(table, self._batch_no), mode="overwrite")
         partitions = [*earlier, self._batch_no]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from ebbwatch.runtime import is_single_process, spread
+from ebbwatch.runtime import is_single_process, scratch_folder, spread
 from ebbwatch.schemas import Schema, conform
+from ebbwatch.sources import files
 
 # Session settings under this prefix, such as `url`, `user` and `password`, become JDBC options.
 SETTINGS_PREFIX = "spark.ebbwatch.jdbc."
@@ -30,7 +30,7 @@ class Database:
     def configured(cls, spark: SparkSession, url: str | None = None, connections: int = 8) -> Database:
         """The database at the URL or in the session's settings.
 
-        A single-process session that names none gets a new in-memory one, which is enough for a trial run.
+        A single-process session that names none gets a new embedded one, which is enough for a trial run.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -40,9 +40,7 @@ class Database:
         if url:
             options["url"] = url
         if "url" not in options:
-            if not is_single_process(spark):
-                raise ValueError(f"pass a JDBC URL or set {SETTINGS_PREFIX}url")
-            options["url"] = f"jdbc:derby:memory:ebbwatch{uuid.uuid4().hex};create=true"
+            options["url"] = _trial_url(spark)
         return cls(spark, options, connections)
 
     def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> None:
@@ -50,7 +48,7 @@ class Database:
         writer = rows.write.format("jdbc").options(**self.options, dbtable=table)
         writer.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections).save(mode=mode)
 
-    def copy(self, table: str, rows: DataFrame, split_by: str) -> DataFrame:
+    def copy(self, table: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Replace a table and return it read back.
 
         A task that is lost just after its commit inserts its rows twice, so a wrong count means starting over.
@@ -83,3 +81,11 @@ class Database:
     def _quoted(self, column: str) -> str:
         quote = "`" if self.options["url"].startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
         return f"{quote}{column}{quote}"
+
+
+def _trial_url(spark: SparkSession) -> str:
+    """A Derby database in the shared folder. Kept in memory, it would hold whole tables on Spark's heap."""
+    folder = files.qualified(spark, scratch_folder(spark)) if is_single_process(spark) else ""
+    if not folder.startswith("file:"):
+        raise ValueError(f"pass a JDBC URL or set {SETTINGS_PREFIX}url")
+    return f"jdbc:derby:{folder.removeprefix('file:')};create=true"

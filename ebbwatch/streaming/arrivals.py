@@ -60,9 +60,10 @@ def run_stream(
     It ends when all files are taken, unless `every` names an interval, like '1 minute', to keep looking.
     `store` must compute the rows just once, since each further time would go through the state again.
     """
+    tables = target.batch_tables()
 
     def take(rows: DataFrame, batch_id: int) -> None:
-        tables, batch_name = target.batch_tables(), f"{name}-batch-{batch_id}"
+        batch_name = f"{name}-batch-{batch_id}"
         if tables.has_taken(batch_name):
             # A stop came between storing the batch and Spark's own commit. The state still has to see it.
             rows.write.format("noop").save(mode="overwrite")
@@ -79,7 +80,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    return target.batch_tables()
+    return tables
 
 
 @contextmanager

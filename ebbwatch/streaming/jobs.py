@@ -44,7 +44,7 @@ def stream_order_summary(
     """Keep the order summary current as lines arrive, late ones included."""
     output = Target(spark, target)
     sales = orders.as_sales(read_arrivals(source, "order_lines", output))
-    summary = orders.add_up_orders(orders.order_increments(sales, orders.order_products(sales).dropDuplicates()))
+    summary = orders.running_summary(sales)
     return run_stream("order_summary", summary, output, _store_orders, every).read("order_summary")
 
 

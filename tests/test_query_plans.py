@@ -10,10 +10,14 @@ from ebbwatch.learning import forests
 from ebbwatch.learning.blocks import Blocks
 from ebbwatch.learning.groves import ForestSettings
 from ebbwatch.operators import features, ranking
+from ebbwatch.operators.repeats import without_repeats
 from ebbwatch.plans import loading, reports
 from ebbwatch.plans.features import read_sales
+from ebbwatch.schemas import ORDER_LINE, ddl
 from ebbwatch.sources import feed
 from ebbwatch.sources.tables import read_table
+from tests import odd_tables
+from tests.helpers import assert_same_rows, write
 
 
 @pytest.fixture
@@ -31,6 +35,13 @@ def test_features_stay_in_the_jvm_read_few_columns_and_never_meet_in_one_task(sp
     assert not re.search("ReadSchema: .*(description|country)", plan)
 
 
+def test_features_roll_the_lines_up_to_orders_only_once(spark, small, plan_of):
+    table = features.distributor_features(read_sales(spark, small), features.day("2011-12-01"))
+    table.collect()
+    executed = plan_of(table).partition("== Initial Plan ==")[0]
+    assert (executed.count("Scan parquet"), executed.count("ReusedExchange")) == (2, 1)
+
+
 def test_cleaning_rules_reach_the_scan_and_need_one_shuffle(spark, small, plan_of):
     plan = plan_of(loading.clean_transactions(spark, small))
     assert len(re.findall(r"PushedFilters: .*GreaterThan\(quantity,0\)", plan)) == 2
@@ -42,6 +53,19 @@ def test_filtering_the_parsed_feed_does_not_parse_it_again(spark, small, plan_of
     assert plan_of(lines.where("quantity > 0 AND country IS NOT NULL")).count("regexp_extract_all") == 1
 
 
+def test_a_stream_merges_the_copies_of_a_dominant_line_before_its_shuffle(spark, source, target):
+    lines = odd_tables.line_rows()
+    write(source, "order_lines", lines + lines[:1] * 30_000, "part-0")
+    arriving = spark.readStream.schema(ddl(ORDER_LINE)).parquet(f"{source}/order_lines.parquet")
+
+    writer = without_repeats(arriving).writeStream.trigger(availableNow=True)
+    query = writer.start(f"{target}/lines", checkpointLocation=f"{target}/checkpoint")
+    query.awaitTermination()
+
+    assert_same_rows(spark.read.parquet(f"{target}/lines"), lines)
+    assert sum(batch.stateOperators[0].customMetrics["numDroppedDuplicateRows"] for batch in query.recentProgress) < 5
+
+
 def test_the_win_back_list_is_cut_short_before_its_shuffle(spark, small, plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(reports.win_back_list(spark, small)))
 
