@@ -37,10 +37,10 @@ UPDATES_PER_CHECKPOINT = 10
 
 _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
-# Over TCP, a Python worker waits 40 ms for the end of an input that does not fill one 64 KB segment, which
-# doubles the time of a pass. The input of very small tasks is therefore topped up with ballast.
-_MIN_INPUT_BYTES = 90_000
-_BYTES_PER_ROW = 25
+# Over TCP, a Python worker waits 40 ms for its input unless the function or the data fills a 64 KB segment.
+# That would triple the time of a pass, so the function of a task with few rows carries a segment of ballast.
+_SEGMENT_BYTES = 66_000
+_FEW_ROWS = 4_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ class Blocks:
         self.row_count = rows.count()
         worthwhile = min(core_count(self.spark), math.ceil(math.sqrt(self.row_count / overhead_rows)))
         self._tasks = tasks = max(2, worthwhile, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
-        self._ballast = bytes(max(_MIN_INPUT_BYTES - self.row_count // tasks * _BYTES_PER_ROW, 0))
+        self._ballast = bytes(_SEGMENT_BYTES if self.row_count < tasks * _FEW_ROWS else 0)
 
         fold = F.col(FOLD) if FOLD in rows.columns else F.lit(0)
         columns = ID, draw("rows", seed).alias("key"), F.col(LABEL).cast("tinyint"), fold.cast("tinyint").alias(FOLD)

@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.columns import computed_once
 from ebbwatch.learning.bayes import NaiveBayes
 from ebbwatch.operators.capping import Caps
 from ebbwatch.operators.scaling import Scaler, complete_rows, is_complete
@@ -40,7 +41,7 @@ class RiskModel:
     def with_score(self, rows: DataFrame) -> DataFrame:
         """Add the churn probability as `score`, null where a feature is missing; works on streams too."""
         prepared = self.scaler.apply(self.caps.apply(_as_doubles(rows)))
-        return prepared.withColumn("score", F.when(is_complete(), self.bayes.score()))
+        return computed_once(prepared, score=F.when(is_complete(), self.bayes.score()))
 
 
 def _as_doubles(rows: DataFrame) -> DataFrame:

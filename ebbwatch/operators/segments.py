@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.columns import computed_once
 from ebbwatch.functions.labels import SCORE_COLUMNS, segment_name
 from ebbwatch.functions.numbers import SKETCH_ACCURACY, double_sql, percentage
 from ebbwatch.operators.ranking import Runs, Sizes, even_lengths
@@ -24,7 +25,7 @@ def with_scores(features: DataFrame) -> DataFrame:
     keys = {score: F.expr(key).cast("decimal(18,2)") for score, key in _RISES_WITH.items()}
     values = features.unpivot(ID, [key.alias(score) for score, key in keys.items()], "score", "value")
     runs = Runs(values, F.col("score"), F.col("value"), _tile_lengths)
-    return features.withColumns({score: runs.number(score, key) + 1 for score, key in keys.items()})
+    return computed_once(features, **{score: runs.number(score, key) + 1 for score, key in keys.items()})
 
 
 def _tile_lengths(sizes: Sizes) -> dict[str, list[int]]:

@@ -111,7 +111,8 @@ def _past_and_active(sales: DataFrame, snapshot: Column) -> list[DataFrame]:
     """The features of 90 days ago labelled by what followed, and the store's rows of those active today."""
 
     def active() -> DataFrame:
-        return segments.feature_store(materialize(features.distributor_features(sales, snapshot))).where(f"{LABEL} = 0")
+        store = segments.feature_store(materialize(features.distributor_features(sales, snapshot)))
+        return materialize(store.where(f"{LABEL} = 0"))
 
     return in_parallel(sales.sparkSession, partial(_labeled_since, sales, F.date_sub(snapshot, CHURN_DAYS)), active)
 

@@ -31,6 +31,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "3min",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A pipeline comes back to more generated classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The streams keep state for every line ever seen, which does not belong on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

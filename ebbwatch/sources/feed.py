@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.columns import computed_once
 from ebbwatch.functions.text import parse_ledger_time
 from ebbwatch.schemas import RAW_LINE
 
@@ -23,7 +24,7 @@ def parse_feed(records: DataFrame) -> DataFrame:
     The status is 'bad_record' unless the payload is eight well-quoted fields, 'bad_value' if a number or
     the time is misspelt, and otherwise 'ok'. Only 'ok' records have values in the line columns.
     """
-    split = _computed_once(records, "fields", F.regexp_extract_all(F.concat("payload", F.lit(",")), F.lit(_FIELD), 1))
+    split = computed_once(records, fields=F.regexp_extract_all(F.concat("payload", F.lit(",")), F.lit(_FIELD), 1))
     texts = split.withColumns({name: _unquoted(F.get("fields", at)) for at, name in enumerate(RAW_LINE)})
 
     quantity, price = F.col("quantity"), F.col("unit_price")
@@ -33,13 +34,13 @@ def parse_feed(records: DataFrame) -> DataFrame:
         "unit_price": F.when(price.rlike(_NUMBER), price.try_cast("double")),
     }
     line = F.struct(*(typed.get(name, F.col(name)).alias(name) for name in RAW_LINE))
-    converted = _computed_once(texts, "line", line)
+    converted = computed_once(texts, line=line)
 
     is_whole = F.expr(f"size(fields) = {len(RAW_LINE)} AND array_join(fields, ',') = payload")
     is_misspelt = F.expr(" OR ".join(f"({name} IS NOT NULL AND line.{name} IS NULL)" for name in typed))
     status = F.when(is_whole, F.when(is_misspelt, "bad_value").otherwise("ok")).otherwise("bad_record")
     values = (f"IF(status = 'ok', line.{name}, NULL) AS {name}" for name in RAW_LINE)
-    return _computed_once(converted, "status", status).selectExpr(*records.columns, "status", *values)
+    return computed_once(converted, status=status).selectExpr(*records.columns, "status", *values)
 
 
 def well_formed_lines(parsed: DataFrame) -> DataFrame:
@@ -52,11 +53,6 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").drop(*RAW_LINE)
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, which stops Spark from copying its expression into later filters."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

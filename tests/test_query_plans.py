@@ -70,6 +70,11 @@ def test_the_win_back_list_is_cut_short_before_its_shuffle(spark, small, plan_of
     assert re.search(r"row_number\(\), 20, Partial", plan_of(reports.win_back_list(spark, small)))
 
 
+def test_filtering_by_segment_does_not_compute_the_scores_again(spark, small, plan_of):
+    [condition] = re.findall("Condition : .*r_score.*", plan_of(reports.win_back_list(spark, small)))
+    assert "monetary" not in condition
+
+
 def test_one_dominant_group_is_spread_over_all_ranges(spark):
     rows = spark.range(4000).withColumn("group", F.lit("hot"))
     sizes = ranking.in_ranges(rows, ["group"], F.col("id")).groupBy(ranking.PART).count()
