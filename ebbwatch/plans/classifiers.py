@@ -76,7 +76,10 @@ def random_forest(spark: SparkSession, source: str) -> DataFrame:
 @job
 def adaboost(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score by 200 adaptively reweighted stumps, and write the train and test error after each."""
-    return run_adaboost(training_data(spark, source), Target(spark, target))
+    data = training_data(spark, source)
+    model = classifiers.adaboost_model(data)
+    Target(spark, target).replace("adaboost_errors", model.staged_errors(data.rows))
+    return classifiers.boosted_predictions(data, model)
 
 
 @job
@@ -123,9 +126,3 @@ def cascade_routing(spark: SparkSession, source: str) -> DataFrame:
 
 def training_data(spark: SparkSession, source: str) -> TrainingData:
     return TrainingData(read_table(spark, source, "model_inputs"))
-
-
-def run_adaboost(data: TrainingData, target: Target) -> DataFrame:
-    model = classifiers.adaboost_model(data)
-    target.replace("adaboost_errors", model.staged_errors(data.rows))
-    return classifiers.boosted_predictions(data, model)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from ebbwatch.catalog import job
 from ebbwatch.learning import classifiers, ensembles, settings, tuning
 from ebbwatch.learning.blocks import TEST_FOLD
+from ebbwatch.learning.boosting import AdaBooster, GradientBooster, boost
 from ebbwatch.learning.classifiers import TreeFit
 from ebbwatch.learning.explanations import importance_table
 from ebbwatch.learning.groves import ForestSettings
 from ebbwatch.learning.training_data import TrainingData
+from ebbwatch.learning.trees import BoostedTrees
 from ebbwatch.operators import metrics
-from ebbwatch.plans.classifiers import run_adaboost, training_data
+from ebbwatch.plans.classifiers import training_data
 from ebbwatch.plans.evaluation import publish_leaderboard
 from ebbwatch.plans.stages import Stages
 from ebbwatch.runtime import in_parallel
@@ -50,7 +52,8 @@ def model_comparison(spark: SparkSession, source: str, target: str | None = None
         for name, fit in chain.items():
             run_stage(name, fit)
 
-    in_parallel(spark, *(partial(run_chain, chain) for chain in _chains(output)))
+    boosters = _shared_boosting(output, lambda name: stages.output_version(name, input_version) is None)
+    in_parallel(spark, *(partial(run_chain, chain) for chain in (*_chains(output), boosters)))
     return _evaluate(output)
 
 
@@ -70,11 +73,7 @@ def _chains(target: Target) -> list[Chain]:
         {"stacked_ensemble": ensembles.stack},
         {"gaussian_nb": classifiers.naive_bayes, "cascade_classifier": ensembles.cascade},
         {"leafwise_boosting": classifiers.leafwise_boosting},
-        {"regularized_boosting": classifiers.regularized_boosting, "adaboost": partial(run_adaboost, target=target)},
-        {
-            "gradient_boosting": partial(classifiers.gradient_boosting, chosen=settings.GRADIENT_BOOSTING),
-            "stochastic_boosting": partial(classifiers.gradient_boosting, chosen=settings.STOCHASTIC_BOOSTING),
-        },
+        {"regularized_boosting": classifiers.regularized_boosting},
         {"svm_c_sweep": tuning.sweep_svm_penalty, "rbf_svm": classifiers.support_vector_machine},
         {"knn_k_sweep": tuning.sweep_neighbor_count, "knn_scores": with_best_k},
         {
@@ -86,6 +85,27 @@ def _chains(target: Target) -> list[Chain]:
     ]
 
 
+def _shared_boosting(target: Target, is_pending: Callable[[str], bool]) -> Chain:
+    """The stages of the boosters of fixed length. Those not yet finished share every pass over the rows."""
+    boosters = {
+        "adaboost": AdaBooster(settings.ADABOOST_STUMPS, settings.ADABOOST_RATE),
+        "gradient_boosting": GradientBooster(settings.GRADIENT_BOOSTING),
+        "stochastic_boosting": GradientBooster(settings.STOCHASTIC_BOOSTING),
+    }
+    pending = list(filter(is_pending, boosters))
+
+    @cache
+    def models(data: TrainingData) -> dict[str, BoostedTrees]:
+        return dict(zip(pending, boost(data.train, data.bins, [boosters[name] for name in pending], data.seed)))
+
+    def predict(name: str, data: TrainingData) -> DataFrame:
+        model = models(data)[name]
+        target.replace(f"{name}_errors", model.staged_errors(data.rows))
+        return classifiers.boosted_predictions(data, model)
+
+    return {name: partial(predict, name) for name in pending}
+
+
 def _store(name: str, outcome: Outcome, target: Target) -> None:
     match outcome:
         case tuning.Search(results, winner):

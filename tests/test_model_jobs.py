@@ -8,11 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from ebbwatch.catalog import all_jobs
 from ebbwatch.learning import classifiers, ensembles
 from ebbwatch.operators.audits import CheckFailed
 from ebbwatch.operators.capping import CAPPED_FEATURES
 from ebbwatch.plans import scoring, tuning
-from ebbwatch.plans.comparison import model_comparison
+from ebbwatch.plans.comparison import _shared_boosting, model_comparison
 from ebbwatch.plans.end_to_end import churn_end_to_end
 from ebbwatch.plans.explanations import feature_importance
 from ebbwatch.schemas import ID, MODEL_FEATURES
@@ -51,6 +52,13 @@ def test_the_comparison_resumes_and_writes_every_table(spark, odd, target, few_t
     assert {name: len(read(target, name)) for name in sizes} == sizes
 
 
+def test_boosters_fitted_together_equal_their_own_jobs_and_leave_out_finished_ones(odd_data, odd, few_trees):
+    chain = _shared_boosting(Target(odd_data.spark), lambda name: name != "gradient_boosting")
+    assert list(chain) == ["adaboost", "stochastic_boosting"]
+    for name, fit in chain.items():
+        assert_same_rows(fit(odd_data), all_jobs()[name](odd_data.spark, odd))
+
+
 def test_the_grid_search_refits_its_first_best_candidate(spark, odd, target):
     rows = tuning.forest_grid_search(spark, odd, target).toPandas().set_index("candidate_no")
     assert list(rows.index) == list(range(1, 37))
