@@ -81,17 +81,16 @@ class ClassModel:
         return int(self.class_bigrams.sum())
 
     def log_steps(self) -> np.ndarray:
-        """log10 of P(next class | class) over the next class's total; a word's smoothed count completes it.
+        """log10 of P(next class | class) over the next class's weight, which a word's own weight completes.
 
+        A word weighs 1 + count / PRIOR, and every class but the end's also has room for one new word.
         Transitions are interpolated with the classes' shares as by Witten and Bell (1991).
         """
         totals = self.class_bigrams.sum(axis=1)
         shares = (totals + 1) / (totals + 1).sum()
         variety = (self.class_bigrams > 0).sum(axis=1, keepdims=True) + 1
         transitions = (self.class_bigrams + variety * shares) / (totals[:, None] + variety)
-        emitted = totals + PRIOR * (self.class_sizes + 1)
-        emitted[BOUNDARY] = 1
-        return np.log10(transitions / emitted)
+        return np.log10(transitions / (totals / PRIOR + self.class_sizes + 1))
 
 
 def fit(documents: DataFrame, settings: Settings = Settings()) -> ClassModel:
@@ -127,17 +126,17 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     found = salted_join(pending, model.rare_words, "word", "row", salts_for(texts.count()))
     corrections = found.groupBy("row").agg(
         F.sum("times").alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.col("count") / PRIOR + 1)).alias("more_log_counts"),
+        F.sum(F.col("times") * F.log10(F.col("count") / PRIOR + 1)).alias("more_log_weights"),
     )
-    log_counts = F.col("log_counts") + F.zeroifnull("more_log_counts")
+    log_weights = F.col("log_weights") + F.zeroifnull("more_log_weights")
     outcomes = model.class_sizes.sum() + (model.text_count > 0) + 1
-    per_token = math.log10(model.token_count + PRIOR * outcomes)
+    per_token = math.log10(model.token_count / PRIOR + outcomes)
     scored = texts.join(corrections, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
-        (log_counts - F.col("n_tokens") * per_token).alias("unigram_score"),
-        (log_counts + F.col("log_steps")).alias("score"),
+        (log_weights - F.col("n_tokens") * per_token).alias("unigram_score"),
+        (log_weights + F.col("log_steps")).alias("score"),
     )
     return scored.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
@@ -225,13 +224,13 @@ def _score_by_lexicon(texts: DataFrame, model: ClassModel) -> DataFrame:
             batch["doc_id"],
             n_tokens,
             summed(counts > 0).astype(np.int64) + (ends > 0),
-            summed(np.log10(counts + PRIOR)) + math.log10(ends + PRIOR),
+            summed(np.log10(counts / PRIOR + 1)) + math.log10(ends / PRIOR + 1),
             steps,
             pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), unlisted),
         ]
 
     schema = (
-        "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double, "
+        "doc_id long, n_tokens long, n_known long, log_weights double, log_steps double, "
         "unlisted array<struct<word: long, times: long>>"
     )
     return map_texts(texts, lambda batches: map(columns, batches), schema)

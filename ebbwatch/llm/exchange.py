@@ -64,7 +64,7 @@ def gains(counts: np.ndarray, current: int, after: np.ndarray, before: np.ndarra
     rest[current] -= after
     rest[:, current] -= before
     rest[current, current] -= loops
-    inside = rest.diagonal()
+    inside, class_totals = rest.diagonal(), rest.sum(axis=1) + before
 
     def growth(base: np.ndarray, added: np.ndarray) -> np.ndarray:
         return _n_log_n(base + added) - _n_log_n(base)
@@ -73,7 +73,7 @@ def gains(counts: np.ndarray, current: int, after: np.ndarray, before: np.ndarra
         growth(rest[:, after > 0], after[after > 0]).sum(axis=1)
         + growth(rest.T[:, before > 0], before[before > 0]).sum(axis=1)
         + (growth(inside, after + before + loops) - growth(inside, after) - growth(inside, before))
-        - 2 * growth(rest.sum(axis=1), after.sum() + loops)
+        - 2 * growth(class_totals, after.sum() + loops)
     )
 
 
