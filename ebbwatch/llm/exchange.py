@@ -30,10 +30,10 @@ def cluster(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of every unit and the class-bigram counts, from distinct rows of `first`, `second` and `count`.
 
-    Units should be numbered commonest first: the lowest start in classes of their own, and the rest in the last.
+    Units should be numbered commonest first: they are dealt to the classes in turn, which start out even.
     """
     random, share = np.random.default_rng(seed), 0.5
-    classes = np.minimum(np.arange(unit_count), class_count - 1)
+    classes = np.append(BOUNDARY, np.arange(unit_count - 1) % (class_count - 1) + 1)
     with temporary_tables(bigrams.sparkSession) as keep:
         blocks = keep(_blocks(bigrams, unit_count))
         counts = _class_bigrams(blocks, classes, class_count)
