@@ -4,8 +4,8 @@
 2. Nodes are shuffled on their band hashes. Those that share no bucket are done.
 3. The others are gathered into blocks of bounded size, bucket mates together. Each also visits the higher blocks
    with which it shares a bucket, so a candidate pair meets exactly once, however many bands agree.
-4. A task verifies its block and its visitors on their full n-gram sets. It returns a count of links per node and
-   a spanning forest, never the pairs, so a large group of near copies is spread over many tasks and stays small.
+4. A tile, which is a block and a bounded share of its visitors, is verified on the full n-gram sets. It returns a
+   count of links per node and a spanning forest, never the pairs.
 5. The connected components of the forests are the classes.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, groupby
+from itertools import batched, chain, compress, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -29,6 +29,9 @@ from ebbwatch.llm.frames import Store, broadcast_if_small, salt, salted_join, sa
 from ebbwatch.llm.shingles import Banding, SetBlock, shingle_hashes
 from ebbwatch.llm.texts import Batches, chunks, map_batches, map_texts, whole_text
 
+# The visitors of a tile may be this many times as large as a block.
+VISITOR_BLOCKS = 4
+
 _RESULTS_PER_BATCH = 10_000
 
 
@@ -85,8 +88,8 @@ def _classified(documents: DataFrame, settings: Settings) -> DataFrame:
         signed = keep(_signatures(texts, settings))
         salts = salts_for(signed.count())
         nodes = keep(_nodes(signed))
-        visits = _visits(nodes, settings.block_shingles, salts, keep)
-        sent = texts.join(broadcast_if_small(visits), "key").drop("key").dropDuplicates(["block", "node"])
+        visits = keep(_in_tiles(_visits(nodes, settings.block_shingles, salts, keep), settings.block_shingles, salts))
+        sent = texts.join(broadcast_if_small(visits), "key").drop("key").dropDuplicates(["tile", "node"])
         results = keep(_verified(sent, settings))
 
         linked = results.groupBy("node").agg(F.sum("links").alias("links")).join(nodes.select("node", "key"), "node")
@@ -140,19 +143,32 @@ def _visits(nodes: DataFrame, block_shingles: int, salts: int, keep: Store) -> D
     followers = members.groupBy("node").agg(F.min("leader").alias("leader"))
     followers = keep(followers.join(nodes.select("node", "key", "copies", "size"), "node"))
     splits = followers.groupBy("leader").agg(F.ceil(F.sum("size") / block_shingles).alias("splits"))
-    home = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("splits"))).alias("home")
-    homes = keep(salted_join(followers, splits, "leader", "node", salts).select("node", "key", "copies", home))
+    home = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("splits")))
+    homes = keep(salted_join(followers, splits, "leader", "node", salts).withColumn("home", home))
 
     housed = members.join(homes.select("node", "home"), "node")
     present = housed.select("bucket", F.col("home").alias("block")).distinct()
     away = salted_join(housed, present, "bucket", "node", salts).where("block > home").select("node", "block")
     stays = homes.join(away.distinct(), "node").unionByName(homes.withColumn("block", F.col("home")))
-    return keep(stays.select("key", "node", "copies", "block", F.expr("block != home").alias("visitor")))
+    return keep(stays.select("key", "node", "copies", "size", "block", F.expr("block != home").alias("visitor")))
+
+
+def _in_tiles(visits: DataFrame, block_shingles: int, salts: int) -> DataFrame:
+    """Split much-visited blocks. Residents are in every `tile` of their block, but each node `probes` only one."""
+    load = F.sum(F.when(F.col("visitor"), F.col("size"))) / (VISITOR_BLOCKS * block_shingles)
+    tiles = visits.groupBy("block").agg(F.greatest(F.ceil(load), F.lit(1)).alias("tiles"))
+    return (
+        salted_join(visits, tiles, "block", "node", salts)
+        .selectExpr("*", "pmod(hash(node), tiles) AS own")
+        .selectExpr("*", "explode(IF(visitor, array(own), sequence(0L, tiles - 1))) AS turn")
+        .selectExpr("key", "node", "copies", "visitor", "xxhash64(block, turn) AS tile", "turn = own AS probes")
+    )
 
 
 class _Arrival(NamedTuple):
-    block: int
+    tile: int
     visitor: bool
+    probes: bool
     node: int
     copies: int
     shingles: np.ndarray
@@ -168,24 +184,24 @@ def _verified(sent: DataFrame, settings: Settings) -> DataFrame:
             yield from map(_Arrival, *(batch[name].to_pylist() for name in _Arrival._fields[:-1]), sets)
 
     def verify(batches: Batches) -> Iterator[list]:
-        blocks = groupby(arrivals(batches), attrgetter("block"))
-        results = (result for _, block in blocks for result in _links_in_block(block, settings.threshold))
+        tiles = groupby(arrivals(batches), attrgetter("tile"))
+        results = (result for _, tile in tiles for result in _links_in_tile(tile, settings.threshold))
         for rows in batched(results, _RESULTS_PER_BATCH):
             yield list(np.array(rows, np.int64).T)
 
-    in_order = sent.repartition("block").sortWithinPartitions("block", "visitor", "node")
+    in_order = sent.repartition("tile").sortWithinPartitions("tile", "visitor", "node")
     return map_batches(in_order, verify, "node long, links long, partner long")
 
 
-def _links_in_block(arrivals: Iterable[_Arrival], threshold: float) -> Iterator[tuple[int, int, int]]:
-    """The residents come first, smallest node first, and are held in memory. The visitors stream past them."""
+def _links_in_tile(arrivals: Iterable[_Arrival], threshold: float) -> Iterator[tuple[int, int, int]]:
+    """The residents come first and are held in memory. The visitors stream past them."""
     sides = (side for _, side in groupby(arrivals, attrgetter("visitor")))
     residents = list(next(sides))
-    _, _, nodes, copies, sets = zip(*residents)
+    *_, probes, nodes, copies, sets = zip(*residents)
     block, copies, roots = SetBlock(sets), np.array(copies), np.array(nodes)
-    # Every resident is about to match itself.
-    links = -copies
-    for arrival in chain(residents, chain.from_iterable(sides)):
+    # A resident that probes is about to match itself.
+    links = -copies * probes
+    for arrival in chain(compress(residents, probes), chain.from_iterable(sides)):
         similar = block.similarities(arrival.shingles) >= threshold
         if not similar.any():
             continue
@@ -195,4 +211,4 @@ def _links_in_block(arrivals: Iterable[_Arrival], threshold: float) -> Iterator[
             roots[np.isin(roots, joined)] = joined.min()
         if arrival.visitor:
             yield arrival.node, copies[similar].sum(), joined.min()
-    yield from (result for result in zip(nodes, links, roots) if result[1])
+    yield from compress(zip(nodes, links, roots), (links > 0) | (roots != nodes))
