@@ -89,7 +89,7 @@ def product_diversity(sales: DataFrame) -> DataFrame:
     """Distinct products and categories, the latter being the first characters of a product's code."""
     products = sales.select(ID, "product").distinct()
     return products.groupBy(ID).agg(
-        F.count("product").alias("unique_skus"), F.count_distinct(_category()).alias("product_categories")
+        F.count("product").alias("unique_skus"), F.count_distinct(category()).alias("product_categories")
     )
 
 
@@ -98,7 +98,7 @@ def estimated_distinct_features(sales: DataFrame) -> DataFrame:
 
     Counts are exact up to 4,096 and within about 1.6% beyond, whatever the order of the lines.
     """
-    counted = {"frequency": "invoice_no", "unique_skus": "product", "product_categories": _category()}
+    counted = {"frequency": "invoice_no", "unique_skus": "product", "product_categories": category()}
     # Sketches skip empty text, so every value gets a prefix; null stays null.
     estimates = (
         F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), value), 12)).alias(name)
@@ -114,8 +114,12 @@ def combine_features(orders: DataFrame, products: DataFrame, snapshot: Column) -
     """
     over_time = _order_days(orders).groupBy(ID).agg(*_gap_totals(), *_period_totals(snapshot))
     joined = _order_totals(orders).join(over_time, ID).join(product_diversity(products), ID, "left")
-    filled = joined.fillna(0, ["unique_skus", "product_categories"])
-    return conform(_with_trend(_with_rhythm(_with_lifetime(filled, snapshot))), FEATURES)
+    return from_totals(joined.fillna(0, ["unique_skus", "product_categories"]), snapshot)
+
+
+def from_totals(totals: DataFrame, snapshot: Column) -> DataFrame:
+    """The full feature table, from each distributor's counts, first and last day, and sums of spend and gaps."""
+    return conform(_with_trend(_with_rhythm(_with_lifetime(totals, snapshot))), FEATURES)
 
 
 def distributor_features(sales: DataFrame, snapshot: Column) -> DataFrame:
@@ -147,7 +151,7 @@ def _at_snapshot(totals: DataFrame, snapshot: Column | None = None) -> DataFrame
     return with_recency(totals, snapshot_of(totals, "last_order_date") if snapshot is None else snapshot)
 
 
-def _category() -> Column:
+def category() -> Column:
     return F.substring("product", 1, CATEGORY_WIDTH)
 
 

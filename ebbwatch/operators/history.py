@@ -1,22 +1,14 @@
-"""Features through time: monthly snapshots of the past, and moving stored features up to a new day."""
+"""Distributors through time: monthly snapshots, cohorts, and the run-up to their last order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.features import (
-    PERIOD_DAYS,
-    SPEND_COLUMNS,
-    combine_features,
-    snapshot_of,
-    spend_trend,
-    with_recency,
-)
-from ebbwatch.schemas import FEATURES, ID, LABEL, conform
-
-# The most distributor ids that are broadcast.
-MAX_BROADCAST_BUYERS = 2_000_000
+from ebbwatch.functions.labels import status_name
+from ebbwatch.operators.features import snapshot_of, with_recency
+from ebbwatch.runtime import materialize
+from ebbwatch.schemas import ID, LABEL
 
 
 def monthly_rfm(sales: DataFrame) -> DataFrame:
@@ -55,25 +47,64 @@ def monthly_rfm(sales: DataFrame) -> DataFrame:
     return history.select("snapshot_date", ID, "recency_days", "frequency", "monetary", LABEL)
 
 
-def refresh_features(features: DataFrame, orders: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The features after the orders and products of some buyers have changed.
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """For each month's new distributors and every month since: how many of them ordered, and for how much.
 
-    Only those buyers are rebuilt, if they are few enough to be picked out by a broadcast. Otherwise everyone
-    is, because a shuffled join by id would put all of a dominant buyer's rows in one task.
+    The sales are reduced to one row per distributor and month first, so the calendar bounds every window.
     """
-    snapshot = snapshot_of(orders)
-    if buyers.count() > MAX_BROADCAST_BUYERS:
-        return combine_features(orders, products, snapshot)
-    buyers = F.broadcast(buyers)
-    rebuilt = combine_features(orders.join(buyers, ID, "semi"), products.join(buyers, ID, "semi"), snapshot)
-    return rebuilt.unionByName(_advance_features(features.join(buyers, ID, "anti"), orders, snapshot))
+    dated = sales.where("order_date IS NOT NULL")
+    months = dated.groupBy(ID, F.trunc("order_date", "month").alias("month")).agg(F.sum("order_value").alias("revenue"))
+    cohort = F.min("month").over(Window.partitionBy(ID))
+    active = months.withColumn("cohort_month", cohort).groupBy("cohort_month", "month")
+    spells = active.agg(F.count("*").alias("buyers"), F.sum("revenue").alias("revenue")).selectExpr(
+        "*",
+        "int(months_between(month, cohort_month)) AS first_no",
+        "first(buyers) OVER (PARTITION BY cohort_month ORDER BY month) AS cohort_size",
+        "lead(month) OVER (PARTITION BY cohort_month ORDER BY month) AS next_month",
+        "add_months(max(month) OVER (), 1) AS end_month",
+    )
+    last_no = "int(months_between(coalesce(next_month, end_month), cohort_month)) - 1"
+    return spells.selectExpr("*", f"explode(sequence(first_no, {last_no})) AS month_no").selectExpr(
+        "cohort_month",
+        "month_no",
+        "cohort_size",
+        "IF(month_no = first_no, buyers, 0) AS ordering_count",
+        "ordering_count / cohort_size AS retention_rate",
+        "CAST(IF(month_no = first_no, coalesce(revenue, 0), 0) AS decimal(18,2)) AS revenue",
+    )
 
 
-def _advance_features(features: DataFrame, orders: DataFrame, snapshot: Column) -> DataFrame:
-    """Move the features of distributors without new lines to a later snapshot.
+def run_up_to_last_order(sales: DataFrame, period_days: int) -> DataFrame:
+    """Ordering, spend and products per status, in each whole period before a distributor's last order.
 
-    Only recency, the label and the spend periods depend on the day, and those need just the recent orders.
+    Sales meet their distributor's last day under a key that includes their own day, which spreads a dominant buyer.
     """
-    recent = orders.where(F.col("order_date") >= F.date_sub(snapshot, 2 * PERIOD_DAYS))
-    moved = features.drop(*SPEND_COLUMNS).join(spend_trend(recent, snapshot), ID, "left")
-    return conform(with_recency(moved.fillna(0, list(SPEND_COLUMNS)), snapshot), FEATURES)
+    dated = sales.where("order_date IS NOT NULL")
+    own = Window.partitionBy(ID)
+    span = {"first_order_date": F.min("order_date").over(own), "last_order_date": F.max("order_date").over(own)}
+    days = materialize(dated.select(ID, "order_date").distinct().withColumns(span))
+    placed = with_recency(days, snapshot_of(days)).select(
+        ID,
+        "order_date",
+        status_name(F.col(LABEL)).alias("status"),
+        F.ceil(F.datediff("last_order_date", "order_date") / period_days).cast("int").alias("period_no"),
+        F.floor(F.datediff("last_order_date", "first_order_date") / period_days).cast("int").alias("periods"),
+    )
+    lifespans = placed.where("period_no = 0 AND periods > 0").groupBy("status", "periods").count()
+    reached = lifespans.selectExpr("status", "count", "explode(sequence(1, periods)) AS period_no")
+    present = reached.groupBy("status", "period_no").agg(F.sum("count").alias("distributor_count"))
+
+    inside = dated.join(placed.where("period_no BETWEEN 1 AND periods"), [ID, "order_date"])
+    each = inside.groupBy("status", "period_no", ID).agg(
+        F.sum("order_value").alias("spend"), F.count_distinct("product").alias("skus")
+    )
+    ordering = each.groupBy("status", "period_no").agg(
+        F.count("*").alias("ordering_count"), F.sum("spend").alias("spend"), F.sum("skus").alias("skus")
+    )
+    return present.join(ordering, ["status", "period_no"], "left").selectExpr(
+        *present.columns,
+        "coalesce(ordering_count, 0) AS ordering_count",
+        "CAST(coalesce(spend, 0) AS decimal(18,2)) AS total_spend",
+        "double(total_spend) / distributor_count AS mean_spend",
+        "coalesce(skus, 0) / distributor_count AS mean_skus",
+    )

@@ -46,15 +46,11 @@ def order_items(sales: DataFrame) -> DataFrame:
     return _merge_items(_as_items(sales))
 
 
-def summarize_items(items: DataFrame) -> DataFrame:
-    """The order summary, from one row per order and product."""
-    return _add_up_orders(items.withColumn("unique_products", F.isnotnull("product").cast("int")))
-
-
 def changed_orders(all_items: DataFrame, new_items: DataFrame) -> DataFrame:
     """The summary rows of the orders that new items open or extend, from the items of all deliveries."""
     keys = new_items.select(_whole_key().alias("key")).distinct()
-    return summarize_items(_merge_items(all_items.join(keys, _whole_key() == F.col("key"), "semi")))
+    items = _merge_items(all_items.join(keys, _whole_key() == F.col("key"), "semi"))
+    return _add_up_orders(items.withColumn("unique_products", F.isnotnull("product").cast("int")))
 
 
 def running_summary(sales: DataFrame) -> DataFrame:

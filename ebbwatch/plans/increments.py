@@ -1,64 +1,68 @@
 """Jobs that add a delivery of new trade to stored tables.
 
-On its first run in a target, each job copies or derives its starting state from the source. A delivery is
-known by a fingerprint of its content and is taken in one atomic batch, so any run may safely be repeated.
+On its first run in a target, each job copies or derives its starting state from the source. A delivery is taken
+in one atomic batch and recognised when it comes again, so any run may safely be repeated and the feed may grow.
 """
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.catalog import job
-from ebbwatch.operators import cleaning, dimension, features, history, orders
+from ebbwatch.operators import cleaning, dimension, orders, running_totals
+from ebbwatch.operators.features import PERIOD_DAYS
 from ebbwatch.operators.ranking import with_dense_ids
-from ebbwatch.plans.loading import distributor_dimension
+from ebbwatch.plans.loading import clean_transactions
 from ebbwatch.runtime import in_parallel, materialize, spread
 from ebbwatch.schemas import DISTRIBUTOR, ID, LABEL
 from ebbwatch.sources import feed
-from ebbwatch.sources.batches import BATCH_NO, OPENING, BatchTables, fingerprint
+from ebbwatch.sources.batches import OPENING, BatchTables, fingerprint
+from ebbwatch.sources.deliveries import take_new_records
 from ebbwatch.sources.tables import Target, read_table
 
 # The first moment after the period that the yearly sheets cover.
 LEDGER_CLOSE = datetime(2011, 12, 1, tzinfo=UTC)
 
+MONTH = "order_month"
+
 
 @job
 def append_feed_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the feed's clean lines to the line table, continuing its ids and adding unknown distributors.
 
-    Returns the whole line table, with `is_new` marking this delivery's lines.
+    Returns the whole line table, with `is_new` marking the lines that came from the feed.
     """
     tables = Target(spark, target).batch_tables()
     _start_dimension(spark, source, tables)
     if "order_lines" not in tables:
         with tables.batch(OPENING):
-            tables.replace("order_lines", cleaning.with_line_revenue(read_table(spark, source, "order_lines")))
-
-    records = read_table(spark, source, "line_feed")
-    delivery = f"lines-{fingerprint(records)}"
-    if not tables.has_taken(delivery):
-        with tables.batch(delivery):
-            _append_lines(records, tables)
-    is_new = F.col(BATCH_NO) == tables.number_of(delivery)
-    return tables.written("order_lines").withColumn("is_new", is_new).drop(BATCH_NO)
+            lines = cleaning.with_line_revenue(read_table(spark, source, "order_lines"))
+            tables.replace("order_lines", lines.withColumn("is_new", F.lit(False)))
+            _note_last_id(tables, or_else=0)
+    take_new_records(spark, source, tables, "lines", partial(_append_records, tables))
+    return tables.read("order_lines")
 
 
 @job
 def distributor_upsert(
     spark: SparkSession, source: str, target: str | None = None, load_time: datetime = LEDGER_CLOSE
 ) -> DataFrame:
-    """Add the totals of the sheets' trade to the stored dimension, and mark how each row changed."""
+    """Add the totals of the sheets' trade to the stored dimension, and mark how each row changed.
+
+    A batch is known by its clean lines, so other lines count even if their totals are the same.
+    """
     tables = Target(spark, target).batch_tables()
     _start_dimension(spark, source, tables)
-    trade = materialize(distributor_dimension(spark, source))
-    delivery = f"trade-{fingerprint(trade)}"
+    lines = clean_transactions(spark, source)
+    delivery = f"trade-{fingerprint(lines)}"
     if not tables.has_taken(delivery):
         with tables.batch(delivery):
             stored = tables.read("distributors").select(*DISTRIBUTOR)
-            tables.replace("distributors", dimension.merge_trade(stored, trade, load_time))
+            tables.replace("distributors", dimension.merge_trade(stored, dimension.build_dimension(lines), load_time))
     return tables.read("distributors")
 
 
@@ -66,58 +70,94 @@ def distributor_upsert(
 def incremental_feature_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the stored order summary and features up to date with the feed, without reading old lines again.
 
-    Returns the features, with each distributor's label before the delivery as `previous_churned`.
+    A delivery of any size costs the orders of its own months and of the last 180 days, one row per distributor, and
+    a look-up of its invoices and products. Returns the features, with the label before as `previous_churned`.
     """
     tables = Target(spark, target).batch_tables()
     if "distributor_features" not in tables:
         with tables.batch(OPENING):
-            _start_features(orders.as_sales(read_table(spark, source, "order_lines")), tables)
+            _add_sales(tables, orders.as_sales(read_table(spark, source, "order_lines")))
 
-    records = read_table(spark, source, "line_feed")
-    delivery = f"features-{fingerprint(records)}"
-    if not tables.has_taken(delivery):
+    def refresh(records: DataFrame) -> None:
         raw = feed.well_formed_lines(feed.parse_feed(spread(records)))
-        with tables.batch(delivery):
-            _refresh_features(orders.as_sales(cleaning.loadable_lines(raw)), tables)
+        _add_sales(tables, orders.as_sales(cleaning.loadable_lines(raw)))
+
+    take_new_records(spark, source, tables, "features", refresh)
     return tables.read("distributor_features")
 
 
+def append_numbered(tables: BatchTables, lines: DataFrame) -> None:
+    """Append to `order_lines`, continuing its ids without a gap and without reading it."""
+    last_id = tables.read("last_line_id").first().id if "last_line_id" in tables else 0
+    tables.append("order_lines", with_dense_ids(lines, "id", last_id + 1))
+    _note_last_id(tables, or_else=last_id)
+
+
+def _note_last_id(tables: BatchTables, or_else: int) -> None:
+    highest = F.coalesce(F.max("id"), F.lit(or_else))
+    tables.replace("last_line_id", tables.latest("order_lines").agg(highest.alias("id")))
+
+
 def _start_dimension(spark: SparkSession, source: str, tables: BatchTables) -> None:
     if "distributors" not in tables:
         with tables.batch(OPENING):
             tables.replace("distributors", read_table(spark, source, "distributors"))
 
 
-def _append_lines(records: DataFrame, tables: BatchTables) -> None:
+def _append_records(tables: BatchTables, records: DataFrame) -> None:
     parsed = materialize(feed.parse_feed(spread(records)))
     clean = materialize(cleaning.clean_lines(feed.well_formed_lines(parsed)))
     lines = cleaning.priced_lines(cleaning.fitting_lines(clean))
     newcomers = dimension.unknown_distributors(lines, tables.read("distributors"), datetime.now(UTC))
-    *_, (last_id,) = in_parallel(
+    in_parallel(
         records.sparkSession,
         lambda: tables.append("malformed_records", feed.malformed_records(parsed)),
         lambda: tables.append("misfit_lines", cleaning.misfit_lines(clean)),
         lambda: tables.append("distributors", newcomers),
-        tables.read("order_lines").agg(F.zeroifnull(F.max("id"))).first,
     )
-    tables.append("order_lines", with_dense_ids(lines, "id", last_id + 1))
+    append_numbered(tables, lines.withColumn("is_new", F.lit(True)))
 
 
-def _start_features(sales: DataFrame, tables: BatchTables) -> None:
-    tables.replace("order_items", orders.order_items(sales))
-    items = tables.read("order_items")
-    tables.replace("order_summary", orders.summarize_items(items))
-    summary = tables.read("order_summary")
-    tables.replace("distributor_features", features.combine_features(summary, items, features.snapshot_of(summary)))
+def _add_sales(tables: BatchTables, sales: DataFrame) -> None:
+    """Extend the stored items, orders and totals, then derive the features. The first sales meet empty tables."""
 
+    def unknown(delivered: DataFrame, table: str, where: Column | str = "true") -> DataFrame:
+        return running_totals.not_among(delivered, tables.read(table, where)) if table in tables else delivered
 
-def _refresh_features(sales: DataFrame, tables: BatchTables) -> None:
     # Once stored, the delivery has a known size, so Spark joins a small one without shuffling the rest.
-    tables.append("order_items", orders.order_items(sales))
-    items, delivered = tables.read("order_items"), tables.latest("order_items")
-    tables.upsert("order_summary", orders.changed_orders(items, delivered), orders.ORDER_KEY)
-
-    before, summary = tables.read("distributor_features"), tables.read("order_summary")
-    refreshed = history.refresh_features(before, summary, items, buyers=delivered.select(ID).distinct())
+    tables.append("order_items", _by_month(orders.order_items(sales)), MONTH)
+    items = tables.latest("order_items")
+    # The calendar bounds this list.
+    touched = F.col(MONTH).isin([month for (month,) in items.select(MONTH).distinct().collect()])
+    new_orders = unknown(items.select(*orders.ORDER_KEY).distinct(), "order_summary", touched)
+    changed = _by_month(orders.changed_orders(tables.read("order_items", touched), items))
+    new_values = unknown(running_totals.counted_values(items), "counted_values")
+
+    def extend_totals() -> None:
+        earlier = tables.read("running_totals") if "running_totals" in tables else None
+        tables.append("counted_values", new_values)
+        counted = tables.latest("counted_values")
+        tables.replace("running_totals", running_totals.extended(earlier, items, new_orders, counted))
+
+    merge_orders = partial(tables.upsert, "order_summary", changed, orders.ORDER_KEY, MONTH)
+    in_parallel(sales.sparkSession, extend_totals, merge_orders)
+    _derive_features(tables)
+
+
+def _derive_features(tables: BatchTables) -> None:
+    totals = tables.read("running_totals")
+    snapshot = running_totals.latest_snapshot(totals)
+    recent = tables.read("order_summary", F.col(MONTH) >= _month(F.date_sub(snapshot, 2 * PERIOD_DAYS)))
+    refreshed = running_totals.as_features(totals, recent, snapshot)
+    before = tables.read("distributor_features") if "distributor_features" in tables else refreshed.limit(0)
     labels = before.select(ID, F.col(LABEL).alias("previous_churned"))
     tables.replace("distributor_features", refreshed.join(labels, ID, "left"))
+
+
+def _month(day: Column) -> Column:
+    """As in 201112, and 0 for no date."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, _month(F.col("order_date")))

@@ -8,11 +8,11 @@ use a folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.runtime import materialize
@@ -27,12 +27,18 @@ OPENING = "opening"
 # After this many partitions of changes, an upsert writes the table in full, which keeps reads short.
 CHANGES_PER_COPY = 20
 
+_NUMBER_WIDTH = 10
+
 
 def fingerprint(rows: DataFrame) -> str:
     """A batch name that follows from the rows' content, whatever their order or files."""
-    digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns)).cast("decimal(28,0)")
-    count, total = rows.agg(F.count("*"), F.sum(digest)).first()
-    return f"rows-{count}-{int(total or 0) % 2**64:016x}"
+    return rows.agg(fingerprint_where(rows.columns, F.lit(True))).first()[0]
+
+
+def fingerprint_where(columns: Iterable[str], counts: Column) -> Column:
+    """The aggregate behind `fingerprint`, over those rows for which `counts` holds."""
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
+    return F.concat_ws("_", F.lit("rows"), F.count_if(counts), F.sum(F.when(counts, digest)))
 
 
 class BatchTables:
@@ -41,52 +47,45 @@ class BatchTables:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder.rstrip("/")
-        self._markers = files.list_names(spark, f"{self._folder}/_batches")
-        newest = next(filter(None, map(self._read_marker, reversed(self._markers))), None)
+        newest = self._newest_marker("*")
         self._tables = newest["tables"] if newest else {}
         self._batch_no = newest[BATCH_NO] + 1 if newest else 0
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def number_of(self, batch_name: str) -> int | None:
-        """The `batch_no` under which a batch was taken; None if it never was."""
-        named = (marker for marker in self._markers if unquote(marker.partition("-")[2]) == batch_name)
-        return next((content[BATCH_NO] for content in map(self._read_marker, named) if content), None)
-
     def has_taken(self, batch_name: str) -> bool:
-        return self.number_of(batch_name) is not None
+        return self._newest_marker(f"{'?' * _NUMBER_WIDTH}-{quote(batch_name, safe='')}") is not None
 
     @contextmanager
     def batch(self, batch_name: str) -> Iterator[None]:
         """Group the writes made inside, one per table, into a batch that counts only if all succeed."""
         before = dict(self._tables)
-        marker = f"{self._batch_no:010d}-{quote(batch_name, safe='')}"
+        marker = f"{self._folder}/_batches/{self._batch_no:0{_NUMBER_WIDTH}d}-{quote(batch_name, safe='')}"
         try:
             yield
-            files.write_json(self._spark, self._marker_path(marker), {BATCH_NO: self._batch_no, "tables": self._tables})
+            files.write_json(self._spark, marker, {BATCH_NO: self._batch_no, "tables": self._tables})
         except BaseException:
             self._tables = before
             raise
-        self._markers.append(marker)
         self._batch_no += 1
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, earlier=[])
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        self._write(table, rows, [], (), partition_by)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, self._partitions(table))
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        self._write(table, rows, self._runs(table), (), partition_by)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None) -> None:
         """Store new and changed rows, one per key. A null in the key is a value like any other."""
         if len(self._partitions(table)) > CHANGES_PER_COPY:
-            self.replace(table, _overlay(self.read(table), materialize(rows), key))
+            self.replace(table, _overlay(self.read(table), materialize(rows), key), partition_by)
         else:
-            self._write(table, rows, self._partitions(table), key)
+            self._write(table, rows, self._runs(table), key, partition_by)
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        written, key = self.written(table), self._tables[table]["key"]
+    def read(self, table: str, where: Column | str = "true") -> DataFrame:
+        """The current rows of a table. A condition, which must follow from the key, spares the other files."""
+        written, key = self.written(table).where(where), self._tables[table]["key"]
         first, *later = self._partitions(table)
         if not (key and later):
             return written.drop(BATCH_NO)
@@ -105,26 +104,33 @@ class BatchTables:
     def _read_partitions(self, table: str, batch_nos: Sequence[int]) -> DataFrame:
         if table not in self:
             raise LookupError(f"no batch has written {table} in {self._folder} yet")
-        reader = self._spark.read.schema(f"{self._tables[table]['columns']}, {BATCH_NO} int")
-        paths = (self._partition_path(table, batch_no) for batch_no in batch_nos)
-        return reader.option("basePath", files.table_path(self._folder, table)).parquet(*paths)
-
-    def _write(self, table: str, rows: DataFrame, earlier: list[int], key: Sequence[str] = ()) -> None:
-        rows.write.parquet(self._partition_path(table, self._batch_no), mode="overwrite")
-        partitions = [*earlier, self._batch_no]
-        self._tables[table] = {"columns": ddl(dict(rows.dtypes)), "key": list(key), "partitions": partitions}
+        columns = self._tables[table]["columns"] | {BATCH_NO: "int"}
+        reader = self._spark.read.schema(ddl(columns)).option("basePath", files.table_path(self._folder, table))
+        return reader.parquet(*(self._partition_path(table, batch_no) for batch_no in batch_nos)).select(*columns)
+
+    def _write(self, table: str, rows: DataFrame, runs: list, key: Sequence[str], partition_by: str | None) -> None:
+        """The partitions in force are noted as `runs` of consecutive numbers, so a stream's markers do not grow."""
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._partition_path(table, self._batch_no), mode="overwrite", partitionBy=partition_by)
+        runs = list(runs)
+        first = runs.pop()[0] if runs and runs[-1][1] == self._batch_no else self._batch_no
+        runs.append([first, self._batch_no + 1])
+        self._tables[table] = {"columns": dict(rows.dtypes), "key": list(key), "runs": runs}
+
+    def _runs(self, table: str) -> list[list[int]]:
+        return self._tables[table]["runs"] if table in self else []
 
     def _partitions(self, table: str) -> list[int]:
-        return self._tables[table]["partitions"] if table in self else []
+        return [batch_no for first, end in self._runs(table) for batch_no in range(first, end)]
 
     def _partition_path(self, table: str, batch_no: int) -> str:
         return f"{files.table_path(self._folder, table)}/{BATCH_NO}={batch_no}"
 
-    def _marker_path(self, marker: str) -> str:
-        return f"{self._folder}/_batches/{marker}"
-
-    def _read_marker(self, marker: str) -> dict | None:
-        return files.read_json(self._spark, self._marker_path(marker))
+    def _newest_marker(self, pattern: str) -> dict | None:
+        """A marker that was left half-written does not count."""
+        folder = f"{self._folder}/_batches"
+        names = reversed(files.list_names(self._spark, folder, pattern))
+        return next(filter(None, (files.read_json(self._spark, f"{folder}/{name}") for name in names)), None)
 
 
 def _overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

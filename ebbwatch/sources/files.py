@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def from_uri(uri: str) -> str:
+    """The path behind an address from Spark's file listings, which escape spaces and the like."""
+    return unquote(uri)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in absolute form, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -50,12 +56,10 @@ def version(spark: SparkSession, path: str) -> str:
     return f"{qualified(spark, path)}:{size(spark, path)}:{file_system.getFileStatus(location).getModificationTime()}"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it is missing."""
+    file_system, location = _locate(spark, f"{folder.rstrip('/')}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
 @contextmanager

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from ebbwatch.sources import batches, files
@@ -51,6 +53,15 @@ def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, targe
     assert tables.written("state").select(batches.BATCH_NO).distinct().count() == 2
 
 
+def test_markers_do_not_grow_with_a_run_of_appends(spark, target, pairs):
+    tables = BatchTables(spark, target)
+    for name in "abcd":
+        with tables.batch(name):
+            tables.append("log", pairs((name, None)))
+    assert len({marker.stat().st_size for marker in Path(target, "_batches").glob("0*")}) == 1
+    assert BatchTables(spark, target).read("log").count() == 4
+
+
 def test_fingerprints_follow_content_alone(pairs):
     assert fingerprint(pairs(("a", None), ("b", "x"))) == fingerprint(pairs(("b", "x"), ("a", None)))
     assert fingerprint(pairs(("a", None))) != fingerprint(pairs((None, "a")))

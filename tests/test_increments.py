@@ -1,8 +1,11 @@
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
-from ebbwatch.operators import history
-from ebbwatch.plans.increments import append_feed_lines, distributor_upsert, incremental_feature_refresh
+from ebbwatch.plans.increments import MONTH, append_feed_lines, distributor_upsert, incremental_feature_refresh
 from ebbwatch.plans.loading import load_audit
 from ebbwatch.sources.batches import BatchTables
 from tests import by_hand, odd_tables
@@ -61,14 +64,59 @@ def test_refresh_equals_a_full_rebuild_after_a_stop_and_a_repeat(spark, request,
     assert_same_rows(incremental_feature_refresh(spark, source, target), expected)
 
 
-def test_later_deliveries_of_any_size_need_no_old_lines(spark, odd, tmp_path, target, monkeypatch):
+def test_later_deliveries_need_no_old_lines(spark, odd, tmp_path, target):
     records = odd_tables.feed_rows()
     first, second = ([row for row in records if len(row[2] or "") % 2 == half] for half in (0, 1))
     write(tmp_path / "first", "order_lines", odd_tables.line_rows())
     incremental_feature_refresh(spark, write(tmp_path / "first", "line_feed", first), target)
-    monkeypatch.setattr(history, "MAX_BROADCAST_BUYERS", 1)
     refreshed = incremental_feature_refresh(spark, write(tmp_path / "second", "line_feed", second), target)
 
     lines = all_lines(odd)
     assert_same_rows(refreshed.drop("previous_churned"), defined("distributor_features", order_lines=lines))
-    assert_same_rows(BatchTables(spark, target).read("order_summary"), defined("order_summary", order_lines=lines))
+    summary = BatchTables(spark, target).read("order_summary").drop(MONTH)
+    assert_same_rows(summary, defined("order_summary", order_lines=lines))
+
+
+def sale(invoice_no: int, day: str = "2011-12-31") -> tuple:
+    return invoice_no, datetime(2012, 1, 1), f"new {invoice_no},P,Pen,1,{day} 14:05:00,5.00,7001,X"
+
+
+def test_a_refresh_opens_no_month_that_it_does_not_need(spark, source, target):
+    write(source, "order_lines", odd_tables.line_rows())
+    incremental_feature_refresh(spark, write(source, "line_feed", [sale(1)], "first"), target)
+    needed = {"order_items": {201102}, "order_summary": {201102, *range(201107, 201113)}}
+    for table, months in needed.items():
+        parts = Path(target, f"{table}.parquet").glob(f"*/{MONTH}=*/*.parquet")
+        unneeded = [part for part in parts if int(part.parent.name.partition("=")[2]) not in months]
+        assert unneeded
+        for part in unneeded:
+            part.write_text("deliberately corrupted for the test")
+
+    refreshed = incremental_feature_refresh(spark, write(source, "line_feed", [sale(2, "2011-02-14")], "late"), target)
+    assert_same_rows(refreshed.drop("previous_churned"), defined("distributor_features", order_lines=all_lines(source)))
+
+
+def test_a_growing_feed_adds_each_record_once(spark, tmp_path, target):
+    source = tmp_path / "100% new"
+    write(source, "order_lines", odd_tables.line_rows())
+    write(source, "distributors", odd_tables.distributor_rows())
+
+    def invoices_after(file: str, *invoice_nos: int) -> list[str]:
+        lines = append_feed_lines(spark, write(source, "line_feed", list(map(sale, invoice_nos)), file), target)
+        return [line.invoice_no for line in lines.where("is_new").orderBy("id").collect()]
+
+    assert invoices_after("empty") == []
+    assert invoices_after("first", 1) == ["new 1"]
+    assert invoices_after("second", 2) == ["new 1", "new 2"]
+    assert invoices_after("first again", 1) == ["new 1", "new 2"]
+    assert invoices_after("second", 2, 3) == ["new 1", "new 2", "new 3"]
+    assert invoices_after("first", 4) == ["new 1", "new 2", "new 3", "new 4"]
+
+
+def test_two_batches_with_equal_totals_both_count(spark, source, target):
+    write(source, "distributors", [])
+    write(source, "sheet_year_two", [])
+    for invoice_no in "121":
+        write(source, "sheet_year_one", [(invoice_no, "P", "Pen", 1, datetime(2011, 5, 5), 5.0, "D", "X")])
+        [row] = distributor_upsert(spark, source, target).collect()
+    assert (row.total_orders, row.total_revenue) == (2, Decimal("10.00"))
