@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.runtime import core_count
 from ebbwatch.schemas import TABLES, ddl
 from ebbwatch.sources import files
-from ebbwatch.sources.batches import BatchTables
+from ebbwatch.sources.batches import BatchTables, fingerprint
 from ebbwatch.sources.tables import Target, read_table
 
 # The files that are there at the start are taken in about this many batches, within a limit per batch.
@@ -36,11 +36,7 @@ def read_arrivals(source: str, table: str, target: Target) -> DataFrame:
     """
     spark, folder = target.spark, files.table_path(source, table)
     if not files.is_folder(spark, folder):
-        folder = files.table_path(target.folder, f"deliveries/{table}")
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows = read_table(spark, source, table)
-            per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * core_count(spark)))
-            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
+        folder = _cut_into_deliveries(source, table, target)
 
     waiting = sum(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))
     limit = MAX_FILES_PER_CORE * core_count(spark)
@@ -60,11 +56,13 @@ def run_stream(
     It ends when all files are taken, unless `every` names an interval, like '1 minute', to keep looking.
     `store` must compute the rows just once, since each further time would go through the state again.
     """
-    tables = target.batch_tables()
+    tables, is_replaying = target.batch_tables(), True
 
     def take(rows: DataFrame, batch_id: int) -> None:
+        nonlocal is_replaying
         batch_name = f"{name}-batch-{batch_id}"
-        if tables.has_taken(batch_name):
+        is_replaying = is_replaying and tables.has_taken(batch_name)
+        if is_replaying:
             # A stop came between storing the batch and Spark's own commit. The state still has to see it.
             rows.write.format("noop").save(mode="overwrite")
             return
@@ -83,6 +81,25 @@ def run_stream(
     return tables
 
 
+def _cut_into_deliveries(source: str, table: str, target: Target) -> str:
+    """The folder of a single file's parts. A stream cannot tell what is new in a changed file, so it refuses one."""
+    spark, name = target.spark, f"deliveries/{table}"
+    folder, version = files.table_path(target.folder, name), files.version(spark, files.table_path(source, table))
+    copied = target.load_document(name)
+    if copied is None or copied["version"] != version:
+        rows = read_table(spark, source, table)
+        if copied is None:
+            per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * core_count(spark)))
+            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
+        elif fingerprint(rows) != fingerprint(target.read(name)):
+            raise ValueError(
+                f"{table} in {source} has changed since {target.folder} took it; "
+                "deliver new rows as further files of a folder, or start over in a new target"
+            )
+        target.save_document(name, {"version": version})
+    return folder
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""

@@ -14,9 +14,10 @@ from ebbwatch.catalog import job
 from ebbwatch.learning.risk_model import RiskModel
 from ebbwatch.learning.settings import CONFIDENT_ACTIVE, CONFIDENT_CHURN
 from ebbwatch.operators import cleaning, dimension, orders
-from ebbwatch.operators.features import snapshot_of
+from ebbwatch.operators.features import day, snapshot_of, snapshot_text
 from ebbwatch.operators.splits import train_rows
-from ebbwatch.runtime import cached
+from ebbwatch.plans.increments import append_numbered
+from ebbwatch.runtime import cached, materialize
 from ebbwatch.schemas import DISTRIBUTOR, DISTRIBUTOR_TRADE, ID
 from ebbwatch.sources import feed
 from ebbwatch.sources.batches import OPENING, BatchTables
@@ -29,12 +30,15 @@ from ebbwatch.streaming.arrivals import read_arrivals, run_stream
 def stream_feed_load(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Parse, clean and deduplicate the arriving feed into a line table, quarantining what does not fit."""
+    """Parse, clean and deduplicate the arriving feed into a line table, quarantining what does not fit.
+
+    The lines are numbered and stored as `order_lines`, which makes the target a source for the feature jobs.
+    """
     output = Target(spark, target)
     parsed = feed.parse_feed(read_arrivals(source, "line_feed", output))
     clean = cleaning.clean_lines(feed.well_formed_lines(parsed)).withColumn("status", F.lit("ok"))
     records = feed.malformed_records(parsed).unionByName(clean, allowMissingColumns=True)
-    return run_stream("feed_load", records, output, _store_feed, every).read("feed_lines")
+    return run_stream("feed_load", records, output, _store_feed, every).read("order_lines").drop("id")
 
 
 @job
@@ -75,7 +79,13 @@ def stream_lapse_alerts(
     """Keep an alert for every 90 days that a distributor passed without an order, and log each change."""
     output = Target(spark, target)
     histories = lapses.order_histories(orders.as_sales(read_arrivals(source, "order_lines", output)))
-    return run_stream("lapse_alerts", histories, output, _store_alerts, every).read("lapse_alerts")
+    return current_alerts(run_stream("lapse_alerts", histories, output, _store_alerts, every))
+
+
+def current_alerts(tables: BatchTables) -> DataFrame:
+    """The alerts in a stream's target, with each one's silent days counted up to the latest snapshot."""
+    standing = tables.read("lapse_alerts").where("event != 'withdrawn'")
+    return lapses.with_durations(standing, snapshot_of(tables.read("latest_order")))
 
 
 @job
@@ -99,7 +109,7 @@ def stream_risk_flags(
 def _store_feed(records: DataFrame, tables: BatchTables) -> None:
     clean = feed.well_formed_lines(records)
     with cached(records):
-        tables.append("feed_lines", cleaning.priced_lines(cleaning.fitting_lines(clean)))
+        append_numbered(tables, cleaning.priced_lines(cleaning.fitting_lines(clean)))
         tables.append("misfit_lines", cleaning.misfit_lines(clean))
         tables.append("malformed_records", feed.malformed_records(records))
 
@@ -121,13 +131,21 @@ def _store_trade(changed: DataFrame, tables: BatchTables) -> None:
 
 
 def _store_alerts(changed: DataFrame, tables: BatchTables) -> None:
-    """Any line may move the snapshot, and with it every open alert, so the alerts are written in full."""
+    """Alerts can change only for those with new lines, and for those whom the snapshot has just passed."""
+    changed = affected = materialize(changed)
+    before = tables.read("latest_order") if "latest_order" in tables else changed.select("order_date").limit(0)
+    latest = before.union(changed.select("order_date")).agg(F.max("order_date").alias("order_date"))
+    tables.replace("latest_order", latest)
+    previous, snapshot = snapshot_text(before), snapshot_text(tables.read("latest_order"))
+    if previous not in (None, snapshot):
+        passed = lapses.just_lapsed(tables.read("order_histories"), day(previous), day(snapshot))
+        affected = changed.unionByName(passed.join(changed, ID, "anti"))
+
+    alerts = lapses.lapse_alerts(affected, day(snapshot))
+    earlier = current_alerts(tables).join(affected, ID, "semi") if "lapse_alerts" in tables else alerts.limit(0)
+    tables.append("alert_events", lapses.alert_events(earlier, alerts))
+    tables.upsert("lapse_alerts", tables.latest("alert_events"), lapses.ALERT_KEY)
     tables.upsert("order_histories", changed, [ID])
-    histories = tables.read("order_histories")
-    alerts = lapses.lapse_alerts(histories, snapshot_of(histories))
-    before = tables.read("lapse_alerts") if "lapse_alerts" in tables else alerts.limit(0)
-    tables.replace("lapse_alerts", alerts)
-    tables.append("alert_events", lapses.alert_events(before, tables.read("lapse_alerts")))
 
 
 def _store_flags(flags: DataFrame, tables: BatchTables) -> None:

@@ -27,13 +27,23 @@ def lapse_alerts(histories: DataFrame, snapshot: Column) -> DataFrame:
     """One alert per lapse. `returned_on` is null while the distributor is still silent at the snapshot."""
     ongoing = F.struct(F.col("order_date").alias("last_order_date"), F.lit(None).cast("date").alias("returned_on"))
     pauses = histories.select(ID, F.inline(F.array_append("lapses", ongoing)))
-    alerts = pauses.select(
+    return with_durations(pauses, snapshot).where(F.col("silent_days") > CHURN_DAYS)
+
+
+def with_durations(pauses: DataFrame, snapshot: Column) -> DataFrame:
+    """Pauses in the layout of alerts. The silent days of an open one grow daily, so they are never stored."""
+    return pauses.select(
         *ALERT_KEY,
         F.date_add("last_order_date", CHURN_DAYS + 1).alias("lapsed_on"),
         "returned_on",
         F.datediff(F.coalesce("returned_on", snapshot), "last_order_date").alias("silent_days"),
     )
-    return alerts.where(F.col("silent_days") > CHURN_DAYS)
+
+
+def just_lapsed(histories: DataFrame, previous: Column, snapshot: Column) -> DataFrame:
+    """The histories whose silence has become a lapse between two snapshots."""
+    earliest, latest = F.date_sub(previous, CHURN_DAYS), F.date_sub(snapshot, CHURN_DAYS + 1)
+    return histories.where(F.col("order_date").between(earliest, latest))
 
 
 def alert_events(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ebbwatch.plans.features import distributor_features
 from ebbwatch.sources import files
 from ebbwatch.sources.batches import BatchTables
 from ebbwatch.streaming import jobs
@@ -35,6 +36,18 @@ def test_feed_load_takes_each_line_once(spark, odd, source, target, monkeypatch)
     assert lines.count() + tables.read("misfit_lines").count() == len(defined("clean_transactions", **sheets))
     assert tables.read("malformed_records").count() == len(records) - len(sheets["sheet_year_one"])
 
+    assert sorted(row.id for row in tables.read("order_lines").collect()) == list(range(1, lines.count() + 1))
+    loaded = by_hand.as_order_lines(by_hand.loaded_lines(**sheets))
+    assert_same_rows(distributor_features(spark, target), defined("distributor_features", order_lines=loaded))
+
+
+def test_a_single_file_may_be_sent_again_but_not_changed(spark, source, target):
+    lines = odd_tables.line_rows()
+    first = tuples(jobs.stream_order_summary(spark, write(source, "order_lines", lines[:2]), target))
+    assert tuples(jobs.stream_order_summary(spark, write(source, "order_lines", lines[1::-1]), target)) == first
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.stream_order_summary(spark, write(source, "order_lines", lines[:5]), target)
+
 
 def test_order_summary_adds_up_orders_spread_over_batches(spark, odd, source, target, monkeypatch):
     lines = odd_tables.line_rows()
@@ -70,13 +83,19 @@ def test_alerts_are_raised_closed_corrected_and_withdrawn(spark, source, target)
         rows = [(0, "1", buyer, "P", "", 1, datetime.fromisoformat(day), Decimal(1), None) for buyer, day in sales]
         alerts = jobs.stream_lapse_alerts(spark, write(source, "order_lines", rows, sales[0][1]), target)
         assert_same_rows(alerts, defined("stream_lapse_alerts", order_lines=read(source, "order_lines")))
-        events = BatchTables(spark, target).latest("alert_events").collect()
+        tables = BatchTables(spark, target)
+        events = tables.latest("alert_events").collect()
+        assert tables.latest("lapse_alerts").count() == len(events)
         return sorted((row.distributor_id, str(row.last_order_date), row.event) for row in events)
 
     assert events_after(("A", "2011-01-01"), ("B", "2011-05-01")) == [("A", "2011-01-01", "raised")]
     assert events_after(("A", "2011-06-01")) == [("A", "2011-01-01", "closed")]
     assert events_after(("A", "2011-04-02")) == [("A", "2011-01-01", "corrected")]
     assert events_after(("A", "2011-04-01")) == [("A", "2011-01-01", "withdrawn")]
+    # Other buyers' lines move the snapshot up to B's last quiet day, past it, and on.
+    assert events_after(("C", "2011-07-29")) == []
+    assert events_after(("C", "2011-07-30")) == [("B", "2011-05-01", "raised")]
+    assert events_after(("C", "2011-08-15")) == []
 
 
 def test_risk_flags_keep_the_saved_model_when_more_rows_arrive(spark, odd, source, target):
