@@ -10,9 +10,14 @@ from ebbwatch.functions.labels import CHURN_DAYS
 from ebbwatch.operators import features, history, orders, reports, segments
 from ebbwatch.operators.audits import require
 from ebbwatch.runtime import materialize
-from ebbwatch.schemas import LABEL
+from ebbwatch.schemas import FEATURE_STORE, ID, LABEL
+from ebbwatch.sources.database import Database
 from ebbwatch.sources.tables import Target, read_table
 
+# Where a job's `store` option takes the features from: the source's lines, or a stored copy of the feature store.
+FROM_LINES = "lines"
+STORED_COPIES = ("table", "database")
+
 
 @job
 def order_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -117,14 +122,29 @@ def past_day(sales: DataFrame, as_of: str | None) -> Column:
     return features.day(as_of) if as_of else F.date_sub(features.snapshot_of(sales), CHURN_DAYS)
 
 
-def current_features(spark: SparkSession, source: str) -> DataFrame:
-    """The features of the source's lines, computed once for any number of readers."""
+def current_features(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
+    """The features for any number of readers: computed once from the source's lines, or from a stored copy."""
+    if store != FROM_LINES:
+        return current_store(spark, source, store)
     sales = read_sales(spark, source)
     return materialize(features.distributor_features(sales, features.snapshot_of(sales)))
 
 
-def current_store(spark: SparkSession, source: str) -> DataFrame:
-    return segments.feature_store(current_features(spark, source))
+def current_store(spark: SparkSession, source: str, store: str = FROM_LINES, url: str | None = None) -> DataFrame:
+    """The feature store: built from the source's 'lines', its 'table' in the source, or its view in the 'database'."""
+    if store == FROM_LINES:
+        return segments.feature_store(current_features(spark, source))
+    if store == "table":
+        return read_table(spark, source, "feature_store")
+    if store == "database":
+        # Fetched once, so that all readers see one state and the database serves a single scan.
+        return materialize(Database.configured(spark, url).read("feature_store", FEATURE_STORE, split_by="read_slice"))
+    raise ValueError(f"store must be one of {(FROM_LINES, *STORED_COPIES)}")
+
+
+def publish_to_database(store: DataFrame, database: Database) -> None:
+    """Replace the database's `feature_store` view. Ids are text, so a `read_slice` lets readers divide it evenly."""
+    database.publish("feature_store", store.withColumn("read_slice", F.hash(ID)), table="feature_store_rows")
 
 
 def store_features(sales: DataFrame, target: Target) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Descriptive reports on who churns, and lists for the sales teams."""
+"""Descriptive reports on who churns, and lists for the sales teams.
+
+A job with a `store` option builds its features from the source's 'lines' by default. Given 'table' or 'database',
+it reads only the source's `feature_store` table or the configured database's view of that name.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.catalog import job
-from ebbwatch.operators import cleaning, features, orders, reports, segments
-from ebbwatch.plans.features import current_features, current_store, forward_labeled_features, past_day, read_sales
+from ebbwatch.operators import cleaning, features, history, orders, reports, segments
+from ebbwatch.plans.features import (
+    FROM_LINES,
+    current_features,
+    current_store,
+    forward_labeled_features,
+    past_day,
+    read_sales,
+)
 from ebbwatch.runtime import in_parallel
 from ebbwatch.sources.tables import Target, read_sheets, read_table
 
@@ -35,46 +46,52 @@ def sheets_to_segment_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def churn_distribution(spark: SparkSession, source: str) -> DataFrame:
+def churn_distribution(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
     """Count active and churned distributors, with their shares."""
+    if store != FROM_LINES:
+        return reports.churn_distribution(current_store(spark, source, store))
     return reports.churn_distribution(features.churn_labels(read_sales(spark, source)))
 
 
 @job
-def feature_checks(spark: SparkSession, source: str) -> DataFrame:
+def feature_checks(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
     """Check the feature table by its size, six feature means and four null counts."""
+    if store != FROM_LINES:
+        return reports.feature_checks(current_store(spark, source, store))
     sales = read_sales(spark, source)
     return reports.feature_checks(features.distributor_features(sales, features.snapshot_of(sales)))
 
 
 @job
-def segment_report(spark: SparkSession, source: str) -> DataFrame:
+def segment_report(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
     """Show each segment's size, mean spend and churn rate, highest churn first."""
-    return reports.segment_report(_segmented(read_sales(spark, source)))
+    return reports.segment_report(_current_segments(spark, source, store))
 
 
 @job
-def density_histograms(spark: SparkSession, source: str, bins: int = reports.HISTOGRAM_BINS) -> DataFrame:
+def density_histograms(
+    spark: SparkSession, source: str, bins: int = reports.HISTOGRAM_BINS, store: str = FROM_LINES
+) -> DataFrame:
     """Give density histograms of five features, separately for active and churned distributors."""
-    return reports.density_histograms(current_features(spark, source), bins)
+    return reports.density_histograms(current_features(spark, source, store), bins)
 
 
 @job
-def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
     """Give the Pearson correlation of every pair of the store's numeric columns."""
-    return reports.correlation_matrix(current_store(spark, source))
+    return reports.correlation_matrix(current_store(spark, source, store))
 
 
 @job
-def label_correlations(spark: SparkSession, source: str) -> DataFrame:
+def label_correlations(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
     """Rank the store's numeric columns by their signed correlation with churn."""
-    return reports.label_correlations(current_store(spark, source))
+    return reports.label_correlations(current_store(spark, source, store))
 
 
 @job
-def leakage_audit(spark: SparkSession, source: str) -> DataFrame:
+def leakage_audit(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
     """Rank the store's numeric columns by the AUC that each reaches alone, to catch any that give the label away."""
-    return reports.leakage_audit(current_store(spark, source))
+    return reports.leakage_audit(current_store(spark, source, store))
 
 
 @job
@@ -84,9 +101,9 @@ def early_warning_signals(spark: SparkSession, source: str, as_of: str | None =
 
 
 @job
-def status_profile(spark: SparkSession, source: str) -> DataFrame:
+def status_profile(spark: SparkSession, source: str, store: str = FROM_LINES) -> DataFrame:
     """Compare active and churned distributors by the mean and exact median of six features."""
-    return reports.status_profile(current_features(spark, source))
+    return reports.status_profile(current_features(spark, source, store))
 
 
 @job
@@ -101,16 +118,30 @@ def segment_migration(spark: SparkSession, source: str, as_of: str | None = None
 
 
 @job
-def win_back_list(spark: SparkSession, source: str, per_country: int = 20) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Follow each month's new distributors through all later months: how many order, and what they spend."""
+    return history.cohort_retention(read_sales(spark, source))
+
+
+@job
+def pre_churn_trajectory(spark: SparkSession, source: str, period_days: int = 30) -> DataFrame:
+    """Show whether distributors fade or stop at once, by their trade in each period before their last order."""
+    return history.run_up_to_last_order(read_sales(spark, source), period_days)
+
+
+@job
+def win_back_list(spark: SparkSession, source: str, per_country: int = 20, store: str = FROM_LINES) -> DataFrame:
     """List each country's highest-spending 'At Risk' distributors, for recovery visits."""
-    store = _segmented(read_sales(spark, source))
-    return segments.win_back_list(store, read_table(spark, source, "distributors"), per_country)
+    segmented = _current_segments(spark, source, store)
+    return segments.win_back_list(segmented, read_table(spark, source, "distributors"), per_country)
 
 
 @job
-def exploration_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, source: str, target: str | None = None, store: str = FROM_LINES, url: str | None = None
+) -> DataFrame:
     """Write the six descriptive reports from one state of the store, and return the figures to chart."""
-    output, store = Target(spark, target), current_store(spark, source)
+    output, rows = Target(spark, target), current_store(spark, source, store, url)
     builders = (
         reports.churn_distribution,
         reports.segment_report,
@@ -120,7 +151,7 @@ def exploration_report(spark: SparkSession, source: str, target: str | None = No
     )
 
     def write(build: Callable[[DataFrame], DataFrame]) -> tuple[str, DataFrame]:
-        return build.__name__, output.replace(build.__name__, build(store))
+        return build.__name__, output.replace(build.__name__, build(rows))
 
     stored = dict(in_parallel(spark, *(partial(write, build) for build in builders)))
     ranking = reports.rank_by_label_correlation(stored["correlation_matrix"])
@@ -128,6 +159,10 @@ def exploration_report(spark: SparkSession, source: str, target: str | None = No
     return reduce(DataFrame.union, (_charted_figures(name, report) for name, report in stored.items()))
 
 
+def _current_segments(spark: SparkSession, source: str, store: str) -> DataFrame:
+    return _segmented(read_sales(spark, source)) if store == FROM_LINES else current_store(spark, source, store)
+
+
 def _segmented(sales: DataFrame, snapshot: Column | None = None) -> DataFrame:
     """The part of the store that segments need, which spares the gaps and the product counts."""
     return segments.with_segments(features.rfm_values(sales, snapshot))

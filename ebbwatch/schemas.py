@@ -56,6 +56,16 @@ LOADED_LINE = {
 # Readers derive a line's revenue, so a line table need not store it.
 ORDER_LINE = {"id": "bigint"} | {name: kind for name, kind in LOADED_LINE.items() if name != "line_revenue"}
 
+# The declared widths of text columns, in code points.
+TEXT_WIDTHS = {
+    "invoice_no": 20,
+    "distributor_id": 20,
+    "stock_code": 20,
+    "description": 255,
+    "country": 100,
+    "rfm_segment": 20,
+}
+
 DISTRIBUTOR_TRADE = {
     "distributor_id": "string",
     "country": "string",
@@ -168,6 +178,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
+def require_columns(stored: Iterable[str], schema: Schema, table: str) -> None:
+    if missing := schema.keys() - {column.lower() for column in stored}:
+        raise ValueError(f"{table} lacks the columns {sorted(missing)}")
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the declared columns, in their order and types."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))

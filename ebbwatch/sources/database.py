@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.runtime import is_single_process, scratch_folder, spread
-from ebbwatch.schemas import Schema, conform
+from ebbwatch.schemas import TEXT_WIDTHS, Schema, conform, ddl, require_columns
 from ebbwatch.sources import files
 
 # Session settings under this prefix, such as `url`, `user` and `password`, become JDBC options.
@@ -16,6 +19,8 @@ SETTINGS_PREFIX = "spark.ebbwatch.jdbc."
 
 ROWS_PER_INSERT = 10_000
 COPY_ATTEMPTS = 3
+# What all common databases allow. A wider column becomes large text.
+MAX_VARCHAR_WIDTH = 4000
 
 
 @dataclass(frozen=True)
@@ -43,10 +48,22 @@ class Database:
             options["url"] = _trial_url(spark)
         return cls(spark, options, connections)
 
+    @property
+    def url(self) -> str:
+        return self.options["url"]
+
     def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace a table or append to it. Each partition is one transaction."""
-        writer = rows.write.format("jdbc").options(**self.options, dbtable=table)
+        widths, stand_in = _text_widths(rows), uuid.uuid4().hex[: min(TEXT_WIDTHS.values())]
+        # Spark sends Derby a null text as large text, which a VARCHAR column refuses, so a stand-in goes first.
+        filled = list(widths) if self.url.startswith("jdbc:derby:") else []
+        sent = rows.withColumns({name: F.when(F.isnull(name), stand_in).otherwise(F.col(name)) for name in filled})
+        writer = sent.write.format("jdbc").options(**self.options, dbtable=table)
+        if widths:
+            writer.option("createTableColumnTypes", ddl({name: f"VARCHAR({width})" for name, width in widths.items()}))
         writer.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections).save(mode=mode)
+        for column in map(self._quoted, filled):
+            self._execute(f"UPDATE {table} SET {column} = NULL WHERE {column} = '{stand_in}'")
 
     def copy(self, table: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Replace a table and return it read back.
@@ -60,16 +77,42 @@ class Database:
                 return self.read(table, dict(rows.dtypes), split_by)
         raise RuntimeError(f"after {COPY_ATTEMPTS} attempts, table {table} still does not hold every row once")
 
+    def publish(self, view: str, rows: DataFrame, table: str) -> None:
+        """Replace a table and the view of it that analysts read."""
+        self._drop_view(view)
+        self.copy(table, rows)
+        self._execute(f"CREATE VIEW {view} AS SELECT * FROM {table}")
+
     def read(self, table: str, columns: Schema, split_by: str | None = None) -> DataFrame:
         """A whole table or view; over all connections if a whole-number column is named to split it by."""
         reader = self._reader().options(dbtable=table, fetchsize=ROWS_PER_INSERT, preferTimestampNTZ=True)
+        spellings = {name.lower(): name for name in reader.load().columns}
+        require_columns(spellings, columns, f"{table} in the database")
         if split_by:
-            spellings = {name.lower(): name for name in reader.load().columns}
             column = self._quoted(spellings[split_by.lower()])
             low, high = self._summary(table, f"MIN({column})", f"MAX({column})")
             reader = reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
         return conform(reader.load(numPartitions=self.connections), columns)
 
+    def _drop_view(self, view: str) -> None:
+        """Not every database knows DROP VIEW IF EXISTS, nor spells names in the same case."""
+        with self._connection() as connection:
+            catalog, place = connection.getMetaData(), (connection.getCatalog(), connection.getSchema())
+            exists = any(catalog.getTables(*place, name, None).next() for name in (view, view.upper()))
+        if exists:
+            self._execute(f"DROP VIEW {view}")
+
+    def _execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _connection(self) -> closing:
+        """A plain JDBC connection, for the statements that Spark has no writer for."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options)
 
@@ -79,10 +122,24 @@ class Database:
         return list(self._reader().load(query=f"SELECT {figures} FROM {table}").first())
 
     def _quoted(self, column: str) -> str:
-        quote = "`" if self.options["url"].startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
         return f"{quote}{column}{quote}"
 
 
+def _text_widths(rows: DataFrame) -> dict[str, int]:
+    """The declared widths of the text columns, with which they can serve as keys. No value is ever cut.
+
+    A column grows to its longest value, counted in UTF-16 units as some databases do.
+    """
+    widths = [
+        F.greatest(F.max(F.octet_length(F.encode(name, "UTF-16BE")) / 2), F.lit(width)).cast("int").alias(name)
+        for name, width in TEXT_WIDTHS.items()
+        if name in rows.columns
+    ]
+    needed = rows.agg(*widths).first().asDict() if widths else {}
+    return {name: width for name, width in needed.items() if width <= MAX_VARCHAR_WIDTH}
+
+
 def _trial_url(spark: SparkSession) -> str:
     """A Derby database in the shared folder. Kept in memory, it would hold whole tables on Spark's heap."""
     folder = files.qualified(spark, scratch_folder(spark)) if is_single_process(spark) else ""

@@ -28,9 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     declared = schemas.TABLES[name]
     batched = BatchTables(spark, folder)
     stored = batched.read(name) if name in batched else spark.read.parquet(files.table_path(folder, name))
-    missing = declared.keys() - {column.lower() for column in stored.columns}
-    if missing:
-        raise ValueError(f"table {name} in {folder} lacks the columns {sorted(missing)}")
+    schemas.require_columns(stored.columns, declared, f"table {name} in {folder}")
     return schemas.conform(stored, declared)
 
 
@@ -53,7 +51,7 @@ class Target:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace only the partitions that occur among the rows and return the whole table read back."""
-        return self._write(name, rows.hint("rebalance", partition_by), partition_by, "dynamic")
+        return self._write(name, rows, partition_by, "dynamic")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.table_path(self.folder, name))

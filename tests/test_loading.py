@@ -10,7 +10,7 @@ from ebbwatch.schemas import DISTRIBUTOR
 from ebbwatch.sources.database import Database
 from ebbwatch.sources.tables import read_table
 from tests import by_hand, odd_tables
-from tests.helpers import assert_same_rows, defined, document, read, table, tuples, write
+from tests.helpers import assert_same_rows, defined, document, read, sql, table, tuples, write
 
 NOON = datetime(2011, 1, 1, 12)
 
@@ -106,6 +106,19 @@ def test_a_copy_starts_over_if_rows_were_inserted_twice(spark, odd, monkeypatch)
     assert_same_rows(Database.configured(spark).copy("distributors", rows, split_by="total_orders"), rows)
 
 
+def test_lines_come_back_from_a_view_value_for_value_and_their_ids_serve_as_keys(spark, odd, source):
+    longest = (1000, "1", "7001", "P", "𝔘" * 255, 2, NOON, Decimal("0.05"), "y" * 101)
+    write(source, "order_lines", [*odd_tables.line_rows(), longest])
+    write(source, "distributors", odd_tables.distributor_rows())
+    database = Database.configured(spark)
+    loading.database_transfer(spark, odd, database.url)
+    assert_same_rows(loading.database_transfer(spark, source, database.url), defined("database_transfer", source))
+
+    # The database itself joins here, which it would refuse to do on large text.
+    join = 'SELECT "id" FROM order_lines JOIN distributors USING ("distributor_id")'
+    assert_same_rows(database.read(f"({join}) AS joined", {"id": "bigint"}), sql(join, source))
+
+
 def test_an_empty_table_is_copied_and_read_back(spark, odd):
     rows = read_table(spark, odd, "distributors").limit(0)
     assert Database.configured(spark).copy("distributors", rows, split_by="total_orders").isEmpty()
