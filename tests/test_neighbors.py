@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from ebbwatch.learning import settings, tuning
+from ebbwatch.learning.division import CROWDED, Division
 from ebbwatch.learning.neighbors import nearest_neighbors
 from ebbwatch.operators.scaling import SCALED_FEATURES
 from ebbwatch.plans.classifiers import approx_neighbors, training_data
@@ -19,10 +20,13 @@ def nearest_positions(train, queries, k: int) -> np.ndarray:
     return np.argsort(squared_distances(train, queries).round(9), kind="stable")[:, :k]
 
 
-@pytest.mark.parametrize(("k", "cell_rows", "tile_rows"), [(3, 10, 1000), (7, 40, 6), (1000, 50, 100)])
-def test_the_search_is_exact_for_any_division_of_the_work(odd_data, k, cell_rows, tile_rows):
+@pytest.mark.parametrize(
+    ("k", "cell_rows", "tile_rows", "layer_depth"),
+    [(3, 10, 1000, 12), (7, 40, 6, 12), (1000, 50, 100, 12), (2, 8, 9, 1)],
+)
+def test_the_search_is_exact_for_any_division_of_the_work(odd_data, k, cell_rows, tile_rows, layer_depth):
     train, test = map(odd_data.scaler.apply, (odd_data.train, odd_data.test))
-    found = nearest_neighbors(train, test, k, cell_rows=cell_rows, tile_rows=tile_rows)
+    found = nearest_neighbors(train, test, k, cell_rows=cell_rows, tile_rows=tile_rows, layer_depth=layer_depth)
     train, test = by_id(train), by_id(test)
     expected = [
         (name, number, neighbor)
@@ -32,6 +36,20 @@ def test_the_search_is_exact_for_any_division_of_the_work(odd_data, k, cell_rows
     assert tuples(found.select(ID, "neighbor_no", "neighbor_id")) == tuples(expected)
 
 
+def test_cells_keep_dividing_past_the_depth_of_one_layer(spark, medium):
+    data = training_data(spark, medium)
+    train = data.scaler.apply(data.train).dropDuplicates(SCALED_FEATURES)
+    sizes = [size for _, size in Division(train, 50, layer_depth=2).residents.groupBy("cell").count().collect()]
+    assert sum(sizes) == train.count() > 4000 and max(sizes) <= CROWDED * 50
+
+
+def test_a_row_in_a_sparse_cell_takes_its_bound_from_a_box_around_it(odd_data):
+    train = odd_data.scaler.apply(odd_data.folded)
+    bounds = by_id(Division(train.dropDuplicates(SCALED_FEATURES), 16).homes(train, k=30)).bound.to_numpy()
+    thirtieth = np.sort(squared_distances(by_id(train), by_id(train)))[:, 29]
+    assert np.isfinite(bounds).all() and (bounds >= thirtieth).all()
+
+
 def test_the_sweep_scores_each_fold_from_the_others(odd_data):
     train = by_id(odd_data.scaler.apply(odd_data.folded))
     votes = train.churned.to_numpy()[nearest_positions(train, train, 21)]
