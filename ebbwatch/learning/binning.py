@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.ranking import in_bands
-from ebbwatch.schemas import MODEL_FEATURES
+from ebbwatch.runtime import in_parallel
+from ebbwatch.schemas import FOLD, MODEL_FEATURES
 
 BIN_COUNT = 64
 
@@ -40,6 +42,36 @@ class Bins:
         """Bin numbers for a matrix with one line per feature."""
         return np.stack([np.searchsorted(cuts, line).astype(np.uint8) for cuts, line in zip(self.thresholds, values)])
 
+    def without(self, held_out: int) -> Bins:
+        """The thresholds for the fit that holds out a fold."""
+        return self
+
+    def lines(self, held_out: int) -> slice:
+        """The lines of `apply`'s result for that fit."""
+        return slice(None)
+
+
+@dataclass(frozen=True)
+class FoldBins:
+    """Bins for each held-out fold, fitted on the other rows alone. They stand wherever `Bins` do."""
+
+    by_fold: Mapping[int, Bins]
+
+    @classmethod
+    def fit(cls, folded_train: DataFrame, held_out: Sequence[int]) -> FoldBins:
+        fits = (partial(Bins.fit, folded_train.where(F.col(FOLD) != fold)) for fold in held_out)
+        return cls(dict(zip(held_out, in_parallel(folded_train.sparkSession, *fits))))
+
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([bins.apply(values) for bins in self.by_fold.values()])
+
+    def without(self, held_out: int) -> Bins:
+        return self.by_fold[held_out]
+
+    def lines(self, held_out: int) -> slice:
+        first = list(self.by_fold).index(held_out) * len(MODEL_FEATURES)
+        return slice(first, first + len(MODEL_FEATURES))
+
 
 def _between(below: float, above: float) -> float:
     """The midpoint, without the stray digits that would clutter a printed rule."""

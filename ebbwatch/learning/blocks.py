@@ -37,10 +37,9 @@ UPDATES_PER_CHECKPOINT = 10
 
 _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
-# Over TCP, a Python worker waits 40 ms for its input unless the function or the data fills a 64 KB segment.
-# That would triple the time of a pass, so the function of a task with few rows carries a segment of ballast.
-_SEGMENT_BYTES = 66_000
-_FEW_ROWS = 4_000
+# A Python worker collects garbage after every task, and tracing its modules costs three times a small pass. With
+# this setting true, the passes exempt those modules from collection for the rest of the worker's life.
+FREEZE_SETTING = "spark.ebbwatch.freezeWorkerImports"
 
 
 @dataclass(frozen=True)
@@ -63,6 +62,9 @@ class Block:
         """The same rows, a third smaller, for passes that only add them up."""
         return replace(self, ids=pa.nulls(len(self)))
 
+    def with_lines(self, lines: slice) -> Block:
+        return replace(self, values=self.values[lines])
+
     def take(self, rows: np.ndarray) -> Block:
         columns = self.keys, self.labels, self.folds, self.values
         return Block(self.ids.take(rows), *(column.take(rows, axis=-1) for column in columns))
@@ -96,7 +98,7 @@ class Blocks:
         self.row_count = rows.count()
         worthwhile = min(core_count(self.spark), math.ceil(math.sqrt(self.row_count / overhead_rows)))
         self._tasks = tasks = max(2, worthwhile, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
-        self._ballast = bytes(_SEGMENT_BYTES if self.row_count < tasks * _FEW_ROWS else 0)
+        self._freezes = self.spark.conf.get(FREEZE_SETTING, "false") == "true"
 
         fold = F.col(FOLD) if FOLD in rows.columns else F.lit(0)
         columns = ID, draw("rows", seed).alias("key"), F.col(LABEL).cast("tinyint"), fold.cast("tinyint").alias(FOLD)
@@ -115,7 +117,7 @@ class Blocks:
 
     def total(self, summarize: Callable[[Any], np.ndarray]) -> np.ndarray:
         """The sum of a summary over all blocks, merged in stages on the executors if there are many."""
-        blocks, add_up = self._cached[-1], partial(_add_up, summarize, self._ballast)
+        blocks, add_up = self._cached[-1], partial(_add_up, summarize, self._freezes)
         if self._tasks <= RESULTS_PER_MERGE:
             summed = sum(map(_unpacked, blocks.context.runJob(blocks, add_up, range(self._tasks))))
         else:
@@ -189,9 +191,10 @@ def summable(values: np.ndarray, bits: int) -> np.ndarray:
     return np.rint(values * 2.0**bits) * 2.0**-bits
 
 
-def _add_up(summarize: Callable, _ballast: bytes, blocks: Iterable) -> Iterator[tuple[bytes, int]]:
+def _add_up(summarize: Callable, freezes: bool, blocks: Iterable) -> Iterator[tuple[bytes, int]]:
     """One task's sum, compressed: most cells of a histogram are empty."""
-    _freeze_imports(len(sys.modules))
+    if freezes:
+        _freeze_imports(len(sys.modules))
     summed = pickle.dumps(sum(map(summarize, blocks)))
     yield pa.compress(summed, "zstd", asbytes=True), len(summed)
 
@@ -202,7 +205,6 @@ def _unpacked(compressed: tuple[bytes, int]) -> np.ndarray:
 
 @cache
 def _freeze_imports(_module_count: int) -> None:
-    """A worker collects garbage after every task, and tracing its modules costs three times a small pass."""
     gc.collect()
     gc.freeze()
 

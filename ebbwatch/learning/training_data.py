@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.learning.binning import Bins
+from ebbwatch.learning.binning import Bins, FoldBins
 from ebbwatch.learning.blocks import TEST_FOLD
 from ebbwatch.operators import splits
 from ebbwatch.operators.scaling import Scaler, complete_rows
@@ -50,6 +50,11 @@ class TrainingData:
         """The train rows in their cross-validation folds."""
         return splits.with_folds(self.train, seed=self.seed)
 
+    @_shared_property
+    def fold_bins(self) -> FoldBins:
+        """For cross-validation: each fold's thresholds come from the other folds only."""
+        return FoldBins.fit(self.folded, range(splits.FOLD_COUNT))
+
     @_shared_property
     def with_roles(self) -> DataFrame:
         """The train rows, divided into 'fit' and 'validation' rows for early stopping."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import gc
+import atexit
 import io
+import shutil
 import tempfile
 import threading
 import uuid
@@ -42,6 +43,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Boosting runs thousands of short Python tasks, and loopback TCP can stall each for 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
+    # The application is these jobs' own, so they may tune its Python workers; see `learning.blocks`.
+    "spark.ebbwatch.freezeWorkerImports": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -72,13 +75,14 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a single-process session may leave it unnamed."""
+    """The folder that all executors reach. A single-process session that names none gets one until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="ebbwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -122,12 +126,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def release_finished_shuffles(spark: SparkSession) -> None:
-    """Spark frees a shuffle's disk space only once its plan has been garbage collected on both sides."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

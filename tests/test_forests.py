@@ -71,6 +71,15 @@ def test_a_forest_is_the_same_however_its_work_is_divided(odd_data, monkeypatch)
     assert list(fine.gains()) == list(coarse.gains())
 
 
+def test_trees_grown_in_place_equal_those_finished_in_groups(odd_data, monkeypatch):
+    rows, chosen = odd_data.train.union(odd_data.test), replace(DEEP_FOREST, max_depth=10)
+    in_place = grow_forests(rows, odd_data.bins, [chosen])
+    monkeypatch.setattr(forests, "MAX_DEPTH_IN_PLACE", 0)
+    in_groups = grow_forests(rows, odd_data.bins, [chosen])
+    assert scores_of(in_place) == scores_of(in_groups)
+    assert list(in_place.gains()) == list(in_groups.gains())
+
+
 def test_candidates_grown_together_equal_those_grown_alone(odd_data):
     rows = odd_data.train.union(odd_data.test)
     candidates = [

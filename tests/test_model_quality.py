@@ -1,20 +1,67 @@
-"""Held-out quality of the classifiers at their full settings."""
+"""Held-out quality of the classifiers at their full settings, on at least 1,000 test and 4,000 train rows."""
 
 import pytest
 
 from ebbwatch.catalog import all_jobs
 from ebbwatch.plans.classifiers import training_data
 from ebbwatch.schemas import MODEL_FEATURES
-from tests.helpers import by_id, pairwise_auc
+from tests.helpers import by_id, pairwise_auc, read
 
 FORESTS = ("decision_tree", "bagged_trees", "random_forest")
-BOOSTERS = ("adaboost", "stochastic_boosting", "regularized_boosting", "leafwise_boosting")
+BOOSTERS = ("adaboost", "gradient_boosting", "stochastic_boosting", "regularized_boosting", "leafwise_boosting")
 
 
-@pytest.mark.parametrize("name", ["rbf_svm", *FORESTS, *BOOSTERS])
-def test_the_model_beats_every_single_feature(spark, medium, name):
-    test, scored = by_id(training_data(spark, medium).test), by_id(all_jobs()[name](spark, medium))
-    single = max(abs(pairwise_auc(test.churned, test[feature]) - 0.5) + 0.5 for feature in MODEL_FEATURES)
+def best_single_auc(rows, at_least: int) -> float:
+    assert len(rows) >= at_least
+    return max(abs(pairwise_auc(rows.churned, rows[feature]) - 0.5) + 0.5 for feature in MODEL_FEATURES)
+
+
+def assert_beats_every_feature(scored, test) -> None:
     assert scored.churned.equals(test.churned)
     assert scored.score.between(0, 1).all()
-    assert pairwise_auc(scored.churned, scored.score) > single
+    assert pairwise_auc(scored.churned, scored.score) > best_single_auc(test, 1000)
+
+
+@pytest.fixture(scope="module")
+def data(spark, medium):
+    return training_data(spark, medium)
+
+
+@pytest.fixture(scope="module")
+def compared(spark, medium, tmp_path_factory):
+    """The target and the leaderboard of one comparison, which fits the slow models side by side."""
+    target = str(tmp_path_factory.mktemp("compared"))
+    return target, all_jobs()["model_comparison"](spark, medium, target).toPandas().set_index("model_name")
+
+
+@pytest.mark.parametrize("name", ["rbf_svm", *FORESTS])
+def test_the_model_beats_every_single_feature(spark, medium, data, name):
+    assert_beats_every_feature(by_id(all_jobs()[name](spark, medium)), by_id(data.test))
+
+
+@pytest.mark.parametrize("name", [*BOOSTERS, "stacked_ensemble"])
+def test_the_compared_model_beats_every_single_feature(data, compared, name):
+    scored = read(compared[0], "scored_rows").to_pandas().set_index("distributor_id").sort_index()
+    assert_beats_every_feature(scored[scored.model_name == name], by_id(data.test))
+
+
+def test_the_leaderboard_has_no_weak_model_and_a_winner_above_naive_bayes(data, compared):
+    _, board = compared
+    assert board.roc_auc.min() >= best_single_auc(by_id(data.test), 1000) - 0.04
+    assert board.roc_auc.max() > board.roc_auc["gaussian_nb"]
+    assert board.accuracy["cascade_classifier"] >= board.accuracy["gaussian_nb"] - 0.02
+
+
+def test_tuning_reaches_the_best_single_feature(data, compared):
+    def areas(name: str) -> list[float]:
+        return read(compared[0], f"tuning/{name}")["cv_auc"].to_pylist()
+
+    single = best_single_auc(by_id(data.train), 4000)
+    assert all(max(areas(name)) > single for name in ("tree_depth_sweep", "forest_grid_search", "forest_random_search"))
+    assert min(areas("svm_c_sweep")) > 0.6 and max(areas("svm_c_sweep")) >= single - 0.03
+
+
+def test_the_whole_pipeline_scores_about_as_well_as_its_best_feature(spark, large, target):
+    scores = by_id(all_jobs()["churn_end_to_end"](spark, large, target)).score
+    test = by_id(training_data(spark, target).test)
+    assert pairwise_auc(test.churned, scores[test.index]) >= best_single_auc(test, 1000) - 0.04

@@ -81,8 +81,9 @@ def test_one_dominant_group_is_spread_over_all_ranges(spark):
     assert sizes.agg(F.max("count")).first()[0] < 1500
 
 
-@pytest.mark.parametrize(("group_rows", "largest_share"), [(30, 0.15), (forests.GROUP_ROWS, 0.999)])
-def test_no_forest_group_gets_the_whole_table_or_a_mass_of_equal_rows(odd_data, monkeypatch, group_rows, largest_share):
+@pytest.fixture
+def group_sizes(monkeypatch) -> list[int]:
+    """The rows of every group that a forest shuffles from now on."""
     shuffle, sizes = Blocks.map_groups, []
 
     def measuring(blocks, route, derive, schema, tasks):
@@ -91,6 +92,30 @@ def test_no_forest_group_gets_the_whole_table_or_a_mass_of_equal_rows(odd_data,
         return shuffle(blocks, route, derive, schema, tasks)
 
     monkeypatch.setattr(Blocks, "map_groups", measuring)
+    return sizes
+
+
+def test_a_forest_of_depth_ten_moves_no_rows_and_returns_bounded_counts(odd_data, group_sizes, monkeypatch):
+    total, returned = Blocks.total, []
+
+    def measuring(blocks, summarize):
+        summed = total(blocks, summarize)
+        returned.append(sum(table.counts.size for table in summed[:, 0]))
+        return summed
+
+    monkeypatch.setattr(Blocks, "total", measuring)
+    rows = odd_data.train.union(odd_data.test)
+    forests.grow_forests(rows, odd_data.bins, [ForestSettings(tree_count=20, max_depth=10)])
+    assert group_sizes == []
+
+    returned.clear()
+    monkeypatch.setattr(forests, "MAX_WAVE_COUNTS", 16_000)
+    forests.grow_forests(rows, odd_data.bins, [ForestSettings(tree_count=40, max_depth=3)])
+    assert max(returned) <= 16_000 < sum(returned) / 4
+
+
+def test_a_deep_tree_sends_its_sample_at_most_once_and_in_bounded_groups(odd_data, group_sizes):
     rows = odd_data.train.union(odd_data.test)
-    forests.grow_forests(rows, odd_data.bins, [ForestSettings(tree_count=20, max_depth=30)], group_rows=group_rows)
-    assert max(sizes) < largest_share * rows.count()
+    forests.grow_forests(rows, odd_data.bins, [ForestSettings(tree_count=20, max_depth=30)], group_rows=30)
+    assert 0 < max(group_sizes) < 2 * 30
+    assert sum(group_sizes) < 20 * 0.5 * rows.count()
