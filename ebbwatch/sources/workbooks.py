@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -69,16 +69,21 @@ def skipped_files(scanned: DataFrame) -> DataFrame:
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for workbook in batch.to_struct_array():
-            for rows in batched(_workbook_rows(**workbook.as_py()), _ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+            yield from _workbook_batches(**workbook.as_py())
 
 
-def _workbook_rows(workbook_id: int, file_name: str, file_bytes: bytes | None) -> Iterator[dict]:
+def _workbook_batches(workbook_id: int, file_name: str, file_bytes: bytes | None) -> list[pa.RecordBatch]:
+    """A file counts in full or not at all, so its rows wait in Arrow form. A sheet has at most 1,048,576."""
     try:
-        for sheet_name, row_no, cells in xlsx.read_rows(file_bytes, SHEET_NAMES, HEADERS):
-            yield {"workbook_id": workbook_id, "sheet_name": sheet_name, "row_no": row_no, "cells": cells}
+        rows = xlsx.read_rows(file_bytes, SHEET_NAMES, HEADERS)
+        return [_as_batch(workbook_id, *zip(*some)) for some in batched(rows, _ROWS_PER_BATCH)]
     except xlsx.UnreadableWorkbook as reason:
-        yield {"workbook_id": workbook_id, "file_name": file_name, "skip_reason": str(reason)}
+        return [pa.record_batch([[workbook_id], [file_name], [str(reason)], [None], [None], [None]], schema=_UNPACKED)]
+
+
+def _as_batch(workbook_id: int, sheet_names: Sequence, row_nos: Sequence, cells: Sequence) -> pa.RecordBatch:
+    blanks = pa.nulls(len(cells), pa.string())
+    return pa.record_batch([[workbook_id] * len(cells), blanks, blanks, sheet_names, row_nos, cells], schema=_UNPACKED)
 
 
 def _number(cell: Column) -> Column:

@@ -7,6 +7,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from xml.etree import ElementTree
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError)
@@ -22,11 +23,10 @@ class UnreadableWorkbook(Exception):
 
 def read_rows(
     content: bytes | None, sheet_names: Sequence[str], headers: Sequence[str]
-) -> list[tuple[str, int, list[Cell]]]:
+) -> Iterator[tuple[str, int, list[Cell]]]:
     """Sheet name, row number and the cells under the headers, for every filled row below the header row.
 
-    A cell is its text and whether that text is a number. A file is read in full or not at all; the format
-    limits a sheet to 1,048,576 rows.
+    A cell is its text and whether that text is a number. Damage may show only after some rows have come.
     """
     if not content:
         raise UnreadableWorkbook("no content")
@@ -35,11 +35,9 @@ def read_rows(
             parts, strings = _contents(archive)
             if missing := [name for name in sheet_names if name not in parts]:
                 raise UnreadableWorkbook(f"missing sheet: {', '.join(missing)}")
-            return [
-                (name, row_no, cells)
-                for name in sheet_names
-                for row_no, cells in _sheet_rows(archive, parts[name], strings, headers)
-            ]
+            for name in sheet_names:
+                for row_no, cells in _sheet_rows(archive, parts[name], strings, headers):
+                    yield name, row_no, cells
     except _DAMAGE + _BAD_CONTENT as error:
         raise UnreadableWorkbook(f"unreadable: {error}") from error
 
@@ -82,9 +80,10 @@ def _cell(element: ElementTree.Element, strings: list[str]) -> Cell | None:
     return EMPTY if kind == "e" else (text, kind == "n")
 
 
-def _column_no(address: str) -> int:
+@lru_cache(maxsize=1024)
+def _column_no(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -100,7 +99,7 @@ def _sheet_rows(
         if not 0 < row_no < 2**31:
             raise ValueError(f"row number {row_no}")
         for element in row.findall("c"):
-            column_no = _column_no(element.get("r", "")) or column_no + 1
+            column_no = _column_no(element.get("r", "").rstrip("0123456789")) or column_no + 1
             if cell := _cell(element, strings):
                 cells[column_no] = cell
         if row_no == 1:
