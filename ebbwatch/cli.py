@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import get_args, get_type_hints
 
@@ -16,8 +16,12 @@ _PARSERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="ebbwatch", description="Distributor churn analytics on Spark.")
+    run_command(parser, all_jobs(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, jobs: Mapping[str, Job], arguments: Sequence[str] | None) -> None:
+    """Offer each job as a command, and run the one that the arguments name."""
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         text = inspect.getdoc(job)
