@@ -55,7 +55,8 @@ def text_column(spark: SparkSession, compute: Callable[[pa.Array], Sequence], ki
     ship_package(spark)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(compute(part["text"])) for part in chunks([pa.record_batch({"text": texts})])])
+        parts = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([pa.array(compute(part["text"])) for part in parts])
 
     return F.arrow_udf(run, kind)(whole_text())
 
