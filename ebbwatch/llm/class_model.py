@@ -166,9 +166,12 @@ def _count_words(batches: Batches) -> Iterator[list]:
 
 
 def _split_by_count(vocabulary: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """At most so many of the commonest words, and the rest, found from a histogram of 512 levels or fewer."""
+    """At most so many of the commonest words, and the rest, found from a histogram of 512 levels or fewer.
+
+    A word seen once is never common, however small the corpus: one joined row costs less than a copy in every task.
+    """
     level = F.floor(8 * F.log2("count"))
-    highest_rare, taken = -1, 0
+    highest_rare, taken = 0, 0
     for value, words in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
         taken += words
         if taken > most:
