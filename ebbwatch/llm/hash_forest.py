@@ -1,14 +1,15 @@
 """Approximate nearest neighbours from a hash-prefix forest (Bawa, Condie and Ganesan 2005).
 
 Each tree is a sorted array of long hash strings, one bit per random hyperplane, so the rows that share a prefix
-are one slice of it. A query descends to its longest matching prefix and then ascends in all trees together, one
-bit at a time. It stops once a row as good as its k-th would have turned up with the wanted probability (Aumueller
-et al. 2019). Recall therefore needs no tuning: easy queries stop deep, and hard ones read more.
+are one slice of it. A query descends to its longest matching prefix and then ascends in all trees together. It
+stops once a row as good as its k-th would have turned up with the wanted probability (Aumueller et al. 2019).
+Recall therefore needs no tuning: easy queries stop deep, and hard ones read more.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,9 @@ from ebbwatch.llm.vector_search import TILE_COMPONENTS, TopK, finite_vectors
 
 HASH_BITS = 40
 
+# So many candidates fit in the processor's cache.
+_ROWS_AT_ONCE = 2048
+
 
 def nearest(
     vectors: DataFrame,
@@ -51,35 +55,51 @@ class HashForest:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, recall: float, trees: int, seed: int):
         self._ids, self._vectors, self._recall = ids, vectors, recall
-        norms = np.linalg.norm(vectors, axis=1)
-        self._shortest, self._longest = norms.min(), norms.max()
-        self._planes = np.random.default_rng(seed).normal(size=(trees, HASH_BITS, vectors.shape[1]))
+        self._lengths, self._directions = _polar(vectors)
+        self._shortest, self._longest = self._lengths.min(), self._lengths.max()
+        self._planes = np.random.default_rng(seed).standard_normal((trees * HASH_BITS, vectors.shape[1]), np.float32)
         self._roots = np.arange(trees) << HASH_BITS
         keys, rows = np.empty((trees, len(ids)), np.int64), np.empty((trees, len(ids)), np.int32)
-        for tree, planes in enumerate(self._planes):
-            hashes = self._roots[tree] | _hash_strings(vectors @ planes.T)
-            rows[tree] = np.argsort(hashes)
-            keys[tree] = hashes[rows[tree]]
+        for tree, planes in enumerate(np.split(self._planes, trees)):
+            hashes = self._roots[tree] | _hash_strings(self._directions @ planes.T)
+            rows[tree] = order = np.argsort(hashes)
+            keys[tree] = hashes[order]
         self._keys, self._rows = keys.ravel(), rows.ravel()
 
     def search(self, query: np.ndarray, best: TopK) -> None:
-        keys, length = self._roots | _hash_strings(self._planes @ query), np.linalg.norm(query)
+        length, direction = _polar(query)
+        for depth, rows in self.ascend(direction):
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                near = self._promising(rows[start : start + _ROWS_AT_ONCE], direction, length, best.floor)
+                # Unlike a matrix product, einsum sums every row in the same order, so equal vectors tie exactly.
+                best.offer(self._ids[near], np.einsum("ij,j->i", self._vectors[near], query))
+            if best.floor is not None and self._chance_found(best.floor, length, depth) >= self._recall:
+                return
+
+    def ascend(self, direction: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Ever shorter prefix lengths, each with the rows that newly share such a prefix with the query in a tree."""
+        keys = self._roots | _hash_strings(self._planes @ direction)
         starts = ends = self._keys.searchsorted(keys)
-        unseen = np.ones(len(self._ids), bool)
-        for depth in range(self._longest_match(keys, starts), -1, -1):
+        seen, depth = np.zeros(len(self._ids), bool), self._longest_match(keys, starts)
+        while True:
             free_bits = HASH_BITS - depth
             first_keys = keys >> free_bits << free_bits
             lower, upper = self._keys.searchsorted(first_keys), self._keys.searchsorted(first_keys + (1 << free_bits))
             gained = ranges(np.concatenate([lower, ends]), np.concatenate([starts - lower, upper - ends]))
-            starts, ends = lower, upper
-
-            was_unseen = unseen.copy()
-            unseen[self._rows[gained]] = False
-            rows = np.flatnonzero(was_unseen != unseen)
-            # Unlike a matrix product, einsum sums every row in the same order, so equal vectors tie exactly.
-            best.offer(self._ids[rows], np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query))
-            if best.floor is not None and self._chance_found(best.floor, length, depth) >= self._recall:
+            starts, ends, was_seen = lower, upper, seen.copy()
+            seen.put(self._rows.take(gained), True)
+            yield depth, np.flatnonzero(seen != was_seen)
+            if seen.all():
                 return
+            # While the slices are nearly empty, a step costs more than the rows that it finds.
+            depth = max(depth - (3 if len(gained) < _ROWS_AT_ONCE // 4 else 1), 0)
+
+    def _promising(self, rows: np.ndarray, direction: np.ndarray, length: float, floor: float | None) -> np.ndarray:
+        """The rows that may reach the floor, by a single-precision cosine plus the most that it can be off."""
+        if floor is None:
+            return rows
+        cosines = self._directions.take(rows, axis=0) @ direction + (len(direction) + 4) * np.finfo(np.float32).eps
+        return rows[cosines * self._lengths.take(rows) * length >= floor]
 
     def _longest_match(self, keys: np.ndarray, places: np.ndarray) -> int:
         """The longest prefix that the query shares with a row in any tree; that row sorts next to it."""
@@ -93,5 +113,16 @@ class HashForest:
         return 1 - (1 - (1 - math.acos(cosine) / math.pi) ** depth) ** len(self._roots)
 
 
+def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and single-precision directions. Scaling first keeps the squares from overflowing or vanishing."""
+    scales = np.abs(vectors).max(axis=-1, keepdims=True)
+    lengths = np.linalg.norm(vectors / scales, axis=-1, keepdims=True)
+    return (scales * lengths)[..., 0], (vectors / scales / lengths).astype(np.float32)
+
+
 def _hash_strings(projections: np.ndarray) -> np.ndarray:
-    return ((projections > 0) @ 2.0 ** np.arange(HASH_BITS)).astype(np.int64)
+    """The signs of every `HASH_BITS` projections as one number."""
+    signs = np.packbits(projections > 0).reshape(-1, HASH_BITS // 8)
+    numbers = np.zeros((len(signs), 8), np.uint8)
+    numbers[:, : HASH_BITS // 8] = signs
+    return numbers.view("<i8").ravel()

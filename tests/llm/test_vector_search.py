@@ -57,21 +57,29 @@ def test_pruning_is_exact_over_many_waves_with_heavy_ties(spark):
     assert tuples(found) == tuples(brute_force(np.floor(1024 * points).astype(int), range(0, 1500, 25), 10))
 
 
-@pytest.mark.parametrize(
-    "build",
-    [
-        lambda ids, points: block_max.BlockIndex(ids, points, scale=2**20, block_rows=8),
-        lambda ids, points: hash_forest.HashForest(ids, points, recall=0.999, trees=32, seed=1),
-    ],
-    ids=["blocks", "forest"],
-)
-def test_few_rows_are_scored_where_the_data_allow(build):
+def test_few_blocks_are_scored_where_neighbouring_ids_are_alike():
     points, best = clustered(6400), Counting(10, own_id=100)
-    build(np.arange(len(points)), points).search(points[100], best)
+    block_max.BlockIndex(np.arange(len(points)), points, scale=2**20, block_rows=8).search(points[100], best)
     assert best.ids.tolist() == [row[2] for row in brute_force(points, [100], 10)]
     assert best.offered < len(points) / 30
 
 
+def test_an_easy_query_stops_deep_in_the_forest(monkeypatch):
+    points, best, met = clustered(6400), TopK(10, own_id=100), []
+    forest = hash_forest.HashForest(np.arange(len(points)), points, recall=0.999, trees=32, seed=1)
+    ascend = forest.ascend
+
+    def recording(direction):
+        for depth, rows in ascend(direction):
+            met.extend(rows)
+            yield depth, rows
+
+    monkeypatch.setattr(forest, "ascend", recording)
+    forest.search(points[100], best)
+    assert best.ids.tolist() == [row[2] for row in brute_force(points, [100], 10)]
+    assert len(met) == len(set(met)) < len(points) / 30
+
+
 def test_odd_vectors_in_the_exact_search(spark):
     rows = [(0, [1.0, -0.0001]), (1, [2.0]), (1, [2.0]), (1, [1.0, 5.0]), (2, []), (3, [0.0, 0.0]), (4, [2.0**40, 1.0])]
     table = vectors(spark, [*rows, (5, [-1e300, 0.0]), *UNUSABLE])
