@@ -40,6 +40,17 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def lowest_draws(rows: DataFrame, count: int, ties: Sequence[str] = ()) -> DataFrame:
+    """A bounded sample: the distinct rows of the lowest `draw`, a 64-bit hash.
+
+    A plain limit would send that many rows from every partition to one task. So a ceiling, set from an estimate of
+    the number of draws, first leaves a few times as many as are wanted in all.
+    """
+    draws = rows.agg(F.approx_count_distinct("draw")).first()[0]
+    share = (2 * count + 100) / max(draws, 1)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct().orderBy("draw", *ties).limit(count)
+
+
 def salts_for(row_count: int) -> int:
     """Into how many parts to split a key, so that even one that holds all rows makes parts of bounded size."""
     return max(MIN_SALTS, row_count // ROWS_PER_SALT)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm import boosted_trees
 from ebbwatch.llm.boosted_trees import Booster
+from ebbwatch.llm.frames import lowest_draws
 from ebbwatch.llm.pii.candidates import ANY_SIGN, KINDS, Span, certain_spans, proposed_spans
 from ebbwatch.llm.pii.features import Features, as_matrix, describe
 from ebbwatch.llm.texts import Batches, id_and_text, map_texts, text_column, whole_text
@@ -62,8 +63,9 @@ def fit(examples: DataFrame, max_candidates: int = 50_000, miss_cost: float = 3.
     calibrate their probabilities and set each kind's threshold, a miss costing `miss_cost` false alarms.
     """
     texts = examples.select(whole_text().alias("text"), F.xxhash64(whole_text()).alias("draw"), "spans")
+    texts = lowest_draws(texts, max_candidates)
     candidates = map_texts(texts, _labelled, "draw long, number long, right boolean, features array<float>")
-    sample = candidates.distinct().orderBy("draw", "number", "right").limit(max_candidates).toArrow()
+    sample = candidates.orderBy("draw", "number", "right").limit(max_candidates).toArrow()
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(Features._fields))
     labels, held_out = sample["right"].to_numpy(), sample["draw"].to_numpy() % 4 == 0
 
@@ -102,7 +104,8 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
         changed = {at: _masked(text, (span for span, _ in spans)) for at, text, spans in model.find(texts)}
         return pa.array(map(changed.get, range(len(texts))), pa.string())
 
-    return spread(documents).withColumn("text", F.coalesce(text_column(documents.sparkSession, masked, "string"), "text"))
+    changed_text = text_column(documents.sparkSession, masked, "string")
+    return spread(documents).withColumn("text", F.coalesce(changed_text, "text"))
 
 
 def _labelled(batches: Batches) -> Iterator[list]:

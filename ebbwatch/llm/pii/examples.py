@@ -15,6 +15,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.frames import lowest_draws
 from ebbwatch.llm.pii.candidates import ANY_SIGN, KINDS, Span, digits_of, iban_remainder, passes_luhn
 from ebbwatch.llm.pii.features import CONTEXT_CHARACTERS, NEUTRAL_CUES, PERSONAL_CUES
 from ebbwatch.llm.texts import Batches, id_and_text, map_batches
@@ -110,7 +111,7 @@ def planted_examples(documents: DataFrame, count: int = 6000, seed: int = 42) ->
     width, draw = 2 * CONTEXT_CHARACTERS, F.xxhash64("doc_id", F.lit(seed))
     passage = F.substring("text", F.pmod(draw, F.greatest(F.length("text") - width, F.lit(1))).cast("int") + 1, width)
     drawn = id_and_text(documents).select(draw.alias("draw"), passage.alias("passage"))
-    passages = drawn.orderBy("draw", "passage").limit(count).toArrow()["passage"].to_pylist() or [""]
+    passages = lowest_draws(drawn, count, ["passage"]).toArrow()["passage"].to_pylist() or [""]
 
     def plant_all(batches: Batches) -> Iterator[list]:
         for batch in batches:

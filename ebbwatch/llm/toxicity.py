@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm import factorization
 from ebbwatch.llm.arrays import Words, hash_each, pack, tally, unpack
 from ebbwatch.llm.factorization import FactorizationMachine, Training
-from ebbwatch.llm.frames import temporary_tables
+from ebbwatch.llm.frames import lowest_draws, temporary_tables
 from ebbwatch.llm.texts import Batches, id_and_text, map_batches, map_texts, text_column
 from ebbwatch.runtime import spread
 
@@ -60,7 +60,7 @@ def fit(
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = lowest_draws(known.withColumn("draw", F.xxhash64("doc_id")), max_examples).drop("draw")
     texts = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
     with temporary_tables(documents.sparkSession) as keep:
         examples = keep(map_texts(texts, _with_terms, "text_key long, toxic boolean, terms array<int>").distinct())
