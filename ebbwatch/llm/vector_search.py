@@ -54,8 +54,11 @@ class TopK:
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """`vec_id` and `embedding` as doubles, without rows that lack either or hold a null or non-finite component."""
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """`vec_id` and `embedding`, without rows that lack either or hold a null or non-finite component.
+
+    Floats become doubles only inside a task, which halves what is stored and shuffled.
+    """
+    vectors = rows.select(F.col("vec_id").cast("long"), "embedding")
     return vectors.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf))
 
 
