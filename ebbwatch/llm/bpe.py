@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,7 @@ def encode(documents: DataFrame, tokenizer_file: str, with_decoded: bool = False
     definition = _share(documents.sparkSession, tokenizer_file)
 
     def run(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            codec = _codec(definition.value)
+        for batch, codec in _with_codec(batches, definition):
             ids = codec.encode(batch["text"])
             yield [batch["doc_id"], ids, codec.decode(ids)] if with_decoded else [batch["doc_id"], ids]
 
@@ -48,8 +47,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = _share(encoded.sparkSession, tokenizer_file)
 
     def run(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            yield [batch["doc_id"], _codec(definition.value).decode(batch["text"])]
+        for batch, codec in _with_codec(batches, definition):
+            yield [batch["doc_id"], codec.decode(batch["text"])]
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("text"))
     return map_texts(rows, run, "doc_id long, decoded string")
@@ -112,10 +111,10 @@ class Codec:
         return pack(tokens.astype(ID_TYPE), np.searchsorted(owners, word_bounds))
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    """One per worker process, so that its memory of fragments outlasts a task."""
-    return Codec(definition)
+def _with_codec(batches: Batches, definition: Broadcast) -> Iterator[tuple[pa.RecordBatch, Codec]]:
+    """The codec is loaded by the first batch and dropped with the task, so an idle worker holds no fragments."""
+    load = cache(Codec)
+    return ((batch, load(definition.value)) for batch in batches)
 
 
 def _share(spark: SparkSession, tokenizer_file: str) -> Broadcast:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,10 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, window
     definition = share_tokenizer(documents.sparkSession, tokenizer_file)
 
     def cut(batches: Batches) -> Iterator[list]:
+        # Loaded by the first batch and dropped with the task, so an idle worker holds no fragments.
+        encoder = cache(_encoder)
         for batch in batches:
-            data, byte_bounds = unpack(_encoder(definition.value)(batch["text"]))
+            data, byte_bounds = unpack(encoder(definition.value)(batch["text"]))
             bounds = byte_bounds // ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
             totals = np.diff(bounds) + 1
@@ -83,7 +85,6 @@ def build_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> Dat
     )
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """Texts to ids. Only a plain byte-level tokenizer is known to give the same ids fragment by fragment."""
     tokenizer = Tokenizer.from_str(definition)

@@ -64,6 +64,11 @@ def text_column(spark: SparkSession, compute: Callable[[pa.Array], Sequence], ki
 def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Batches that hold about `CHUNK_BYTES` of whole texts each."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, end in pairwise([*run_starts(ends // CHUNK_BYTES), len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy())
+
+
+def slices(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Batches:
+    """The batch in parts of about `CHUNK_BYTES`."""
+    ends = np.cumsum(row_bytes, dtype=np.int64)
+    for start, end in pairwise([*run_starts(ends // CHUNK_BYTES), len(batch)]):
+        yield batch.slice(start, end - start)

@@ -21,7 +21,7 @@ from ebbwatch.llm import factorization
 from ebbwatch.llm.arrays import Words, hash_each, pack, tally, unpack
 from ebbwatch.llm.factorization import FactorizationMachine, Training
 from ebbwatch.llm.frames import lowest_draws, temporary_tables
-from ebbwatch.llm.texts import Batches, id_and_text, map_batches, map_texts, text_column
+from ebbwatch.llm.texts import Batches, id_and_text, map_batches, map_texts, slices, text_column
 from ebbwatch.runtime import spread
 
 STEM_BYTES = (4, 6)
@@ -141,11 +141,14 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _as_bits(examples: DataFrame, terms: np.ndarray) -> DataFrame:
+    def columns(batch: pa.RecordBatch) -> list:
+        features = _positions(batch["terms"].flatten().to_numpy(), terms)
+        present = np.zeros((len(batch), len(terms)), bool)
+        present[pc.list_parent_indices(batch["terms"]).to_numpy()[features >= 0], features[features >= 0]] = True
+        return [batch["text_key"], batch["toxic"], [row.tobytes() for row in np.packbits(present, axis=1)]]
+
     def run(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            features = _positions(batch["terms"].flatten().to_numpy(), terms)
-            present = np.zeros((len(batch), len(terms)), bool)
-            present[pc.list_parent_indices(batch["terms"]).to_numpy()[features >= 0], features[features >= 0]] = True
-            yield [batch["text_key"], batch["toxic"], [row.tobytes() for row in np.packbits(present, axis=1)]]
+            yield from map(columns, slices(batch, 4 * batch["terms"].value_lengths().to_numpy() + len(terms)))
 
     return map_batches(examples, run, "text_key long, toxic boolean, bits binary")

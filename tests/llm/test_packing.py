@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_ROWS, as_bytes, frame, library_ids, prose, toke
 from tests.llm.test_best_fit import one_by_one
 
 DEFINITION = tokenizer_text(queries.PACKING_TOKENIZER)
-TOKENIZER = Tokenizer.from_str(DEFINITION)
+TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), packing._encoder(DEFINITION)
 
 TRICKY = [*"ab Z1.,'-!\n\n\t\r×é日😀İΣ", *"\x1c\x85\xa0́  　", "'s", "'ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1, max_size=5)
@@ -39,7 +39,7 @@ def gapless_loads(packed) -> list[int]:
 @settings(deadline=None, max_examples=500)
 @given(TEXTS)
 def test_fragments_give_the_ids_of_whole_texts(texts):
-    encoded = packing._encoder(DEFINITION)(pa.array(texts))
+    encoded = ENCODER(pa.array(texts))
     assert encoded.to_pylist() == [as_bytes(library_ids(TOKENIZER, text)) for text in texts]
 
 
