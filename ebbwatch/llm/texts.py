@@ -18,6 +18,7 @@ from ebbwatch.runtime import ship_package, spread
 
 # Work arrays take some twenty times the text that they describe.
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,7 +35,7 @@ def whole_text() -> Column:
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[list]], schema: str) -> DataFrame:
     """Run `work` on each partition's Arrow batches. It yields lists of columns in the schema's order."""
     spark = rows.sparkSession
-    ship_package(spark)
+    _prepare(spark)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     layout = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
@@ -52,7 +53,7 @@ def map_texts(rows: DataFrame, work: Callable[[Batches], Iterable[list]], schema
 
 def text_column(spark: SparkSession, compute: Callable[[pa.Array], Sequence], kind: str) -> Column:
     """A column of one value per text. The row's other columns never leave the JVM."""
-    ship_package(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": texts})])
@@ -69,6 +70,13 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
 
 def slices(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Batches:
     """The batch in parts of about `CHUNK_BYTES`."""
-    ends = np.cumsum(row_bytes, dtype=np.int64)
-    for start, end in pairwise([*run_starts(ends // CHUNK_BYTES), len(batch)]):
+    bytes_before = np.cumsum(row_bytes, dtype=np.int64) - row_bytes
+    for start, end in pairwise([*run_starts(bytes_before // CHUNK_BYTES), len(batch)]):
         yield batch.slice(start, end - start)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session names a size, have Spark send chunks: it holds several copies of a batch off its heap."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
