@@ -14,8 +14,8 @@ from ebbwatch.llm.pii import detection
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labels scores below 0.7. Null and empty texts are scored too."""
-    model = queries.fit_toxicity(docs, queries.read(spark, sf_dir, "labels"))
+    """The documents, null and empty ones too, that a model of the folder's labelled texts scores below 0.7."""
+    model = queries.fit_toxicity(queries.read(spark, sf_dir, "documents"), queries.read(spark, sf_dir, "labels"))
     return toxicity.without_toxic(docs, model, queries.TOXIC_FROM)
 
 
