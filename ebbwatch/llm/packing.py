@@ -6,9 +6,12 @@ pieces, `pack_pieces` places them, and `build_sequences` strings them together.
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,11 @@ from ebbwatch.llm.texts import Batches, id_and_text, map_texts
 
 WINDOW = 2048
 
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others, in order, from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:
     """Tokenize every text, append `end_id` and cut it: `doc_id`, `start`, `length`, `ids`, `doc_tokens` per piece.
@@ -90,12 +98,24 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
+
+    def text_ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def fragment_ids(fragment: str) -> list[int]:
+        """A single word goes straight to the model, which takes half the time."""
+        if not _ONE_WORD.fullmatch(fragment):
+            return text_ids(fragment)
+        return [token.id for token in model.tokenize(codecs.charmap_decode(fragment.encode(), None, _BYTE_LETTERS)[0])]
+
+    if _is_plain_byte_level(definition):
+        return FragmentEncoder(lambda fragments: _packed(list(map(fragment_ids, fragments))))
+    return lambda texts: _packed(list(map(text_ids, texts.to_pylist())))
 
-    def encode(parts: list[str]) -> pa.Array:
-        encoding = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        return pack(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1)))
 
-    return FragmentEncoder(encode) if _is_plain_byte_level(definition) else lambda texts: encode(texts.to_pylist())
+def _packed(id_lists: list[list[int]]) -> pa.Array:
+    return pack(np.fromiter(chain.from_iterable(id_lists), ID_TYPE), np.cumsum([0, *map(len, id_lists)]))
 
 
 def _is_plain_byte_level(definition: str) -> bool:
@@ -105,4 +125,5 @@ def _is_plain_byte_level(definition: str) -> bool:
         settings["normalizer"] is None
         and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and not any(token["rstrip"] or breaks & set(token["content"]) for token in settings["added_tokens"])
+        and not any(_ONE_WORD.fullmatch(token["content"]) for token in settings["added_tokens"])
     )
