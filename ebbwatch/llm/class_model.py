@@ -33,7 +33,7 @@ ENDING_BYTES = 3
 ENDINGS = 4093
 # Added to every word's count, also that of a new word, in the emissions and in the unigram score.
 PRIOR = 0.5
-_CHUNKS_PER_TALLY = 16
+_CHUNKS_PER_TALLY = 32
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,9 @@ place, so the ids of a text are those of its fragments, strung together.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +26,12 @@ ID_TYPE = np.dtype("<u4")
 # The punctuation before which a word is cut off: one unbroken range of ASCII.
 MARKS = "!\"#$%&'()*+,-./"
 
-MAX_REMEMBERED = 400_000
+# Most fragments are a single word of Latin letters, for which the encoders have a short cut.
+ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+MAX_REMEMBERED = 200_000
 MAX_REMEMBERED_BYTES = 48
+_FRAGMENTS_PER_CALL = 4096
 
 
 def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
@@ -54,11 +60,12 @@ class FragmentEncoder:
         missing = [at for at, ids in enumerate(found) if ids is None]
         if len(self._known) > MAX_REMEMBERED:
             self._known = {fragment: ids for fragment, ids in zip(fragments, found) if ids is not None}
-        encoded = self._encode([fragments[at].decode(errors="replace") for at in missing])
-        for at, ids in zip(missing, encoded.to_numpy(zero_copy_only=False)):
-            found[at] = ids
-            if len(fragments[at]) <= MAX_REMEMBERED_BYTES:
-                self._known[fragments[at]] = ids
+        for some in batched(missing, _FRAGMENTS_PER_CALL):
+            encoded = self._encode([fragments[at].decode() for at in some])
+            for at, ids in zip(some, encoded.to_numpy(zero_copy_only=False)):
+                found[at] = ids
+                if len(fragments[at]) <= MAX_REMEMBERED_BYTES:
+                    self._known[fragments[at]] = ids
         return pa.array(found, pa.large_binary())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,7 +18,6 @@ Store = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_KEYS = 1_000_000
 MIN_SALTS = 64
-ROWS_PER_SALT = 50_000
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -52,17 +52,20 @@ def lowest_draws(rows: DataFrame, count: int, ties: Sequence[str] = ()) -> DataF
 
 
 def salts_for(row_count: int) -> int:
-    """Into how many parts to split a key, so that even one that holds all rows makes parts of bounded size."""
-    return max(MIN_SALTS, row_count // ROWS_PER_SALT)
+    """Into how many parts to split a key. At the square root, neither a part nor the list of parts is large."""
+    return max(MIN_SALTS, math.isqrt(row_count))
 
 
 def salted_join(
     rows: DataFrame, values: DataFrame, key: str, spread_by: str, salts: int, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which a key of `rows` may be hot. Its values are repeated only for the salts it has."""
+    """An inner or left join in which a key of `rows` may be hot. Its values are repeated only for the salts it has.
+
+    The sides are shuffled anyway, so a late switch to a broadcast would only pin a page of memory on every executor.
+    """
     salted = rows.withColumn("salt", salt([spread_by], salts))
-    copies = salted.select(key, "salt").distinct().join(values, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    copies = salted.select(key, "salt").distinct().join(values.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
 
 def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str, salts: int) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import codecs
 import json
-import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
@@ -21,14 +20,13 @@ from tokenizers import Tokenizer
 
 from ebbwatch.llm import best_fit
 from ebbwatch.llm.arrays import pack, unpack
-from ebbwatch.llm.fragments import ID_TYPE, MARKS, FragmentEncoder, share_tokenizer
-from ebbwatch.llm.frames import store
+from ebbwatch.llm.fragments import ID_TYPE, MARKS, ONE_WORD, FragmentEncoder, share_tokenizer
+from ebbwatch.llm.frames import broadcast_if_small, store
 from ebbwatch.llm.ordered_sets import SegmentTree
 from ebbwatch.llm.texts import Batches, id_and_text, map_texts
 
 WINDOW = 2048
 
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others, in order, from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_LETTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
@@ -67,11 +65,15 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     are carried along, except that the two new ones replace their namesakes.
     """
     carried = pieces.drop("sequence_id", "offset")
-    items = store(carried.select("doc_id", "start", F.col("length").alias("size"), F.struct("*").alias("piece")))
-    counts = best_fit.count_sizes(items)
+    rows = carried.select("doc_id", "start", F.col("length").alias("size"), F.struct("*").alias("piece"))
+    stored = store(rows.withColumn("row", F.monotonically_increasing_id()))
+    counts = best_fit.count_sizes(stored)
     if not all(size and 0 < size <= window for size in counts):
         raise ValueError(f"every piece must have 1 to {window} tokens")
-    placed = best_fit.place(items, ["doc_id", "start"], best_fit.plan(counts, window, SegmentTree(window)))
+    # Only the sizes are shuffled to be placed. The token ids meet their places in one join at the end.
+    plan = best_fit.plan(counts, window, SegmentTree(window))
+    places = store(best_fit.place(stored.drop("piece"), ["doc_id", "start"], plan).select("row", "bin", "level"))
+    placed = stored.join(broadcast_if_small(places), "row")
     return placed.select("piece.*", F.col("bin").alias("sequence_id"), F.col("level").alias("offset"))
 
 
@@ -105,7 +107,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
 
     def fragment_ids(fragment: str) -> list[int]:
         """A single word goes straight to the model, which takes half the time."""
-        if not _ONE_WORD.fullmatch(fragment):
+        if not ONE_WORD.fullmatch(fragment):
             return text_ids(fragment)
         return [token.id for token in model.tokenize(codecs.charmap_decode(fragment.encode(), None, _BYTE_LETTERS)[0])]
 
@@ -125,5 +127,5 @@ def _is_plain_byte_level(definition: str) -> bool:
         settings["normalizer"] is None
         and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and not any(token["rstrip"] or breaks & set(token["content"]) for token in settings["added_tokens"])
-        and not any(_ONE_WORD.fullmatch(token["content"]) for token in settings["added_tokens"])
+        and not any(ONE_WORD.fullmatch(token["content"]) for token in settings["added_tokens"])
     )

@@ -17,8 +17,13 @@ from ebbwatch.llm.arrays import run_starts
 from ebbwatch.runtime import ship_package, spread
 
 # Work arrays take some twenty times the text that they describe.
-CHUNK_BYTES = 2 * 2**20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+CHUNK_BYTES = 2**20
+
+# Spark's own batch sizes suit short rows. Of long texts, an executor would hold hundreds of megabytes at a time.
+TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -76,7 +81,8 @@ def slices(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Batches:
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Unless the session names a size, have Spark send chunks: it holds several copies of a batch off its heap."""
+    """Send the package, and fill in those of `TEXT_SETTINGS` that the session leaves open."""
     ship_package(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    for name, value in TEXT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
