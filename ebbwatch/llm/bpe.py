@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ebbwatch.llm.arrays import pack, unpack
-from ebbwatch.llm.fragments import ID_TYPE, FragmentEncoder, share_tokenizer
+from ebbwatch.llm.fragments import ID_TYPE, ONE_WORD, FragmentEncoder, share_tokenizer
 from ebbwatch.llm.merge_table import MergeTable
 from ebbwatch.llm.texts import Batches, id_and_text, map_texts
 
@@ -67,6 +67,7 @@ class Codec:
         self._specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._specials, key=len, reverse=True)))
         self._around_specials = re.compile(f"({longest_first or '(?!)'})")
+        self._spelling = self._letter_by_letter()
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.merges = MergeTable(vocabulary | self._specials, merges)
@@ -94,6 +95,16 @@ class Codec:
         symbols[bounds[1:] - 1] = self._final[letters[bounds[1:] - 1]]
         return symbols, bounds
 
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
+
+    def _letter_by_letter(self) -> dict[int, str] | None:
+        """A table that does to `ONE_WORD` what the tokenizer's rules do, if they take such a word letter by letter."""
+        alphabet = " " + "".join(filter(ONE_WORD.fullmatch, map(chr, range(256))))
+        table = {ord(letter): "".join(self._words(letter)) for letter in alphabet}
+        holds = self._words(alphabet) == [alphabet.translate(table)]
+        return table if holds and not any(map(ONE_WORD.fullmatch, self._specials)) else None
+
     def _encode_fragments(self, fragments: list[str]) -> pa.Array:
         words, word_bounds, specials = [], [0], {}
         for fragment in fragments:
@@ -102,8 +113,10 @@ class Codec:
                     # A one-letter word holds the place until its symbol is replaced below.
                     specials[len(words)] = self._specials[part]
                     words.append("?")
+                elif self._spelling and ONE_WORD.fullmatch(part):
+                    words.append(part.translate(self._spelling))
                 else:
-                    words += [word for word, _ in self._split(self._normalize(part))]
+                    words += self._words(part)
             word_bounds.append(len(words))
         symbols, bounds = self.symbols(words)
         symbols[bounds[list(specials)]] = list(specials.values())
