@@ -29,6 +29,10 @@ _STRICT = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
+# The published prefixes of some cloud access keys and code-hosting tokens.
+KEY_PREFIXES = ("AKIA", "ghp_", "gho_", "xoxb-")
+_KEY_PREFIX = "|".join(KEY_PREFIXES)
+
 _AT = r"(?:@| ?[\[({]at[\])}] ?)"
 _DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
 _LOOSE = [
@@ -46,15 +50,15 @@ _LOOSE = [
         ("ssn", r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}"),
         ("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){1,6}(?: ?[0-9]{1,3})?"),
         ("secret", r"(?<![+/-])(?=[A-Za-z_+/-]{0,64}+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"),
+        ("secret", rf"(?:{_KEY_PREFIX})[A-Za-z0-9-]{{16,80}}+"),
     )
 ]
-# Every loose match holds one of these, so only the text around them is searched.
-_ANCHOR = re.compile(r"[0-9@]+|[\[({][aA][tT][\])}]| dot ")
+# Every match of either sort holds one of these, so other texts are passed over and only the text around them is
+# searched loosely. The pattern suits both RE2 and Python.
+ANY_SIGN = rf"[0-9@]+|[\[({{][aA][tT][\])}}]| dot |{_KEY_PREFIX}"
+_ANCHOR = re.compile(ANY_SIGN)
 _REACH = 96
 
-# Every match of either sort holds one of these. Written for RE2, to pass over whole texts at once.
-ANY_SIGN = r"[0-9@]|[\[({][aA][tT][\])}]| dot "
-
 
 def digits_of(value: str) -> str:
     return re.sub("[^0-9]+", "", value)

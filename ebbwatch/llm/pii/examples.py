@@ -63,7 +63,7 @@ _PERSONAL = {
     ),
     "ssn": ("<n100-899>-<n10-99>-<d4>",),
     "iban": ("DE00 <d4> <d4> <d4> <d4> <d2>", "GB00 <W4> <d4> <d4> <d4> <d2>", "ES00<d20>", "FR00<d23>"),
-    "secret": ("<w2-4>_<a20-40><d1>", "<W4><d1><A15>"),
+    "secret": ("<w2-4>_<a20-40><d1>", "<W4><d1><A15>", "AKIA<W16>", "AKIA<A16>", "ghp_<a36>"),
 }
 # Personal data only after a cue.
 _AMBIGUOUS = {

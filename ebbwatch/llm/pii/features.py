@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ebbwatch.llm.pii.candidates import KINDS, Span, digits_of, is_well_formed
+from ebbwatch.llm.pii.candidates import KEY_PREFIXES, KINDS, Span, digits_of, is_well_formed
 
 CONTEXT_CHARACTERS = 48
 CONTEXT_WORDS = 4
@@ -56,6 +56,7 @@ class Features(NamedTuple):
     slashes: int
     has_plus: bool
     has_bracket: bool
+    has_key_prefix: bool
     is_hex: bool
     is_date: bool
     is_assigned: bool
@@ -98,6 +99,7 @@ def describe(text: str, span: Span) -> Features:
         slashes=value.count("/"),
         has_plus=value.startswith("+"),
         has_bracket="(" in value or "[" in value,
+        has_key_prefix=value.startswith(KEY_PREFIXES),
         is_hex=bool(_HEX.fullmatch(value)),
         is_date=bool(_DATE.match(value)),
         is_assigned=bool(_ASSIGNED.search(before)),
