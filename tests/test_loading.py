@@ -2,13 +2,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbwatch.operators.audits import load_verification
 from ebbwatch.plans import loading
 from ebbwatch.plans.reports import sheets_to_segment_report
 from ebbwatch.schemas import DISTRIBUTOR
 from ebbwatch.sources.database import Database
-from ebbwatch.sources.tables import read_table
+from ebbwatch.sources.tables import Target, read_sheets, read_table
 from tests import by_hand, odd_tables
 from tests.helpers import assert_same_rows, defined, document, read, sql, table, tuples, write
 
@@ -44,6 +45,25 @@ def test_a_second_load_replaces_the_first(spark, odd, source, target):
     assert read(target, "distributors")["total_revenue"].to_pylist() == [Decimal("5.02")]
 
 
+def test_the_load_decodes_no_raw_line_twice(spark, odd, target):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(quantity):
+        decoded.add(1)
+        return quantity
+
+    raw = read_sheets(spark, odd)
+    loading.store_ledger(raw.withColumn("quantity", counted.asNondeterministic()("quantity")), Target(spark, target))
+    assert decoded.value == raw.count()
+
+
+def test_empty_sheets_load_as_empty_tables(spark, source, target):
+    assert loading.load_sheets(spark, write_sheets(source, []), target).isEmpty()
+    report = document(target, "run_reports/load")
+    assert (report["rows_read"], report["rows_kept"], report["rows_quarantined"]) == (0, 0, 0)
+
+
 def test_a_missing_column_fails_the_load(spark, source, target):
     write(source, "sheet_year_one", table("sheet_year_one", odd_tables.sheet_rows(1)).drop(["price"]))
     write(source, "sheet_year_two", [])
