@@ -61,6 +61,14 @@ def test_odd_rows_keep_every_token(spark, rows):
     assert max(gapless_loads(packed), default=0) <= 2048
 
 
+def test_places_too_many_to_broadcast_reach_the_same_pieces(spark, monkeypatch):
+    documents = frame(spark, [(number, prose(number, number)) for number in range(60)])
+    pieces = packing.cut_documents(documents, queries.PACKING_TOKENIZER, 1, 48)
+    usual = tuples(packing.pack_pieces(pieces, 48))
+    monkeypatch.setattr(packing, "broadcast_if_small", lambda places: places.hint("merge"))
+    assert tuples(packing.pack_pieces(pieces, 48)) == usual
+
+
 def test_sequences_hold_their_pieces_and_are_padded_unless_a_power_of_two(spark):
     def sequences(rows):
         packed = packing.pack_pieces(packing.cut_documents(frame(spark, rows), queries.PACKING_TOKENIZER, 1, 48), 48)
