@@ -4,8 +4,8 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and one en
 64-bit hashes. Every word keeps its own count over all training texts. For clustering, a frequent word is a unit
 of its own, and the others form one unit per ending, which also gives a class to words never seen.
 
-The commonest words' counts are sent to every task. The rest of the vocabulary may be of any size: it stays a
-table, and only the few tokens that need it are joined with it.
+The commonest words' counts and classes are sent to every task. The rest of the vocabulary may be of any size: it
+stays a table, and only the few tokens that need it are joined with it.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import exchange
 from ebbwatch.llm.arrays import Words, hash_each, tally, unpack
 from ebbwatch.llm.exchange import BOUNDARY
-from ebbwatch.llm.frames import salted_join, salts_for, store
+from ebbwatch.llm.frames import salted_join, salts_for, store, temporary_tables
 from ebbwatch.llm.texts import Batches, id_and_text, map_texts
 
 ENDING_BYTES = 3
@@ -34,15 +34,15 @@ ENDINGS = 4093
 # Added to every word's count, also that of a new word, in the emissions and in the unigram score.
 PRIOR = 0.5
 _CHUNKS_PER_TALLY = 32
+_OPEN_PAIR = ("first", "second", "first_word", "second_word")
 
 
 @dataclass(frozen=True)
 class Settings:
-    """A word is a unit of its own if it has `min_count` and is among the `own_units` commonest."""
+    """Every word that has `min_count` is a unit of its own. `broadcast_words` changes the plan, not the model."""
 
     class_count: int = 64
     rounds: int = 10
-    own_units: int = 12_000
     min_count: int = 10
     broadcast_words: int = 2**21
 
@@ -64,13 +64,17 @@ class Lexicon(NamedTuple):
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`classes` has an entry per unit, and `class_sizes` counts the different words in each class."""
+    """`classes` has an entry per unit of the lexicon, and `class_sizes` counts the different words in each class.
+
+    If words outside the lexicon are units of their own, `rare_classes` has each such `word` and its class as `value`.
+    """
 
     lexicon: Broadcast
     rare_words: DataFrame
     classes: np.ndarray
     class_bigrams: np.ndarray
     class_sizes: np.ndarray
+    rare_classes: DataFrame | None
 
     @property
     def text_count(self) -> int:
@@ -99,19 +103,25 @@ def fit(documents: DataFrame, settings: Settings = Settings()) -> ClassModel:
     counted = map_texts(texts, _count_words, "word long, ending int, count long")
     vocabulary = store(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     common, rare = _split_by_count(vocabulary, settings.broadcast_words)
-    listed, own_endings = _lexicon(common.toArrow(), settings)
+    listed = _lexicon(common.toArrow(), settings)
     lexicon, unit_count = documents.sparkSession.sparkContext.broadcast(listed), listed.first_ending + ENDINGS
 
-    bigrams = _unit_bigrams(texts, lexicon, unit_count)
-    classes, class_bigrams = exchange.cluster(bigrams, unit_count, settings.class_count, settings.rounds)
+    rare_units = rare.where(F.col("count") >= settings.min_count)
+    if rare_units.isEmpty():
+        bigrams, rare_classes = _unit_bigrams(texts, lexicon, unit_count), None
+        classes, class_bigrams = exchange.cluster(bigrams, unit_count, settings.class_count, settings.rounds)
+    else:
+        classes, class_bigrams, rare_classes = _cluster_joined(texts, lexicon, rare_units, settings)
 
     unit_sizes = np.zeros(unit_count)
     unit_sizes[1 : listed.first_ending] = 1
-    for ending, words in vocabulary.groupBy("ending").count().collect():
+    for ending, words in vocabulary.where(F.col("count") < settings.min_count).groupBy("ending").count().collect():
         unit_sizes[listed.first_ending + ending] = words
-    unit_sizes[listed.first_ending :] -= np.bincount(own_endings, minlength=ENDINGS)
     class_sizes = np.bincount(classes, unit_sizes, settings.class_count)
-    return ClassModel(lexicon, rare.drop("ending"), classes, class_bigrams, class_sizes)
+    if rare_classes is not None:
+        for value, words in rare_classes.groupBy("value").count().collect():
+            class_sizes[value] += words
+    return ClassModel(lexicon, rare.drop("ending"), classes, class_bigrams, class_sizes, rare_classes)
 
 
 def score(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -128,6 +138,8 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
         F.sum("times").alias("more_known"),
         F.sum(F.col("times") * F.log10(F.col("count") / PRIOR + 1)).alias("more_log_weights"),
     )
+    if model.rare_classes is not None:
+        texts = _with_rare_steps(texts, model)
     log_weights = F.col("log_weights") + F.zeroifnull("more_log_weights")
     outcomes = model.class_sizes.sum() + (model.text_count > 0) + 1
     per_token = math.log10(model.token_count / PRIOR + outcomes)
@@ -180,15 +192,14 @@ def _split_by_count(vocabulary: DataFrame, most: int) -> tuple[DataFrame, DataFr
     return vocabulary.where(level > highest_rare), vocabulary.where(level <= highest_rare)
 
 
-def _lexicon(common: pa.Table, settings: Settings) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon, and the endings of the words that are units of their own."""
+def _lexicon(common: pa.Table, settings: Settings) -> Lexicon:
     order = np.argsort(common["word"].to_numpy())
     words, counts = (np.append(common[name].to_numpy()[order], 0) for name in ("word", "count"))
     frequent = np.flatnonzero(counts >= max(settings.min_count, 1))
-    frequent = frequent[np.argsort(-counts[frequent], kind="stable")[: settings.own_units]]
+    frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
     units = np.zeros(len(words), np.int32)
     units[frequent] = np.arange(1, len(frequent) + 1)
-    return Lexicon(words, counts, units, len(frequent) + 1), common["ending"].to_numpy()[order[frequent]]
+    return Lexicon(words, counts, units, len(frequent) + 1)
 
 
 def _unit_bigrams(texts: DataFrame, lexicon: Broadcast, unit_count: int) -> DataFrame:
@@ -205,9 +216,74 @@ def _unit_bigrams(texts: DataFrame, lexicon: Broadcast, unit_count: int) -> Data
     return summed.selectExpr(f"int(pair DIV {unit_count}) AS first", f"int(pair % {unit_count}) AS second", "count")
 
 
+def _cluster_joined(
+    texts: DataFrame, lexicon: Broadcast, rare_units: DataFrame, settings: Settings
+) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The classes of the lexicon's units, the class-bigram counts, and the classes of the units outside it."""
+    first_rare, rare_count = lexicon.value.first_ending, rare_units.count()
+    unit_count = first_rare + rare_count + ENDINGS
+
+    def columns(batch: pa.RecordBatch) -> list:
+        words, hashes, endings = _tokens(batch["text"])
+        counts, units = lexicon.value.look_up(hashes, endings)
+        return _open_pairs(units + (units >= first_rare) * rare_count, hashes * (counts == 0), words, len(batch))
+
+    schema = ", ".join(f"{name} long" for name in _OPEN_PAIR)
+    with temporary_tables(texts.sparkSession) as keep:
+        numbers = keep(_ranked(rare_units, first_rare))
+        pairs = keep(map_texts(texts, lambda batches: map(columns, batches), schema).groupBy(*_OPEN_PAIR).count())
+        resolved = _resolved(pairs, numbers, salts_for(unit_count))
+        bigrams = resolved.groupBy("first", "second").agg(F.sum("count").alias("count"))
+        classes, class_bigrams = exchange.cluster_joined(bigrams, unit_count, settings.class_count, settings.rounds)
+        found = numbers.withColumnRenamed("value", "unit").join(classes, "unit")
+        rare_classes = store(found.select("word", F.col("class").alias("value")))
+    listed = classes.where(~F.col("unit").between(first_rare, first_rare + rare_count - 1))
+    return listed.toArrow().sort_by("unit")["class"].to_numpy(), class_bigrams, rare_classes
+
+
+def _ranked(words: DataFrame, first: int) -> DataFrame:
+    """Each `word` with its number from `first` as `value`, in the order of the lexicon's units: by count, then hash."""
+    parts, order = words.withColumn("part", F.shiftright("word", 56)), (F.desc("count"), "part")
+    sizes = parts.groupBy("count", "part").agg(F.count("*").alias("size"))
+    starts = sizes.withColumn("start", F.sum("size").over(Window.orderBy(*order)) - F.col("size") + first)
+    within = F.row_number().over(Window.partitionBy("count", "part").orderBy("word"))
+    return parts.join(starts, ["count", "part"]).select("word", (F.col("start") + within - 1).alias("value"))
+
+
+def _open_pairs(values: np.ndarray, unlisted: np.ndarray, words: Words, text_count: int) -> list[np.ndarray]:
+    """Every bigram in reading order as an `_OPEN_PAIR`: both words' values so far, and their hashes or 0 if listed."""
+    known, asked = (_with_boundaries(each, words, text_count) for each in (values, unlisted))
+    return [known[:-1], known[1:], asked[:-1], asked[1:]]
+
+
+def _resolved(pairs: DataFrame, values: DataFrame, salts: int) -> DataFrame:
+    """Open pairs in which each side has taken the `value` of its `word`, if the table has one."""
+    pairs = pairs.withColumn("spread", F.xxhash64(*pairs.columns))
+    for side in ("first", "second"):
+        joined = salted_join(pairs.withColumnRenamed(f"{side}_word", "word"), values, "word", "spread", salts, "left")
+        pairs = joined.withColumn(side, F.coalesce("value", side)).drop("word", "value")
+    return pairs.drop("spread")
+
+
+def _with_rare_steps(texts: DataFrame, model: ClassModel) -> DataFrame:
+    """Correct `log_steps` for the words outside the lexicon that have a class of their own, not their ending's."""
+    log_steps = model.log_steps()
+    table = F.from_json(F.lit(str(log_steps.tolist())), "array<array<double>>")
+    step = F.get(F.get(table, F.col("first").cast("int")), F.col("second").cast("int"))
+    pairs = texts.select("row", F.inline("open_pairs")).withColumn("assumed", step)
+    resolved = _resolved(pairs, model.rare_classes, salts_for(model.text_count))
+    corrections = resolved.groupBy("row").agg(F.sum(step - F.col("assumed")).alias("more_log_steps"))
+    corrected = F.col("log_steps") + F.zeroifnull("more_log_steps")
+    return texts.join(corrections, "row", "left").withColumn("log_steps", corrected)
+
+
 def _score_by_lexicon(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """Score as if the words outside the lexicon were new, and list those as `unlisted` for correction."""
+    """Score as if the words outside the lexicon were new, and list those as `unlisted` for correction.
+
+    If some of them have classes of their own, the bigrams in which they stand are listed too, as `open_pairs`.
+    """
     lexicon, classes, log_steps, ends = model.lexicon, model.classes, model.log_steps(), model.text_count
+    has_rare_classes = model.rare_classes is not None
 
     def columns(batch: pa.RecordBatch) -> list:
         words, hashes, endings = _tokens(batch["text"])
@@ -223,7 +299,7 @@ def _score_by_lexicon(texts: DataFrame, model: ClassModel) -> DataFrame:
         pairs, times = tally((words.owners << 32 | words.codes)[(counts == 0)[words.codes]])
         owners, codes = np.divmod(pairs, 1 << 32)
         unlisted = pa.StructArray.from_arrays([hashes[codes], times], ["word", "times"])
-        return [
+        scored = [
             batch["doc_id"],
             n_tokens,
             summed(counts > 0).astype(np.int64) + (ends > 0),
@@ -231,9 +307,17 @@ def _score_by_lexicon(texts: DataFrame, model: ClassModel) -> DataFrame:
             steps,
             pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), unlisted),
         ]
+        if has_rare_classes:
+            fields = _open_pairs(classes[units], hashes * (counts == 0), words, len(batch))
+            at = np.flatnonzero(fields[2] | fields[3])
+            open_pairs = pa.StructArray.from_arrays([field[at] for field in fields], _OPEN_PAIR)
+            scored.append(pa.ListArray.from_arrays(np.searchsorted(at, np.append(0, np.cumsum(n_tokens))), open_pairs))
+        return scored
 
     schema = (
         "doc_id long, n_tokens long, n_known long, log_weights double, log_steps double, "
         "unlisted array<struct<word: long, times: long>>"
     )
+    if has_rare_classes:
+        schema += ", open_pairs array<struct<first: long, second: long, first_word: long, second_word: long>>"
     return map_texts(texts, lambda batches: map(columns, batches), schema)

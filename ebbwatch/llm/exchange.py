@@ -3,26 +3,29 @@
 Units, which are numbered words, move to the class in which they raise the likelihood of a class-bigram model
 most. Their bigram counts stay on the executors. A round sends out the classes and the class-bigram counts, lets
 a random share of the units choose, and counts again. Since they choose at the same time, a round can do harm;
-it is then undone and the share is halved.
+it is then undone and the share is halved. Classes too many to send out stay a table and are joined instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import run_starts
-from ebbwatch.llm.frames import temporary_tables
-from ebbwatch.llm.texts import Batches, map_batches
-from ebbwatch.runtime import ship_package
+from ebbwatch.llm.arrays import pack, run_starts, unpack
+from ebbwatch.llm.frames import salted_join, salts_for, store, temporary_tables
+from ebbwatch.llm.texts import Batches, map_batches, slices
 
 # The unit that ends every text and precedes its first word. It has the class of the same number to itself.
 BOUNDARY = 0
 UNITS_PER_BLOCK = 64
+_BLOCKS_PER_CHOICE = 16
+_BATCHES_PER_PACKING = 64
+_BYTE_MAX = 255
 
 
 def cluster(
@@ -50,88 +53,161 @@ def cluster(
     return classes, counts
 
 
+def cluster_joined(
+    bigrams: DataFrame, unit_count: int, class_count: int, rounds: int, seed: int = 42
+) -> tuple[DataFrame, np.ndarray]:
+    """What `cluster` finds, as a table of `unit` and `class`. No process holds all units, or all contexts of one."""
+    spark, share = bigrams.sparkSession, 0.5
+    units = spark.range(unit_count).toDF("unit")
+    dealt = F.when(F.col("unit") == BOUNDARY, BOUNDARY).otherwise((F.col("unit") - 1) % (class_count - 1) + 1)
+    with temporary_tables(spark) as keep:
+        entries = keep(_entries(bigrams, unit_count))
+        profiles = keep(_joined_profiles(entries, units.withColumn("class", dealt), unit_count, class_count))
+        counts = _joined_class_bigrams(profiles, class_count)
+        for number in range(rounds):
+            drawn = profiles.join(_draws(units, seed, number * unit_count), "unit")
+            moved = keep(_joined_exchanged(drawn, counts, share))
+            proposed = keep(_joined_profiles(entries, moved, unit_count, class_count))
+            recounted = _joined_class_bigrams(proposed, class_count)
+            if log_likelihood(recounted) > log_likelihood(counts):
+                profiles, counts = proposed, recounted
+            elif not moved.where("changed").isEmpty():
+                share /= 2
+        return store(profiles.select("unit", "class")), counts
+
+
 def log_likelihood(counts: np.ndarray) -> float:
     """The part of the corpus's log likelihood that depends on the classes."""
     return _n_log_n(counts).sum() - 2 * _n_log_n(counts.sum(axis=1)).sum()
 
 
-def gains(counts: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """What a unit, once taken out of its class, would add to the log likelihood in each class.
+def gains(
+    counts: np.ndarray, current: np.ndarray | int, after: np.ndarray, before: np.ndarray, loops: np.ndarray | float
+) -> np.ndarray:
+    """What a unit, once taken out of its class, would add to the log likelihood in each class; a row each for several.
 
     `after` and `before` count its neighbours by class, apart from the `loops` in which it follows itself.
     """
-    rest = counts.astype(float)
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= loops
-    inside, class_totals = rest.diagonal(), rest.sum(axis=1) + before
-
-    def growth(base: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _n_log_n(base + added) - _n_log_n(base)
+    shape, current, loops = after.shape, np.atleast_1d(current), np.reshape(loops, (-1, 1))
+    after, before = np.atleast_2d(after, before)
+    own = np.arange(len(counts)) == current[:, None]
+    around, size = after + before + loops, after.sum(axis=1, keepdims=True) + loops
+    inside, class_totals = counts.diagonal() - own * around, counts.sum(axis=1) - own * size
+
+    def side(table: np.ndarray, added: np.ndarray, opposite: np.ndarray) -> np.ndarray:
+        # Leaving a class changes only its row and column, so all other cells grow alike for equal counts.
+        units, columns = np.nonzero(added * ~own)
+        cases, case_of = np.unique(added[units, columns].astype(np.int64) * len(table) + columns, return_inverse=True)
+        amounts, columns = np.divmod(cases, len(table))
+        total, starts = _growth(table.T[current] - opposite, added[own][:, None]), run_starts(units)
+        total[units[starts]] += np.add.reduceat(_growth(table.T[columns], amounts[:, None])[case_of], starts)
+        total[own] = _growth(np.where(own, inside, table[current] - added), added).sum(axis=1)
+        return total
 
     return (
-        growth(rest[:, after > 0], after[after > 0]).sum(axis=1)
-        + growth(rest.T[:, before > 0], before[before > 0]).sum(axis=1)
-        + (growth(inside, after + before + loops) - growth(inside, after) - growth(inside, before))
-        - 2 * growth(class_totals, after.sum() + loops)
-    )
+        side(counts, after, before)
+        + side(counts.T, before, after)
+        + (_growth(inside, around) - _growth(inside, after) - _growth(inside, before))
+        - 2 * _growth(class_totals, size)
+    ).reshape(shape)
+
+
+def _growth(base: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(base + added) - _n_log_n(base)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _blocks(bigrams: DataFrame, unit_count: int) -> DataFrame:
-    """One row per block of units, with the `contexts` and `counts` of each between its `bounds`.
+def _best_classes(class_bigrams: np.ndarray, current: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """Each unit's best class. Its profile counts the others after it by class, those before it, and twice its loops."""
+    gain = gains(class_bigrams, current, *np.hsplit(profiles[:, :-1], 2), profiles[:, -1] / 2)
+    gain[:, BOUNDARY] = -np.inf
+    return np.where(gain.max(axis=1) > gain[np.arange(len(gain)), current], gain.argmax(axis=1), current)
 
-    A context is a following unit, or `unit_count` plus a preceding one, so no unit has more than twice `unit_count`.
-    """
-    ship_package(bigrams.sparkSession)
+
+def _entries(bigrams: DataFrame, unit_count: int) -> DataFrame:
+    """Each bigram as seen from either `unit`. A `context` is a following unit, or `unit_count` plus a preceding one."""
     sides = F.array(
         F.struct(F.col("first").alias("unit"), F.col("second").alias("context")),
         F.struct(F.col("second").alias("unit"), (F.col("first") + unit_count).alias("context")),
     )
+    return bigrams.select(F.inline(sides), "count")
+
+
+def _blocks(bigrams: DataFrame, unit_count: int) -> DataFrame:
+    """One row per block of units, with the `contexts` and `counts` of each between its `bounds`.
+
+    No unit has more contexts than twice `unit_count`. They reach their block packed, some five bytes to each: a key
+    for unit and context, and a count of one byte, with those that do not fit listed apart.
+    """
+    block_count, context_count = -(-unit_count // UNITS_PER_BLOCK), 2 * unit_count
+    key_count = UNITS_PER_BLOCK * context_count
+    key_type = np.min_scalar_type(key_count)
+
+    def pieces(batches: tuple[pa.RecordBatch, ...]) -> list:
+        rows = pa.Table.from_batches(batches)
+        first, second, counts = (rows[name].to_numpy().astype(np.int64) for name in ("first", "second", "count"))
+        places, blocks = np.divmod(np.concatenate([first, second]), block_count)
+        keys = (places * context_count + np.concatenate([second, first + unit_count])).astype(key_type)
+        order = np.argsort(blocks.astype(np.min_scalar_type(block_count)), kind="stable")
+        blocks, counts = blocks[order], np.tile(counts, 2)[order]
+        bounds, large = np.append(run_starts(blocks), len(blocks)), np.flatnonzero(counts >= _BYTE_MAX)
+        return [
+            blocks[bounds[:-1]],
+            pack(keys[order], bounds),
+            pack(np.minimum(counts, _BYTE_MAX).astype(np.uint8), bounds),
+            pack(counts[large], np.searchsorted(large, bounds)),
+        ]
 
     def gather(rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by("unit")
-        units, contexts, counts = (ordered[name].to_numpy() for name in ("unit", "context", "count"))
-        starts = run_starts(units)
+        keys, small, large = (unpack(rows[name].combine_chunks())[0] for name in ("keys", "small", "large"))
+        keys, counts = keys.view(key_type).astype(np.int64), small.astype(np.int64)
+        counts[small == _BYTE_MAX] = large.view(np.int64)
+        places, contexts = np.divmod(keys, context_count)
+        order = np.argsort(places.astype(np.uint8), kind="stable")
+        starts = run_starts(places[order])
         return pa.table(
             {
-                "units": [units[starts].astype(np.int64)],
-                "bounds": [np.append(starts, len(units))],
-                "contexts": [contexts.astype(np.int32).tobytes()],
-                "counts": [counts.astype(np.int64).tobytes()],
+                "units": [places[order[starts]] * block_count + rows["block"][0].as_py()],
+                "bounds": [np.append(starts, len(keys))],
+                "contexts": [contexts[order].astype(np.int32).tobytes()],
+                "counts": [counts[order].astype(np.min_scalar_type(counts.max())).tobytes()],
             }
         )
 
-    entries = bigrams.select(F.inline(sides), "count")
-    by_block = entries.withColumn("block", F.col("unit") % -(-unit_count // UNITS_PER_BLOCK)).groupBy("block")
+    schema = "block long, keys binary, small binary, large binary"
+    packed = map_batches(bigrams, lambda batches: map(pieces, batched(batches, _BATCHES_PER_PACKING)), schema)
+    by_block = packed.groupBy("block")
     return by_block.applyInArrow(gather, "units array<long>, bounds array<long>, contexts binary, counts binary")
 
 
-def _neighbourhoods(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each unit of the blocks with its contexts and their counts."""
+def _profiles(batches: Batches, classes: np.ndarray, class_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The units of each block and their profiles."""
+    width = 2 * class_count + 1
+    slot_of = np.concatenate([classes, classes + class_count]).astype(np.min_scalar_type(width))
     for batch in batches:
         for units, bounds, contexts, counts in zip(*batch.columns):
-            cuts = bounds.values.to_numpy()[1:-1]
-            yield from zip(
-                units.as_py(),
-                np.split(np.frombuffer(contexts.as_buffer(), np.int32), cuts),
-                np.split(np.frombuffer(counts.as_buffer(), np.int64), cuts),
-            )
+            units, lengths = units.values.to_numpy(), np.diff(bounds.values.to_numpy())
+            contexts = np.frombuffer(contexts.as_buffer(), np.int32)
+            counts = np.frombuffer(counts.as_buffer(), f"u{counts.as_buffer().size // len(contexts)}")
+            slots, distances = slot_of[contexts], contexts - np.repeat(units.astype(np.int32), lengths)
+            slots[(distances == 0) | (distances == len(classes))] = width - 1
+            cells = np.repeat(np.arange(len(units)) * width, lengths) + slots
+            yield units, np.bincount(cells, counts, len(units) * width).reshape(-1, width)
 
 
 def _class_bigrams(blocks: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
     """Each task returns one matrix, and there are no more tasks with rows than blocks."""
-    context_classes = np.concatenate([classes, classes + class_count])
 
     def count(batches: Batches) -> Iterator[list]:
-        total = np.zeros((class_count, 2 * class_count))
-        for unit, contexts, counts in _neighbourhoods(batches):
-            total[classes[unit]] += np.bincount(context_classes[contexts], counts, 2 * class_count)
+        total = np.zeros((class_count, class_count))
+        for units, profiles in _profiles(batches, classes, class_count):
+            np.add.at(total, classes[units], profiles[:, :class_count])
+            np.add.at(total, (classes[units], classes[units]), profiles[:, -1] / 2)
         if total.any():
-            yield [[total[:, :class_count].tobytes()]]
+            yield [[total.tobytes()]]
 
     parts = (np.frombuffer(row.counts) for row in map_batches(blocks, count, "counts binary").collect())
     return sum(parts, np.zeros(class_count**2)).reshape(class_count, class_count)
@@ -139,23 +215,69 @@ def _class_bigrams(blocks: DataFrame, classes: np.ndarray, class_count: int) ->
 
 def _exchanged(blocks: DataFrame, classes: np.ndarray, class_bigrams: np.ndarray, choosing: np.ndarray) -> np.ndarray:
     """The classes after every choosing unit has made its best move."""
-    class_count = len(class_bigrams)
-    context_classes = np.concatenate([classes, classes + class_count])
 
     def choose(batches: Batches) -> Iterator[list]:
-        moves = {}
-        for unit, contexts, counts in _neighbourhoods(batches):
-            if choosing[unit]:
-                current, loops = classes[unit], counts[contexts == unit].sum()
-                around = np.bincount(context_classes[contexts], counts, 2 * class_count).reshape(2, class_count)
-                around[:, current] -= loops
-                gain = gains(class_bigrams, current, *around, loops)
-                gain[BOUNDARY] = -np.inf
-                if gain.max() > gain[current]:
-                    moves[unit] = int(gain.argmax())
-        yield [list(moves), list(moves.values())]
-
-    moves = map_batches(blocks, choose, "unit int, target int").toArrow()
+        for several in batched(_profiles(batches, classes, len(class_bigrams)), _BLOCKS_PER_CHOICE):
+            units, profiles = map(np.concatenate, zip(*several))
+            units, profiles = units[choosing[units]], profiles[choosing[units]]
+            targets = _best_classes(class_bigrams, classes[units], profiles)
+            changed = targets != classes[units]
+            yield [units[changed], targets[changed]]
+
+    moves = map_batches(blocks, choose, "unit long, target long").toArrow()
     moved = classes.copy()
     moved[moves["unit"].to_numpy()] = moves["target"].to_numpy()
     return moved
+
+
+def _joined_profiles(entries: DataFrame, classes: DataFrame, unit_count: int, class_count: int) -> DataFrame:
+    """Each `unit` with its `class` and the filled `cells` of its profile, which are summed in parts."""
+    neighbours = classes.select(F.col("unit").alias("neighbour"), "class")
+    asking = entries.withColumn("neighbour", F.col("context") % unit_count)
+    by_class = F.col("class") + (F.col("context") >= unit_count).cast("int") * class_count
+    slot = F.when(F.col("neighbour") == F.col("unit"), 2 * class_count).otherwise(by_class)
+    cells = (
+        salted_join(asking, neighbours, "neighbour", "unit", salts_for(unit_count))
+        .groupBy("unit", slot.alias("slot"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("unit")
+        .agg(F.collect_list(F.struct("slot", "count")).alias("cells"))
+    )
+    return classes.select("unit", "class").join(cells, "unit", "left")
+
+
+def _joined_class_bigrams(profiles: DataFrame, class_count: int) -> np.ndarray:
+    total = np.zeros((class_count, 2 * class_count + 1))
+    cells = profiles.select("class", F.inline("cells"))
+    for first, slot, count in cells.groupBy("class", "slot").sum("count").collect():
+        total[first, slot] = count
+    return total[:, :class_count] + np.diag(total[:, -1] / 2)
+
+
+def _draws(units: DataFrame, seed: int, skipped: int) -> DataFrame:
+    """For a range of units, the `draw` that each gets from one generator that has made `skipped` draws before."""
+
+    def columns(batch: pa.RecordBatch) -> list:
+        bits = np.random.PCG64(seed).advance(skipped + batch["unit"][0].as_py())
+        return [batch["unit"], np.random.Generator(bits).random(len(batch))]
+
+    return map_batches(units, lambda batches: map(columns, filter(len, batches)), "unit long, draw double")
+
+
+def _joined_exchanged(drawn: DataFrame, class_bigrams: np.ndarray, share: float) -> DataFrame:
+    """Each `unit`, its `class` once those that drew below `share` have moved, and whether that `changed`."""
+    width = 2 * len(class_bigrams) + 1
+
+    def columns(batch: pa.RecordBatch) -> list:
+        current, profiles = batch["class"].to_numpy(), np.zeros((len(batch), width))
+        slots, counts = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+        profiles[batch["cells"].value_parent_indices().to_numpy(), slots] = counts
+        moved, choosing = current.copy(), (batch["draw"].to_numpy() < share) & (current != BOUNDARY)
+        moved[choosing] = _best_classes(class_bigrams, current[choosing], profiles[choosing])
+        return [batch["unit"], moved, moved != current]
+
+    def choose(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            yield from map(columns, slices(batch, np.full(len(batch), 8 * width)))
+
+    return map_batches(drawn, choose, "unit long, class long, changed boolean")
