@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import re
 from typing import NamedTuple
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 class Template(NamedTuple):
     """A text to find by its grams of `width` words.
@@ -25,8 +29,12 @@ def phrase(label: str, text: str) -> Template:
 
 
 def notice(label: str, text: str) -> Template:
-    """A passage that is still recognised with names filled in and words changed."""
-    return Template(label, text, width=4, slack=8, min_score=0.6)
+    """A passage that is still recognised with names filled in and words changed.
+
+    Its slack spans the longest insertion that its score could bear, so only the score rejects a match.
+    """
+    length, min_score = len(re.findall(WORD, text.lower())), 0.6
+    return Template(label, text, width=4, slack=math.ceil(length / min_score) - length, min_score=min_score)
 
 
 MAIN_NAMES = (

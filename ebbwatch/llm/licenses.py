@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import repeated
-from ebbwatch.llm.license_templates import TEMPLATES, Template
+from ebbwatch.llm.license_templates import TEMPLATES, WORD, Template
 from ebbwatch.llm.texts import id_and_text
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_BROADCAST_CHARACTERS = 2_000_000
 
 # Rows that agree in id and text are scanned as one, and repeated at the end.
@@ -39,10 +38,10 @@ def scan(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> Dat
     votes = _votes(id_and_text(documents), templates)
     counted = votes.groupBy(votes.columns).agg(F.count("*").alias("copies")).repartition("doc_id", "text_key")
     diagonals = counted.groupBy(*_DOCUMENT, "template", (F.col("position") - F.col("place")).alias("diagonal")).agg(
-        F.collect_list(F.struct("position", "place")).alias("votes")
+        F.array_sort(F.collect_list("position")).alias("votes")
     )
-    matches = _merged(diagonals).withColumn("chain", _ordered_chain()).select(*_DOCUMENT, _verified().alias("match"))
-    listed = matches.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_list("match")).alias("matches"))
+    matches = _merged(diagonals.withColumn("runs", _runs())).select(*_DOCUMENT, _apart(_verified()).alias("matches"))
+    listed = matches.groupBy(*_DOCUMENT).agg(F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
     return repeated(listed, "copies").drop("text_key")
 
 
@@ -96,39 +95,77 @@ def _votes(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
     )
 
 
+def _runs() -> Column:
+    """A diagonal's unbroken runs of `votes`: the `start` and `end` of their words, and that end's `place`."""
+
+    def run(first: Column, last: Column) -> Column:
+        end = last + F.col("template.width")
+        return F.struct(first.alias("start"), end.alias("end"), (end - F.col("diagonal")).alias("place"))
+
+    def lacking(step: int) -> Column:
+        return F.filter("votes", lambda vote, at: ~F.get("votes", at + step).eqNullSafe(vote + step))
+
+    return F.zip_with(lacking(-1), lacking(1), run)
+
+
 def _merged(diagonals: DataFrame) -> DataFrame:
-    """Pool the `votes` of every run of diagonals that lie within the template's slack of each other."""
+    """Pool the `runs` of every band of diagonals that lie within the template's slack of each other."""
     in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
         diagonals.withColumn("band", F.count_if(gap > F.col("template.slack")).over(in_order))
         .groupBy(*_DOCUMENT, "template", "band")
-        .agg(F.array_sort(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"))
     )
 
 
-def _ordered_chain() -> Column:
-    """Follow the votes that advance in both text and template: the last one, and the words `covered` up to it."""
+def _chains(first: Column, at: Column) -> Column:
+    """From one run to each near one that it leads to in both text and template: the most words `covered` on the way."""
+    span = F.ceil(F.try_divide("template.length", "template.min_score"))
+    # No more runs start at one word than the template has words.
+    following = F.slice("runs", at + 2, F.least(F.size("runs"), span * F.col("template.length")).cast("int"))
+
+    def reach(run: Column, covered: Column) -> Column:
+        return F.array(F.struct(run.end.alias("end"), run.place.alias("place"), covered.alias("covered")))
 
-    def reach(vote: Column, covered: Column) -> Column:
-        return F.struct(vote.position.alias("position"), vote.place.alias("place"), covered.alias("covered"))
+    def follow(chains: Column, run: Column) -> Column:
+        def extended(chain: Column) -> Column:
+            advance = F.least(run.end - chain.end, run.place - chain.place, run.end - run.start)
+            return F.when(advance > 0, chain.covered + advance)
 
-    def follow(chain: Column, vote: Column) -> Column:
-        advance = F.least(vote.position - chain.position, vote.place - chain.place, F.col("template.width"))
-        return F.when(advance > 0, reach(vote, chain.covered + advance)).otherwise(chain)
+        longest = reach(run, F.array_max(F.transform(chains, extended)))
+        return F.concat(chains, F.filter(longest, lambda chain: chain.covered.isNotNull()))
 
-    return F.aggregate("votes", reach(F.col("votes")[0], F.col("template.width")), follow)
+    near = F.filter(following, lambda run: span.isNull() | (run.end - first.start <= span))
+    return F.aggregate(near, reach(first, first.end - first.start), follow)
 
 
 def _verified() -> Column:
-    """The match that a chain stands for, or null if it covers too little."""
-    start, end = F.col("votes")[0].position, F.col("chain.position") + F.col("template.width")
-    score = F.col("chain.covered") / F.greatest("template.length", end - start)
-    match = F.struct(
-        start.cast("long").alias("start"),
-        end.cast("long").alias("end"),
-        F.col("template.number").alias("template"),
-        F.col("template.label").alias("label"),
-        score.alias("score"),
-    )
-    return F.when(score >= F.col("template.min_score"), match)
+    """The matches that a band's chains stand for, without those that cover too little."""
+
+    def match(start: Column, chain: Column) -> Column:
+        return F.struct(
+            start.cast("long").alias("start"),
+            chain.end.cast("long").alias("end"),
+            F.col("template.number").alias("template"),
+            F.col("template.label").alias("label"),
+            (chain.covered / F.greatest("template.length", chain.end - start)).alias("score"),
+        )
+
+    def starting_with(first: Column, at: Column) -> Column:
+        matches = F.transform(_chains(first, at), lambda chain: match(first.start, chain))
+        return F.filter(matches, lambda each: each.score >= F.col("template.min_score"))
+
+    return F.flatten(F.transform("runs", starting_with))
+
+
+def _apart(matches: Column) -> Column:
+    """Best first, the matches that overlap none taken before. A band may hold several copies, and scraps beside."""
+
+    def take(taken: Column, ranked: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other.start < ranked.match.end) & (ranked.match.start < other.end))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(ranked.match)))
+
+    by_score = F.transform(matches, lambda match: F.struct((-match.score).alias("rank"), match.alias("match")))
+    none = F.array().cast("array<struct<start: long, end: long, template: int, label: string, score: double>>")
+    return F.aggregate(F.array_sort(by_score), none, take)

@@ -43,7 +43,26 @@ def test_neighbouring_diagonals_make_one_match_and_scraps_make_none(spark):
     rows = [(number, " ".join(text)) for number, text in texts.items()]
     scanned = licenses.scan(frame(spark, rows), [notice("made-up", " ".join(words))]).collect()
     found = {row.doc_id: [(match.start, match.end, match.score) for match in row.matches] for row in scanned}
-    assert found == {0: [(2, 42, 1)], 1: [(0, 41, 38 / 41)], 2: [(0, 40, 1), (40, 80, 1)], 3: [], 4: [], 5: []}
+    assert found.pop(5) == [(0, 49, 40 / 49)]
+    assert found == {0: [(2, 42, 1)], 1: [(0, 41, 38 / 41)], 2: [(0, 40, 1), (40, 80, 1)], 3: [], 4: []}
+
+
+def test_only_the_score_limits_a_gap_and_near_scraps_spoil_no_match(spark):
+    # A made-up notice of forty different words.
+    words = WORDS[:40]
+    cases = [
+        ([*words[:20], *["x"] * 26, *words[20:]], [(0, 66, 40 / 66)]),
+        ([*words[:20], *["x"] * 27, *words[20:]], []),
+        ([*words[:12], *words[28:]], [(0, 24, 0.6)]),
+        ([*words[18:22], *words], [(4, 44, 1)]),
+        ([*words[:20], *words[34:38], *["x"] * 6, *words[20:]], [(0, 50, 0.8)]),
+        ([*words[:25], *["x"] * 30, *words[36:]], [(0, 25, 25 / 40)]),
+        ([*words[:24], *words], [(0, 24, 0.6), (24, 64, 1)]),
+    ]
+    rows = [(number, " ".join(text)) for number, (text, _) in enumerate(cases)]
+    scanned = sorted(licenses.scan(frame(spark, rows), [notice("made-up", " ".join(words))]).collect())
+    found = [[(match.start, match.end, match.score) for match in row.matches] for row in scanned]
+    assert found == [expected for _, expected in cases]
 
 
 def test_every_notice_is_recognised_after_an_edit(spark):
