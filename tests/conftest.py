@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ebbwatch.learning import settings
+from ebbwatch.learning import boosting, settings
 from ebbwatch.learning.training_data import TrainingData
 from ebbwatch.plans.classifiers import training_data
 from ebbwatch.runtime import start_session
@@ -63,6 +63,19 @@ def few_trees(monkeypatch) -> None:
     monkeypatch.setattr(settings, "ADABOOST_STUMPS", 8)
 
 
+@pytest.fixture
+def boosting_runs(monkeypatch) -> list[int]:
+    """How many boosters share each run that starts from now on."""
+    start, sizes = boosting.BoostingRun, []
+
+    def counting(blocks, bins, boosters, seed):
+        sizes.append(len(boosters))
+        return start(blocks, bins, boosters, seed)
+
+    monkeypatch.setattr(boosting, "BoostingRun", counting)
+    return sizes
+
+
 @pytest.fixture
 def source(tmp_path) -> str:
     return str(tmp_path / "source")
