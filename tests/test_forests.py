@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -116,3 +117,24 @@ def test_rules_count_exactly_the_rows_that_meet_them(odd_data):
         if rule.feature and rule.depth < 3:
             assert rules[2 * number + 1].train_rows == (rows[rule.feature] <= rule.threshold).sum() >= 5
             assert rules[2 * number + 2].train_rows == (rows[rule.feature] > rule.threshold).sum() >= 5
+
+
+def test_the_shuffle_files_of_finished_waves_do_not_pile_up(spark, odd_data, monkeypatch):
+    folders = [Path(folder) for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
+
+    def shuffles() -> set[str]:
+        return {path.name.split("_")[1] for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    grow, on_disk = forests._grow_wave, []
+
+    def watching(*arguments):
+        on_disk.append(shuffles())
+        return grow(*arguments)
+
+    monkeypatch.setattr(forests, "_grow_wave", watching)
+    monkeypatch.setattr(forests, "GROUPS_PER_GROVE", 1)
+    monkeypatch.setattr(forests, "MAX_WAVE_GROUPS", 1)
+    rows = odd_data.train.union(odd_data.test)
+    grow_forests(rows, odd_data.bins, [DEEP_FOREST], group_rows=rows.count())
+    assert len(on_disk) == DEEP_FOREST.tree_count
+    assert len(on_disk[-1] - on_disk[0]) < len(set.union(*on_disk) - on_disk[0]) / 2
