@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ebbwatch import definitions
+from ebbwatch.learning.blocks import Block
 from ebbwatch.schemas import ID, LABEL, MODEL_FEATURES, TABLES
 
 ARROW_TYPES = {
@@ -103,6 +104,14 @@ def arrays(rows, features=MODEL_FEATURES) -> tuple[np.ndarray, np.ndarray]:
     return frame[list(features)].to_numpy(), frame[LABEL].to_numpy()
 
 
+def random_block(size: int) -> Block:
+    """Binned rows in five folds, with labels that follow no pattern."""
+    draw, rows = np.random.default_rng(0).integers, np.arange(size)
+    keys, labels = draw(2**32, size=size, dtype=np.uint32), draw(2, size=size, dtype=np.int8)
+    bins = draw(64, size=(len(MODEL_FEATURES), size), dtype=np.uint8)
+    return Block(pa.array(rows).cast(pa.string()), keys, labels, np.int8(rows % 5), bins)
+
+
 def pairwise_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores, float)
     return (1 + np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean()) / 2

@@ -2,15 +2,17 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.learning import explanations, forests, settings
 from ebbwatch.learning.binning import BIN_COUNT
 from ebbwatch.learning.forests import grow_forests
-from ebbwatch.learning.groves import ForestSettings
+from ebbwatch.learning.groves import ForestSettings, Grove
+from ebbwatch.learning.label_counts import LabelCounts
 from ebbwatch.schemas import FOLD, LABEL
-from tests.helpers import arrays, by_id, tuples
+from tests.helpers import arrays, by_id, random_block, tuples
 
 DEEP_FOREST = ForestSettings(tree_count=12, max_depth=30)
 
@@ -138,3 +140,20 @@ def test_the_shuffle_files_of_finished_waves_do_not_pile_up(spark, odd_data, mon
     grow_forests(rows, odd_data.bins, [DEEP_FOREST], group_rows=rows.count())
     assert len(on_disk) == DEEP_FOREST.tree_count
     assert len(on_disk[-1] - on_disk[0]) < len(set.union(*on_disk) - on_disk[0]) / 2
+
+
+def test_subtrees_finished_a_few_nodes_at_a_time_are_the_same(monkeypatch):
+    block, count, sizes = random_block(3000), LabelCounts.from_rows, []
+
+    def finished() -> pa.Table:
+        grove = Grove([DEEP_FOREST, replace(DEEP_FOREST, min_leaf_rows=5)], range(6), held_out=0, seed=42)
+        grove.advance(grove.frontier.tree, count(grove.bin_rows(grove.frontier.tree, grove.sample(block), block)))
+        plot = forests._Plot(grove, [0, 1], slice(None))
+        plot.group_nos = np.zeros(len(grove.frontier.tree))
+        return forests._finish_subtrees(plot, 0, block, 2)
+
+    at_once = finished()
+    monkeypatch.setattr(forests, "VALUES_AT_ONCE", 6000)
+    monkeypatch.setattr(LabelCounts, "from_rows", lambda binned: sizes.append(binned.cells.size) or count(binned))
+    assert finished() == at_once
+    assert max(sizes) <= 6000
