@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.learning import explanations, forests, settings
+from ebbwatch.learning import explanations, forests, groves, settings
 from ebbwatch.learning.binning import BIN_COUNT
 from ebbwatch.learning.forests import grow_forests
 from ebbwatch.learning.groves import ForestSettings, Grove
@@ -157,3 +157,15 @@ def test_subtrees_finished_a_few_nodes_at_a_time_are_the_same(monkeypatch):
     monkeypatch.setattr(LabelCounts, "from_rows", lambda binned: sizes.append(binned.cells.size) or count(binned))
     assert finished() == at_once
     assert max(sizes) <= 6000
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 200])
+def test_counting_tree_by_tree_equals_counting_all_trees_at_once(monkeypatch, min_leaf_rows):
+    monkeypatch.setattr(groves, "VISITS_AT_ONCE", 1)
+    block = random_block(3000)
+    grove = Grove([DEEP_FOREST, replace(DEEP_FOREST, min_leaf_rows=min_leaf_rows)], range(4), held_out=0, seed=42)
+    for _ in range(groves.SWEPT_LEVELS + 3):
+        nodes = np.flatnonzero(grove.growing().any(axis=1))
+        together = grove.bin_rows(nodes, grove.sample(block), block).tabulate()
+        assert np.array_equal(grove.count_labels(nodes, block), together)
+        grove.advance(nodes, LabelCounts.from_table(together))
