@@ -13,7 +13,7 @@ from ebbwatch.learning import classifiers, ensembles
 from ebbwatch.operators.audits import CheckFailed
 from ebbwatch.operators.capping import CAPPED_FEATURES
 from ebbwatch.plans import scoring, tuning
-from ebbwatch.plans.comparison import _shared_boosting, model_comparison
+from ebbwatch.plans.comparison import _shared_boosting, _shared_stopping, model_comparison
 from ebbwatch.plans.end_to_end import churn_end_to_end
 from ebbwatch.plans.explanations import feature_importance
 from ebbwatch.schemas import ID, MODEL_FEATURES
@@ -142,3 +142,11 @@ def test_the_weekly_forecast_covers_every_active_distributor_and_expects_loyalty
     rates = totals.expected_lapses / totals.scored_count
     assert 0 < rates["Champions"] < rates["Loyal"] < rates["Needs Attention"] < 1
     assert (totals.spend_at_risk <= totals.spend_last_90d).all()
+
+
+def test_the_comparison_fits_its_unfinished_stopped_boosters_together(odd_data, odd, few_trees, boosting_runs):
+    assert list(_shared_stopping(lambda name: name == "leafwise_boosting")) == ["leafwise_boosting"]
+    fits = {name: fit(odd_data) for name, fit in _shared_stopping(lambda name: True).items()}
+    assert boosting_runs == [2]
+    for name, fit in fits.items():
+        assert_same_rows(fit.predictions, all_jobs()[name](odd_data.spark, odd))
