@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.repeats import without_repeats
 from ebbwatch.schemas import ID, ORDER_SUMMARY, conform
 
 ORDER_KEY = (ID, "invoice_no", "order_date")
@@ -53,11 +52,15 @@ def changed_orders(all_items: DataFrame, new_items: DataFrame) -> DataFrame:
     return _add_up_orders(items.withColumn("unique_products", F.isnotnull("product").cast("int")))
 
 
-def running_summary(sales: DataFrame) -> DataFrame:
-    """The order summary of a stream. A product counts when first seen, so no state holds a set per order."""
-    products = without_repeats(sales.where("product IS NOT NULL").select(*ORDER_KEY, "product"))
-    lines = _as_items(sales).withColumn("unique_products", F.lit(0))
-    return _add_up_orders(lines.unionByName(products.withColumn("unique_products", F.lit(1)), allowMissingColumns=True))
+def running_summary(new_sales: DataFrame, earlier_sales: DataFrame | None) -> DataFrame:
+    """The summary rows that a stream's new sales open or change, given any earlier sales of the same orders."""
+    return order_summary(new_sales if earlier_sales is None else new_sales.unionByName(earlier_sales))
+
+
+def of_orders(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows that belong to an order which occurs in `named`."""
+    others = named.select(*(F.col(name).alias(f"_{name}") for name in ORDER_KEY))
+    return rows.join(others, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in ORDER_KEY], "semi")
 
 
 def order_gaps(sales: DataFrame) -> DataFrame:

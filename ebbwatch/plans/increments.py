@@ -93,6 +93,29 @@ def append_numbered(tables: BatchTables, lines: DataFrame) -> None:
     _note_last_id(tables, or_else=last_id)
 
 
+def append_to_orders(tables: BatchTables, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Append sales or items by month. Returns them as stored, and the earlier ones of their orders, if any can exist.
+
+    The orders that they extend are looked up in `order_summary` and stored as `extended_orders`. Spark then knows how
+    few they are, and picks their rows without shuffling the rest.
+    """
+    before = tables.read(table) if table in tables else None
+    tables.append(table, _by_month(rows), MONTH)
+    new = tables.latest(table)
+    if before is None:
+        return new, None
+    # The calendar bounds this list.
+    touched = F.col(MONTH).isin([month for (month,) in new.select(MONTH).distinct().collect()])
+    known = tables.written("order_summary").where(touched)
+    tables.replace("extended_orders", orders.of_orders(new.select(*orders.ORDER_KEY).distinct(), known))
+    return new, orders.of_orders(before.where(touched), tables.read("extended_orders"))
+
+
+def upsert_orders(tables: BatchTables, changed: DataFrame) -> None:
+    """Merge new and changed orders into `order_summary`, which is kept by month."""
+    tables.upsert("order_summary", _by_month(changed), orders.ORDER_KEY, MONTH)
+
+
 def _note_last_id(tables: BatchTables, or_else: int) -> None:
     highest = F.coalesce(F.max("id"), F.lit(or_else))
     tables.replace("last_line_id", tables.latest("order_lines").agg(highest.alias("id")))

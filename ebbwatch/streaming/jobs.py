@@ -16,7 +16,7 @@ from ebbwatch.learning.settings import CONFIDENT_ACTIVE, CONFIDENT_CHURN
 from ebbwatch.operators import cleaning, dimension, orders
 from ebbwatch.operators.features import day, snapshot_of, snapshot_text
 from ebbwatch.operators.splits import train_rows
-from ebbwatch.plans.increments import append_numbered
+from ebbwatch.plans.increments import MONTH, append_numbered, append_to_orders, upsert_orders
 from ebbwatch.runtime import cached, materialize
 from ebbwatch.schemas import DISTRIBUTOR, DISTRIBUTOR_TRADE, ID
 from ebbwatch.sources import feed
@@ -45,11 +45,17 @@ def stream_feed_load(
 def stream_order_summary(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the order summary current as lines arrive, late ones included."""
+    """Keep the order summary current as lines arrive, late ones included.
+
+    Exact product counts need every earlier line of an order. They are kept in the target, by month, because the
+    stream's state would have to hold one entry for each.
+    """
     output = Target(spark, target)
-    sales = orders.as_sales(read_arrivals(source, "order_lines", output))
-    summary = orders.running_summary(sales)
-    return run_stream("order_summary", summary, output, _store_orders, every).read("order_summary")
+    tables = output.batch_tables()
+    if "order_summary" in tables and "order_sales" not in tables:
+        raise ValueError(f"{output.folder} holds an order summary without its sales; start over in a new target")
+    sales = orders.as_sales(read_arrivals(source, "order_lines", output, limits_batches=False))
+    return run_stream("order_summary", sales, output, _store_orders, every).read("order_summary").drop(MONTH)
 
 
 @job
@@ -114,8 +120,8 @@ def _store_feed(records: DataFrame, tables: BatchTables) -> None:
         tables.append("malformed_records", feed.malformed_records(records))
 
 
-def _store_orders(changed: DataFrame, tables: BatchTables) -> None:
-    tables.upsert("order_summary", changed, orders.ORDER_KEY)
+def _store_orders(sales: DataFrame, tables: BatchTables) -> None:
+    upsert_orders(tables, orders.running_summary(*append_to_orders(tables, "order_sales", sales)))
 
 
 def _store_trade(changed: DataFrame, tables: BatchTables) -> None:

@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from ebbwatch.plans.features import distributor_features
 from ebbwatch.sources import files
 from ebbwatch.sources.batches import BatchTables
-from ebbwatch.streaming import jobs
+from ebbwatch.streaming import arrivals, jobs
 from tests import by_hand, odd_tables
 from tests.helpers import assert_same_rows, by_id, defined, read, stop_at, tuples, write
 
@@ -109,3 +110,21 @@ def test_risk_flags_keep_the_saved_model_when_more_rows_arrive(spark, odd, sourc
         assert flags.score[name] == flags.score[f"twin {name}"] == pytest.approx(score)
         assert flags.risk_flag[name] == ("high" if score >= 0.8 else "low" if score <= 0.2 else "uncertain")
     assert list(flags.risk_flag[flags.score.isna()]) == ["unscored"] * 12
+
+
+def test_order_summary_takes_any_backlog_in_few_batches_and_keeps_no_state(spark, odd, source, target, monkeypatch):
+    monkeypatch.setattr(arrivals, "core_count", lambda _: 1)
+    for part in range(15):
+        write(source, "order_lines", odd_tables.line_rows()[part::15], f"part-{part}")
+    assert_same_rows(jobs.stream_order_summary(spark, source, target), defined("order_summary", odd))
+    checkpoints = Path(target, "checkpoints", "order_summary")
+    assert len(list(checkpoints.glob("commits/[0-9]*"))) == arrivals.BACKLOG_BATCHES
+    assert not list(checkpoints.glob("state/*"))
+
+
+def test_order_summary_refuses_a_target_whose_orders_it_cannot_extend(spark, odd, target):
+    tables = BatchTables(spark, target)
+    with tables.batch("elsewhere"):
+        tables.replace("order_summary", spark.range(1))
+    with pytest.raises(ValueError, match="new target"):
+        jobs.stream_order_summary(spark, odd, target)
