@@ -150,3 +150,8 @@ def test_the_comparison_fits_its_unfinished_stopped_boosters_together(odd_data,
     assert boosting_runs == [2]
     for name, fit in fits.items():
         assert_same_rows(fit.predictions, all_jobs()[name](odd_data.spark, odd))
+
+
+def test_feature_importance_fits_both_boosters_in_the_same_passes(spark, odd, few_trees, boosting_runs):
+    assert all_jobs()["feature_importance"](spark, odd).count() == 44
+    assert boosting_runs == [2]
