@@ -45,10 +45,9 @@ def order_items(sales: DataFrame) -> DataFrame:
     return _merge_items(_as_items(sales))
 
 
-def changed_orders(all_items: DataFrame, new_items: DataFrame) -> DataFrame:
-    """The summary rows of the orders that new items open or extend, from the items of all deliveries."""
-    keys = new_items.select(_whole_key().alias("key")).distinct()
-    items = _merge_items(all_items.join(keys, _whole_key() == F.col("key"), "semi"))
+def changed_orders(new_items: DataFrame, earlier_items: DataFrame | None) -> DataFrame:
+    """The summary rows of the orders that new items open or extend, given any earlier items of the same orders."""
+    items = new_items if earlier_items is None else _merge_items(new_items.unionByName(earlier_items))
     return _add_up_orders(items.withColumn("unique_products", F.isnotnull("product").cast("int")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,19 @@ from ebbwatch.schemas import ID
 _DISTINCT_COUNTS = ("frequency", "unique_skus", "product_categories")
 
 
-def counted_values(sales: DataFrame) -> DataFrame:
-    """Each distributor's distinct invoices, products and categories, under the `feature` that counts them."""
-    values = F.array("invoice_no", "product", features.category())
-    named = F.explode(F.map_from_arrays(F.lit(list(_DISTINCT_COUNTS)), values)).alias("feature", "value")
-    return sales.select(ID, named).where("value IS NOT NULL").distinct()
+def counted_values(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each distributor's distinct invoices, products and categories, under the `feature` that counts them.
+
+    Invoices come from the orders and categories from the distinct products, both of which are fewer than the sales.
+    """
+    products = sales.where("product IS NOT NULL").select(ID, "product").distinct()
+    invoices = orders.where("invoice_no IS NOT NULL").select(ID, "invoice_no").distinct()
+    distinct = invoices, products, products.select(ID, features.category()).distinct()
+    named = (
+        values.toDF(ID, "value").select(ID, F.lit(name).alias("feature"), "value")
+        for name, values in zip(_DISTINCT_COUNTS, distinct)
+    )
+    return reduce(DataFrame.union, named)
 
 
 def not_among(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -144,26 +144,17 @@ def _append_records(tables: BatchTables, records: DataFrame) -> None:
 def _add_sales(tables: BatchTables, sales: DataFrame) -> None:
     """Extend the stored items, orders and totals, then derive the features. The first sales meet empty tables."""
 
-    def unknown(delivered: DataFrame, table: str, where: Column | str = "true") -> DataFrame:
-        return running_totals.not_among(delivered, tables.read(table, where)) if table in tables else delivered
+    def unknown(delivered: DataFrame, table: str) -> DataFrame:
+        return running_totals.not_among(delivered, tables.read(table)) if table in tables else delivered
 
-    # Once stored, the delivery has a known size, so Spark joins a small one without shuffling the rest.
-    tables.append("order_items", _by_month(orders.order_items(sales)), MONTH)
-    items = tables.latest("order_items")
-    # The calendar bounds this list.
-    touched = F.col(MONTH).isin([month for (month,) in items.select(MONTH).distinct().collect()])
-    new_orders = unknown(items.select(*orders.ORDER_KEY).distinct(), "order_summary", touched)
-    changed = _by_month(orders.changed_orders(tables.read("order_items", touched), items))
-    new_values = unknown(running_totals.counted_values(items), "counted_values")
-
-    def extend_totals() -> None:
-        earlier = tables.read("running_totals") if "running_totals" in tables else None
-        tables.append("counted_values", new_values)
-        counted = tables.latest("counted_values")
-        tables.replace("running_totals", running_totals.extended(earlier, items, new_orders, counted))
-
-    merge_orders = partial(tables.upsert, "order_summary", changed, orders.ORDER_KEY, MONTH)
-    in_parallel(sales.sparkSession, extend_totals, merge_orders)
+    items, earlier_items = append_to_orders(tables, "order_items", orders.order_items(sales))
+    upsert_orders(tables, orders.changed_orders(items, earlier_items))
+    new_orders = unknown(tables.latest("order_summary").select(*orders.ORDER_KEY), "extended_orders")
+    tables.append("counted_values", unknown(running_totals.counted_values(items, new_orders), "counted_values"))
+
+    totals = tables.read("running_totals") if "running_totals" in tables else None
+    totals = running_totals.extended(totals, items, new_orders, tables.latest("counted_values"))
+    tables.replace("running_totals", totals)
     _derive_features(tables)
 
 
