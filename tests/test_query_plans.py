@@ -2,18 +2,19 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.learning import forests
+from ebbwatch.learning import forests, linear
 from ebbwatch.learning.blocks import Blocks
 from ebbwatch.learning.groves import ForestSettings
 from ebbwatch.operators import features, ranking
 from ebbwatch.operators.repeats import without_repeats
 from ebbwatch.plans import loading, reports
 from ebbwatch.plans.features import read_sales
-from ebbwatch.schemas import ORDER_LINE, ddl
+from ebbwatch.schemas import ID, LABEL, ORDER_LINE, ddl
 from ebbwatch.sources import feed
 from ebbwatch.sources.tables import read_table
 from tests import odd_tables
@@ -119,3 +120,16 @@ def test_a_deep_tree_sends_its_sample_at_most_once_and_in_bounded_groups(odd_dat
     forests.grow_forests(rows, odd_data.bins, [ForestSettings(tree_count=20, max_depth=30)], group_rows=30)
     assert 0 < max(group_sizes) < 2 * 30
     assert sum(group_sizes) < 20 * 0.5 * rows.count()
+
+
+def test_a_logistic_fit_holds_few_of_a_tasks_rows_at_a_time(spark, monkeypatch):
+    solve, found = linear.logistic_weights, []
+
+    def measuring(blocks, *arguments):
+        found.extend(blocks.total(lambda block: np.array([len(block), len(block) >= 20_000])))
+        return solve(blocks, *arguments)
+
+    monkeypatch.setattr(linear, "logistic_weights", measuring)
+    rows = spark.range(200_000).selectExpr(f"string(id) AS {ID}", f"int(id % 2) AS {LABEL}", "sin(id) AS wave")
+    linear.fit_logistic(rows, ["wave"])
+    assert found == [200_000, 0]
