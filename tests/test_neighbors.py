@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from ebbwatch.learning import settings, tuning
+from ebbwatch.learning import neighbors, settings, tuning
 from ebbwatch.learning.division import CROWDED, Division
 from ebbwatch.learning.neighbors import nearest_neighbors
 from ebbwatch.operators.scaling import SCALED_FEATURES
@@ -74,3 +74,18 @@ def test_approximate_neighbors_are_real_and_nearly_all_among_the_nearest(spark,
     np.testing.assert_allclose(reported, np.take_along_axis(distances, positions, axis=1))
     assert (np.diff(reported) >= 0).all() and (np.diff(np.sort(positions)) > 0).all()
     assert (reported <= np.sort(distances)[:, [20]] + 1e-9).mean() > 0.95
+
+
+def test_adjacent_cells_that_meet_in_one_task_give_the_same_neighbors(spark, odd_data, monkeypatch):
+    train = odd_data.scaler.apply(odd_data.folded)
+    cell_by_cell = tuples(nearest_neighbors(train, train, 3, cell_rows=12))
+    by_cell, joined_cells = neighbors._by_cell, spark.sparkContext.accumulator(0)
+
+    def counting(compare, residents, guests):
+        joined_cells.add(len(guests["cell"].unique()) - 1)
+        return by_cell(compare, residents, guests)
+
+    monkeypatch.setattr(neighbors, "_by_cell", counting)
+    monkeypatch.setattr(neighbors, "MIN_DISTRICTS", 1)
+    assert tuples(nearest_neighbors(train, train, 3, cell_rows=12)) == cell_by_cell
+    assert joined_cells.value > 0
