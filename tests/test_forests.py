@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.learning import explanations, forests, groves, settings
 from ebbwatch.learning.binning import BIN_COUNT
+from ebbwatch.learning.blocks import ROWS_PER_BLOCK
 from ebbwatch.learning.forests import grow_forests
 from ebbwatch.learning.groves import ForestSettings, Grove
 from ebbwatch.learning.label_counts import LabelCounts
@@ -169,3 +171,18 @@ def test_counting_tree_by_tree_equals_counting_all_trees_at_once(monkeypatch, mi
         together = grove.bin_rows(nodes, grove.sample(block), block).tabulate()
         assert np.array_equal(grove.count_labels(nodes, block), together)
         grove.advance(nodes, LabelCounts.from_table(together))
+
+
+def test_counting_a_full_block_needs_little_more_memory_for_ten_trees_than_for_one():
+    block = random_block(ROWS_PER_BLOCK)
+
+    def peak_bytes(trees: int) -> int:
+        plot = forests._Plot(Grove([settings.RANDOM_FOREST], range(trees), held_out=0, seed=42), [0], slice(None))
+        tracemalloc.start()
+        try:
+            forests._count_labels([(plot, np.arange(trees))], False, block)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(10) < 2 * peak_bytes(1)
