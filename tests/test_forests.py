@@ -1,6 +1,7 @@
 import tracemalloc
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -186,3 +187,37 @@ def test_counting_a_full_block_needs_little_more_memory_for_ten_trees_than_for_o
             tracemalloc.stop()
 
     assert peak_bytes(10) < 2 * peak_bytes(1)
+
+
+def test_a_task_never_holds_the_counts_of_a_whole_level_of_a_forest(odd_data, monkeypatch):
+    rows, total, held = odd_data.train.union(odd_data.test), forests.Blocks.total, []
+
+    def measuring(blocks, summarize):
+        summed = total(blocks, summarize)
+        held.append(sum(table.counts.size for table in summed[:, 0]))
+        return summed
+
+    def grown() -> tuple[list, list, int]:
+        held.clear()
+        forest = grow_forests(rows, odd_data.bins, [ForestSettings(tree_count=40, max_depth=3)])
+        return tuples(forest.scores()), list(forest.gains()), max(held)
+
+    monkeypatch.setattr(forests.Blocks, "total", measuring)
+    *usual, whole_level = grown()
+    monkeypatch.setattr(forests, "MAX_PASS_COUNTS", 16_000)
+    *in_parts, most = grown()
+    assert in_parts == usual
+    assert most <= 16_000 < whole_level / 3
+
+
+def test_scoring_a_full_block_walks_a_bounded_number_of_rows_at_a_time(monkeypatch):
+    block, grove = random_block(ROWS_PER_BLOCK), Grove([ForestSettings(max_depth=1)], range(10), held_out=0, seed=42)
+    grove.advance(np.arange(10), LabelCounts.from_table(grove.count_labels(np.arange(10), block)))
+    grove.settle_leaves()
+    wave, descend, walked = SimpleNamespace(value=[forests._Plot(grove, [0], slice(None))]), groves.Visits.descend, []
+    monkeypatch.setattr(groves.Visits, "descend", lambda own, *rest: walked.append(len(own.row)) or descend(own, *rest))
+
+    [in_parts] = forests._score_top_leaves(wave, 1, block)
+    assert max(walked) <= groves.VISITS_AT_ONCE
+    monkeypatch.setattr(forests, "VISITS_AT_ONCE", 10 * len(block))
+    assert list(forests._score_top_leaves(wave, 1, block)) == [in_parts]
