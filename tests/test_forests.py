@@ -221,3 +221,40 @@ def test_scoring_a_full_block_walks_a_bounded_number_of_rows_at_a_time(monkeypat
     assert max(walked) <= groves.VISITS_AT_ONCE
     monkeypatch.setattr(forests, "VISITS_AT_ONCE", 10 * len(block))
     assert list(forests._score_top_leaves(wave, 1, block)) == [in_parts]
+
+
+@pytest.fixture
+def one_tree_per_wave(odd_data, monkeypatch):
+    """Grows forests on the folded rows in the many waves that a large table needs."""
+
+    def grow(candidates: list[ForestSettings], folds: list[int]) -> forests.Forests:
+        monkeypatch.setattr(forests, "GROUPS_PER_GROVE", 1)
+        monkeypatch.setattr(forests, "MAX_WAVE_GROUPS", 1)
+        return grow_forests(odd_data.folded, odd_data.bins, candidates, folds, group_rows=odd_data.folded.count())
+
+    return grow
+
+
+def test_a_wave_does_not_rewrite_the_sums_of_finished_folds(odd_data, one_tree_per_wave, monkeypatch):
+    candidates, store, stored = [replace(DEEP_FOREST, tree_count=2)], forests.materialize, []
+    at_once = grow_forests(odd_data.folded, odd_data.bins, candidates, [0, 1])
+    monkeypatch.setattr(forests, "materialize", lambda sums: stored.append(store(sums)) or stored[-1])
+    in_waves = one_tree_per_wave(candidates, [0, 1])
+
+    folds = [{row[FOLD] for row in sums.collect()} - {None} for sums in stored]
+    assert folds == [{0}, {0}, {1}, {1}, {0, 1}]
+    assert tuples(in_waves.scores()) == tuples(at_once.scores())
+    assert list(in_waves.gains()) == list(at_once.gains())
+
+
+def test_a_wave_sums_only_for_the_candidates_that_have_trees_in_it(odd_data, one_tree_per_wave, monkeypatch):
+    single = replace(DEEP_FOREST, tree_count=1)
+    candidates = [single, replace(single, features_per_split=5), replace(single, tree_count=2, min_leaf_rows=4)]
+    at_once, grow, waves = grow_forests(odd_data.folded, odd_data.bins, candidates, [0]), forests._grow_wave, []
+    monkeypatch.setattr(forests, "_grow_wave", lambda *arguments: waves.append(grow(*arguments)) or waves[-1])
+    in_waves = one_tree_per_wave(candidates, [0])
+
+    summed = [[name for name in sums.columns if name.startswith("sum_")] for sums in waves]
+    assert summed == [["sum_0", "sum_2"], ["sum_2"], ["sum_1"]]
+    assert tuples(in_waves.scores()) == tuples(at_once.scores())
+    assert all(list(in_waves.gains(no)) == list(at_once.gains(no)) for no in range(3))
